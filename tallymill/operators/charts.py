@@ -51,6 +51,7 @@ def histogram(df: DataFrame, value: str, bins: int = 20) -> DataFrame:
         .groupBy(bin_no)
         .agg(F.sum("hit").alias("row_count"))
         .select(bin_no, edge(bin_no - 1).alias("bin_low"), edge(bin_no).alias("bin_high"), "row_count")
+        .orderBy(bin_no)
     )
 
 
@@ -87,6 +88,7 @@ def density_curve(df: DataFrame, value: str, points: int = 200, bins: int = 20)
         .groupBy("point_no")
         .agg(density.alias("density"), (density * (count * (high - low) / bins)).alias("scaled_density"))
         .select("point_no", position.alias("value"), "density", "scaled_density")
+        .orderBy("point_no")
     )
 
 

@@ -69,7 +69,7 @@ def classification_metrics(
     df: DataFrame, scores: str = "scores", label: str = "label", by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group: ``row_count``, the mean cross-entropy ``loss`` and the ``accuracy`` of the top score."""
-    own = F.col(scores)[F.col(label)]
+    own = F.get(scores, label)
     loss = F.col("_top") + F.log(_relative_mass(scores, "_top")) - own
     correct = F.array_position(scores, F.col("_top")) == F.col(label) + 1
     return (

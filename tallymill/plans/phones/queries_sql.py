@@ -131,10 +131,11 @@ PHONE_DESCRIBE = f"WITH cleaned AS ({PHONE_MODEL_CLEAN})" + _each(
 
 def _correlations(table: str, names: Iterable[str]) -> str:
     return f"""
-    WITH cells AS (FROM ({table}) UNPIVOT INCLUDE NULLS (v FOR name IN ({", ".join(names)})))
+    WITH padded AS (FROM ({table}) UNION ALL BY NAME SELECT NULL AS line_no),
+    cells AS (FROM padded UNPIVOT INCLUDE NULLS (v FOR name IN ({", ".join(names)})))
     SELECT a.name AS column_a, b.name AS column_b, count(a.v + b.v) AS pair_count,
            nullif(corr(a.v, b.v), 'NaN') AS correlation
-    FROM cells a JOIN cells b USING (line_no)
+    FROM cells a JOIN cells b ON a.line_no IS NOT DISTINCT FROM b.line_no
     GROUP BY ALL
     """
 
