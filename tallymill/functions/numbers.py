@@ -14,13 +14,13 @@ _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 
 def to_number(text: Column) -> Column:
     """A finite decimal number with optional sign, point and exponent, ignoring white space around it."""
-    number = F.regexp_substr(text.cast("string"), F.lit(_DECIMAL)).cast("double")
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    # Too many digits overflow to infinity. The remainder makes that NaN and keeps every finite number.
+    return F.nanvl(_cast_if_matching(text, _DECIMAL, "double") % float("inf"), F.lit(None))
 
 
 def to_integer(text: Column) -> Column:
     """An optionally signed integer that fits 64 bits, ignoring white space around it."""
-    return F.regexp_substr(text.cast("string"), F.lit(_INTEGER)).try_cast("long")
+    return _cast_if_matching(text, _INTEGER, "long")
 
 
 def clean_numeric(
@@ -42,3 +42,13 @@ def clean_numeric(
 def first_integer(text: Column) -> Column:
     """The first run of digits, as a double: ``50MP + 12MP`` gives 50 and ``10.8MP`` gives 10."""
     return clean_numeric(text, extract=r"(\d+)")
+
+
+def _cast_if_matching(text: Column, pattern: str, data_type: str) -> Column:
+    """The lambda has ``text`` evaluated once.
+
+    It also keeps a dozen parsed columns from being fused into one generated method that is too long for the
+    JVM to compile, which would halve the speed.
+    """
+    cells = F.array(text.cast("string"))
+    return F.get(F.transform(cells, lambda cell: F.when(cell.rlike(pattern), cell.try_cast(data_type))), 0)

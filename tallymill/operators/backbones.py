@@ -1,13 +1,17 @@
-"""Frozen image models. Any callable from a batch of model inputs to one feature vector each will do."""
+"""Frozen image models.
 
-from collections.abc import Callable
+Any callable will do that takes a batch of inputs of shape (3, 224, 224) and gives one feature vector for
+each. The batch is an iterator, possibly empty, so a model that gains nothing from stacking it need not.
+"""
+
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-Backbone = Callable[[np.ndarray], np.ndarray]
+Backbone = Callable[[Iterable[np.ndarray]], Iterable[np.ndarray]]
 
 PATCH_SIDE = 16
 
@@ -32,8 +36,8 @@ class PatchFilters:
         kernels = np.array([row.kernel for row in rows]).reshape(len(rows), 3 * PATCH_SIDE**2)
         return cls(tuple(row.filter_id for row in rows), kernels, np.array([row.bias for row in rows]))
 
-    def __call__(self, images: np.ndarray) -> np.ndarray:
-        return np.array([self._features(image) for image in images])
+    def __call__(self, images: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
+        return map(self._features, images)
 
     def _features(self, image: np.ndarray) -> np.ndarray:
         _, height, width = image.shape
@@ -57,9 +61,11 @@ class OnnxNetwork:
         """Load a self-contained model file, which the format limits to 2 GB."""
         return cls(bytes(spark.read.format("binaryFile").load(path).first().content))
 
-    def __call__(self, images: np.ndarray) -> np.ndarray:
-        inputs = {self._session.get_inputs()[0].name: images.astype(np.float32)}
-        return self._session.run(None, inputs)[0].reshape(len(images), -1)
+    def __call__(self, images: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
+        batch = np.array([image.astype(np.float32) for image in images])
+        if not len(batch):
+            return []
+        return self._session.run(None, {self._session.get_inputs()[0].name: batch})[0].reshape(len(batch), -1)
 
     def __getstate__(self) -> dict:
         return {"model": self.model}

@@ -5,7 +5,7 @@ bytes to its result within one task, and a :class:`Readout` chooses what to keep
 operator replaces ``file_bytes`` by ``readable`` and its results, which are null for an unreadable file.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -106,18 +106,23 @@ def embed_images(
     """
 
     def embed(contents: list[bytes], mirrored: list[bool]) -> list[dict]:
-        rows = [{"readable": False} for _ in contents]
-        inputs, places = np.empty((len(rows), 3, pixels.MODEL_SIDE, pixels.MODEL_SIDE)), []
-        for place, content in enumerate(contents):
-            if (image := pixels.decode(content)) is not None:
-                inputs[len(places)] = pixels.model_input(image)
-                places.append(place)
-        if places:
-            for place, features in zip(places, backbone(inputs[: len(places)]), strict=True):
-                rows[place] = {"readable": True, "features": features.astype(float)}
-        if again := [index for index, place in enumerate(places) if mirrored[place]]:
-            for index, features in zip(again, backbone(pixels.mirror(inputs[again])), strict=True):
-                rows[places[index]]["mirrored_features"] = features.astype(float)
+        rows, slots = [{} for _ in contents], []
+
+        def inputs() -> Iterator[np.ndarray]:
+            for row, content, both_ways in zip(rows, contents, mirrored, strict=True):
+                image = pixels.decode(content)
+                row["readable"] = image is not None
+                if row["readable"]:
+                    prepared = pixels.model_input(image)
+                    slots.append((row, "features"))
+                    yield prepared
+                    if both_ways:
+                        slots.append((row, "mirrored_features"))
+                        yield pixels.mirror(prepared)
+
+        vectors = list(backbone(inputs()))
+        for (row, name), vector in zip(slots, vectors, strict=True):
+            row[name] = np.asarray(vector, dtype=float)
         return rows
 
     marked = spread(images).withColumn("_mirrored", F.lit(False) if also_mirrored is None else also_mirrored)

@@ -47,49 +47,33 @@ def count_children(
 def child_list_pieces(
     parent: DataFrame, child: DataFrame, on: str, label: str, child_id: str, value: str, sep: str = ", "
 ) -> DataFrame:
-    """Every parent's list of child values, cut into consecutive pieces that each fit one task.
+    """The lists of :func:`list_children`, cut into consecutive pieces that each fit one task.
 
-    Values are ordered by ``child_id`` (nulls first), then by value. The columns are ``on``, ``label``,
-    ``piece_no`` (rising, with gaps), ``child_count`` (pairs with a child id) and ``child_values``, which is
-    null without values. Pairs are range-partitioned in list order, so many tasks share the sorting and
-    joining of a long list. Use this form when a list may outgrow the 2 GB that one cell can hold.
+    ``piece_no`` rises along a list, with gaps, and childless parents have no piece. Use this form when a
+    list may outgrow the 2 GB that one cell can hold.
     """
-    group = [column(on), column(label)]
-    parents = count_by(parent, group, "_copies")
-    once_per_copy = F.array_join(F.array_repeat(column(value), F.col("_copies").cast("int")), sep)
-    pairs = child.join(parents, on).select(
-        *group,
-        column(child_id).alias("_id"),
-        column(value),
-        "_copies",
-        F.spark_partition_id().alias("_origin"),
-    )
-    return (
-        pairs.repartitionByRange(*group, "_id", column(value), "_origin")
-        .withColumn("piece_no", F.spark_partition_id())
-        .withColumn("_text", F.when(column(value).isNotNull(), once_per_copy))
-        .groupBy(*group, "piece_no")
-        .agg(
-            F.expr("sum(if(_id IS NULL, 0, _copies))").alias("child_count"),
-            _joined_in_order(F.col("_text"), [F.col("_id"), column(value)], sep).alias("child_values"),
-        )
-    )
+    parents = count_by(parent, [column(on), column(label)], "_copies")
+    pieces = _list_pieces(parents, child, on, child_id, value, sep)
+    return parents.join(pieces, [on, "_copies"]).drop("_copies")
 
 
 def list_children(
     parent: DataFrame, child: DataFrame, on: str, label: str, child_id: str, value: str, sep: str = ", "
 ) -> DataFrame:
-    """One row per distinct parent key and label, childless or not: its :func:`child_list_pieces`, joined."""
-    group = [column(on), column(label)]
-    return (
-        child_list_pieces(parent, child, on, label, child_id, value, sep)
-        .unionByName(parent.select(*group), allowMissingColumns=True)
-        .groupBy(*group)
-        .agg(
-            F.coalesce(F.sum("child_count"), F.lit(0)).alias("child_count"),
-            _joined_in_order(F.col("child_values"), [F.col("piece_no")], sep).alias("child_values"),
-        )
+    """One row per distinct parent key and label, with all its children's values in one text.
+
+    ``child_count`` counts the pairs with a child id. ``child_values`` is ordered by that id (nulls first),
+    then by value, and is null without values. Many tasks share the sorting and joining of a long list; the
+    one that returns it only puts their finished pieces together.
+    """
+    parents = count_by(parent, [column(on), column(label)], "_copies")
+    texts = _in_order("child_values", "piece_no")
+    lists = (
+        _list_pieces(parents, child, on, child_id, value, sep)
+        .groupBy(column(on), "_copies")
+        .agg(F.sum("child_count").alias("child_count"), _joined(texts, sep).alias("child_values"))
     )
+    return parents.join(lists, [on, "_copies"], "left").drop("_copies").fillna(0, "child_count")
 
 
 def count_by(df: DataFrame, keys: Sequence[Column | str], output: str = "row_count") -> DataFrame:
@@ -97,7 +81,32 @@ def count_by(df: DataFrame, keys: Sequence[Column | str], output: str = "row_cou
     return df.groupBy(*keys).agg(F.count("*").alias(output))
 
 
-def _joined_in_order(text: Column, order: Sequence[Column], sep: str) -> Column:
-    """Aggregate: the non-null texts joined by ``sep``, or null if there is none."""
-    entries = F.collect_list(F.when(text.isNotNull(), F.struct(*order, text.alias("_entry"))))
-    return F.when(F.count(text) > 0, F.array_join(F.sort_array(entries)["_entry"], sep))
+def _list_pieces(parents: DataFrame, child: DataFrame, on: str, child_id: str, value: str, sep: str) -> DataFrame:
+    """Range-partition the children in list order; a piece is one parent's share of one range.
+
+    A parent row that is there several times pairs with each child as often, so each value is repeated.
+    """
+    ranged = (
+        child.select(column(on), column(child_id).alias("_id"), column(value).alias("_value"))
+        .join(parents.select(column(on), "_copies").distinct(), on)
+        .withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(column(on), "_id", "_value", "_origin")
+        .withColumn("piece_no", F.spark_partition_id())
+    )
+    values, copies = F.col("_values"), F.col("_copies").cast("int")
+    repeated = F.flatten(F.transform(values, lambda text: F.array_repeat(text, copies)))
+    return (
+        ranged.groupBy(column(on), "_copies", "piece_no")
+        .agg((F.count("_id") * copies).alias("child_count"), _in_order("_value", "_id").alias("_values"))
+        .withColumn("child_values", _joined(F.when(copies == 1, values).otherwise(repeated), sep))
+        .drop("_values")
+    )
+
+
+def _in_order(text: str, order: str) -> Column:
+    """Aggregate: the non-null texts as an array, sorted by ``order`` and then by themselves."""
+    return F.expr(f"sort_array(collect_list(struct({order}, {text})) FILTER (WHERE {text} IS NOT NULL)).{text}")
+
+
+def _joined(texts: Column, sep: str) -> Column:
+    return F.when(F.size(texts) > 0, F.array_join(texts, sep))

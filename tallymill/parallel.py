@@ -13,9 +13,9 @@ T = TypeVar("T")
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan before costly per-row work. A large scan is left as it is."""
+    """Before costly per-row work, share out a scan that would leave most cores idle. Others stay as they are."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)
 

@@ -10,7 +10,7 @@ from tallymill.operators.training import Schedule, fit_classifier
 from tallymill.plans.images import classification
 from tallymill.plans.images.classification import BACKBONE_FILTERS, IMAGE_FILES, INBOX
 from tallymill.plans.images.readouts import CHANNEL_FIGURES, CHANNEL_SUMS, EDGE_SUMS
-from tallymill.scratch import checkpoint, scratch_path
+from tallymill.scratch import materialize, scratch_path
 from tallymill.sources.folders import stream_files
 from tallymill.streaming.image_labels import ImageLabelStream
 
@@ -81,7 +81,7 @@ def image_embed(spark: SparkSession, data_dir: str) -> DataFrame:
 def classifier_head_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a head fitted on the training images; a class's row without a filter is its bias."""
     backbone = _backbone(spark, data_dir)
-    head = fit_classifier(checkpoint(_embedded(spark, data_dir, backbone))).last
+    head = fit_classifier(materialize(_embedded(spark, data_dir, backbone))).last
     bias_last = head.to_table(spark).withColumn("weights", F.array_append("weights", F.col("bias")))
     weights = _per_filter(backbone, bias_last, "weights", "weight")
     return weights.select("class_index", "filter_id", "class_name", "weight")
@@ -89,7 +89,7 @@ def classifier_head_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classifier_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves of plain Adam on unmirrored images, which any run repeats. The best head is saved."""
-    training = fit_classifier(checkpoint(_embedded(spark, data_dir, _backbone(spark, data_dir))), PLAIN_ADAM)
+    training = fit_classifier(materialize(_embedded(spark, data_dir, _backbone(spark, data_dir))), PLAIN_ADAM)
     training.best.save(spark, scratch_path(spark, "best-head"))
     return classification.learning_curves(spark, training)
 

@@ -4,6 +4,7 @@ They differ in their parsing rules and in the order of their steps, and both dif
 Columns that a sheet lacks are skipped.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +21,7 @@ from tallymill.operators.cleaning import (
     learn_fill_values,
     sentinels_to_null,
 )
+from tallymill.operators.relations import count_by
 from tallymill.parallel import spread
 from tallymill.plans.phones.tables import MARKETS, PRICE_COLUMNS, SHEET_KEY
 from tallymill.scratch import checkpoint
@@ -97,24 +99,27 @@ class ModelSheet:
 
 def clean_for_modelling(specs: DataFrame, key: Sequence[str] = SHEET_KEY) -> ModelSheet:
     """Parse in place, fill gaps with means and modes, and drop repeats last, so that they weigh on both."""
-    parsed = parse_numbers(specs)
+    parsed = checkpoint(parse_numbers(specs))
     fill_values = learn_fill_values(parsed.drop(*key))
     return ModelSheet(drop_duplicate_rows(fill_missing(parsed, fill_values), key), fill_values)
 
 
 def audit_rules(specs: DataFrame) -> DataFrame:
     """The distinct cell texts that either set of rules loses, or that the two read differently."""
-
-    def value_by(rules: Mapping[str, Parser]) -> Column:
-        text = F.col("raw_text")
-        return F.coalesce(*(F.when(F.col("column_name") == name, rules[name](text)) for name in EXPLORE_RULES))
-
+    cells = specs.unpivot([], list(EXPLORE_RULES), "column_name", "raw_text").dropna()
+    # Without the checkpoint, Spark would move the filter below the grouping and parse every single cell.
+    texts = checkpoint(count_by(cells, ["column_name", "raw_text"]))
     return (
-        specs.unpivot([], list(EXPLORE_RULES), "column_name", "raw_text")
-        .dropna()
-        .groupBy("column_name", "raw_text")
-        .agg(F.count("*").alias("row_count"))
-        .withColumns({"explore_value": value_by(EXPLORE_RULES), "model_value": value_by(MODEL_RULES)})
+        texts.withColumns({"explore_value": _cell_value(EXPLORE_RULES), "model_value": _cell_value(MODEL_RULES)})
         .where("(explore_value = model_value) IS NOT TRUE")
         .select("column_name", "raw_text", "explore_value", "model_value", "row_count")
     )
+
+
+def _cell_value(rules: Mapping[str, Parser]) -> Column:
+    """The number in ``raw_text`` by the rule for its ``column_name``."""
+    names_by_rule = defaultdict(list)
+    for name in EXPLORE_RULES:
+        names_by_rule[rules[name]].append(name)
+    name, text = F.col("column_name"), F.col("raw_text")
+    return F.coalesce(*(F.when(name.isin(names), parse(text)) for parse, names in names_by_rule.items()))

@@ -52,6 +52,15 @@ def fit_price_model(cleaned: DataFrame, key: Sequence[str] = SHEET_KEY, target:
     return fit_linear(cleaned, roles.target, roles.numeric, roles.categorical)
 
 
+def hold_out(
+    cleaned: DataFrame, key: Sequence[str] = SHEET_KEY, target: str = TARGET
+) -> tuple[LinearModel, DataFrame]:
+    """Fit on the training rows only. Returns the model, and every row's split, actual and predicted price."""
+    split = train_test_split(cleaned, key, TEST_SHARE, SPLIT_SEED)
+    model = fit_price_model(split.where("data_split = 'train'").drop("data_split"), key, target)
+    return model, model.predict(split).select(*key, "data_split", F.col(target).alias("actual"), "predicted")
+
+
 def score_records(records: DataFrame, model: LinearModel, fill_values: FillValues) -> DataFrame:
     """Parse raw records and add ``actual``, ``predicted`` and their ``gap``.
 
@@ -109,9 +118,7 @@ def _report_on_data(records: DataFrame, cleaned: DataFrame, target: str, out_dir
 
 
 def _evaluate(cleaned: DataFrame, target: str, out_dir: str) -> DataFrame:
-    split = train_test_split(cleaned, FILE_KEY, TEST_SHARE, SPLIT_SEED)
-    model = fit_price_model(split.where("data_split = 'train'").drop("data_split"), FILE_KEY, target)
-    scored = model.predict(split).select(*FILE_KEY, "data_split", F.col(target).alias("actual"), "predicted")
+    model, scored = hold_out(cleaned, FILE_KEY, target)
     predictions = write_parquet(scored, f"{out_dir}/predictions")
     held_out = predictions.where("data_split = 'test'")
     metrics = regression_metrics(held_out)

@@ -154,6 +154,12 @@ def weight_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.histogram(weights, "weight")
 
 
+def weight_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smooth curve that is drawn over the histogram of weights."""
+    weights = clean_for_exploring(PHONE_SPECS.read(spark, data_dir), measures=["weight"])
+    return charts.density_curve(weights, "weight").withColumnRenamed("value", "weight")
+
+
 def price_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The box plot of the explored USA price."""
     prices = clean_for_exploring(PHONE_SPECS.read(spark, data_dir), measures=["usa_price"])
@@ -178,6 +184,11 @@ def phone_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return quartiles.describe_numeric(phone_model_clean(spark, data_dir), MODEL_NUMBERS)
 
 
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The USA prices of the model's input in twenty equal bins."""
+    return charts.histogram(_model_rows(spark, data_dir, TARGET), TARGET)
+
+
 def price_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """A smooth curve of how the USA price is distributed in the model's input."""
     curve = charts.density_curve(_model_rows(spark, data_dir, TARGET), TARGET)
@@ -196,6 +207,12 @@ def battery_outliers_by_company(spark: SparkSession, data_dir: str) -> DataFrame
     return quartiles.box_outliers(rows.dropna(), "battery_capacity", ["company_name"])
 
 
+def battery_price_points_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price against battery capacity for every company: each distinct point and the records on it."""
+    rows = phone_model_clean(spark, data_dir)
+    return charts.scatter_points(rows, "battery_capacity", TARGET, ["company_name"])
+
+
 def battery_price_grid_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price against battery capacity for every company, counted on a grid of 50 by 50 cells."""
     rows = _model_rows(spark, data_dir, "company_name", "battery_capacity", TARGET)
@@ -254,6 +271,12 @@ def price_fit_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.where("mse IS NOT NULL").select("group_kind", *fits.columns[:-1])
 
 
+def price_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actual against predicted prices of the sheet's test fifth, by a model fitted on the other records."""
+    _, predictions = price_model.hold_out(_model_rows(spark, data_dir))
+    return regression.actual_vs_predicted(predictions.where("data_split = 'test'").drop("data_split"))
+
+
 def price_score_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every delivered record, as predicted by the model and fill values of the sheet."""
     sheet = clean_for_modelling(PHONE_SPECS.read(spark, data_dir))

@@ -173,6 +173,10 @@ def _density(table: str, name: str, axis: str) -> str:
 
 WEIGHT_HISTOGRAM = _histogram(PHONE_EXPLORE_CLEAN, "weight")
 
+WEIGHT_DENSITY_CURVE = _density(PHONE_EXPLORE_CLEAN, "weight", "weight")
+
+PRICE_HISTOGRAM = _histogram(PHONE_MODEL_CLEAN, "launched_price_usa")
+
 PRICE_DENSITY_CURVE = _density(PHONE_MODEL_CLEAN, "launched_price_usa", "price")
 
 
@@ -212,6 +216,13 @@ PRICE_SCATTER_POINTS = f"WITH cleaned AS ({PHONE_EXPLORE_CLEAN})" + _each(
     "UNION ALL",
 )
 
+BATTERY_PRICE_POINTS_BY_COMPANY = f"""
+SELECT company_name, battery_capacity, launched_price_usa, count(*) AS row_count
+FROM ({PHONE_MODEL_CLEAN})
+WHERE company_name IS NOT NULL AND battery_capacity + launched_price_usa IS NOT NULL
+GROUP BY ALL
+"""
+
 _CELL = """coalesce(floor(($c - min($c) OVER ()) * 50 / nullif(max($c) OVER () - min($c) OVER (), 0)), 0)"""
 
 BATTERY_PRICE_GRID_BY_COMPANY = f"""
