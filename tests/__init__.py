@@ -1 +1,5 @@
 """Tests of the library. The tables are read from the folder that TEST_DATA_DIR names."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.helpers")

@@ -1,6 +1,7 @@
 """Specification files read character by character, and cleaned and modelled with pandas and NumPy."""
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -69,6 +70,11 @@ def ingest(data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(sorted(rows), columns=["file_name", "record_no", *DATA_COLUMNS], dtype=object)
 
 
+def distinct_records(data_dir: str) -> list[tuple]:
+    records = ingest(data_dir)[list(DATA_COLUMNS)]
+    return [(*row, copies) for row, copies in Counter(as_rows(records.mask(records == "Not available"))).items()]
+
+
 def _numbers(cells: pd.Series, remove: str = "(?!)", take: str = "(?s)(.*)") -> pd.Series:
     text = cells.astype("string").str.replace(re.compile(remove), "", regex=True).str.extract(take)[0]
     return pd.to_numeric(text.astype(object), errors="coerce").astype(float).replace([np.inf, -np.inf], np.nan)

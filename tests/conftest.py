@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallymill.session import build_session
 from tallymill.sources.local import local_table
 from tests import awkward_tables
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests.helpers import settings
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +28,14 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def like_a_cluster(spark) -> Iterator[None]:
+    """Plan as for large tables: nothing is broadcast, and small shuffle partitions are not merged."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large):
+        yield
+
+
 @pytest.fixture(scope="session")
 def table(spark) -> Callable[[str, Iterable[Sequence]], DataFrame]:
     """Build a DataFrame from a schema and rows."""

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -58,6 +59,11 @@ def read_report(folder: Path) -> list[dict[str, str]]:
     return records
 
 
+def partition_sizes(df: DataFrame) -> list[int]:
+    """The number of rows in each partition that has any."""
+    return [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan after running ``df``, with the choices of adaptive execution."""
     df.collect()
