@@ -27,13 +27,13 @@ def children_of_below_average(child: DataFrame, parent: DataFrame, on: str, meas
 
 def childless_parents(parent: DataFrame, child: DataFrame, on: str) -> DataFrame:
     """The parent rows whose key occurs in no child."""
-    return parent.join(child.select(column(on)).distinct(), on, "left_anti")
+    return _join_summary(parent, child.select(column(on)).distinct(), on, "left_anti")
 
 
 def with_child_count(parent: DataFrame, child: DataFrame, on: str, output: str = "child_count") -> DataFrame:
     """Every parent row with the number of its children; 0, never null, if it has none."""
-    counts = child.groupBy(column(on)).agg(F.count("*").alias(output))
-    return parent.join(counts, on, "left").withColumn(output, F.coalesce(column(output), F.lit(0)))
+    counted = _join_summary(parent, count_by(child, [column(on)], output), on, "left")
+    return counted.withColumn(output, F.coalesce(column(output), F.lit(0)))
 
 
 def count_children(
@@ -81,6 +81,16 @@ def count_by(df: DataFrame, keys: Sequence[Column | str], output: str = "row_cou
     return df.groupBy(*keys).agg(F.count("*").alias(output))
 
 
+def _join_summary(parent: DataFrame, summary: DataFrame, on: str, how: str) -> DataFrame:
+    """Join a table that was just grouped by ``on``.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Wrapping the key
+    makes Spark shuffle the small summary once more instead of reusing its partitions.
+    """
+    keyed = summary.where(column(on).isNotNull()).withColumn("_key", F.struct(column(on))).drop(on)
+    return parent.join(keyed, F.struct(column(on)) == F.col("_key"), how).drop("_key")
+
+
 def _list_pieces(parents: DataFrame, child: DataFrame, on: str, child_id: str, value: str, sep: str) -> DataFrame:
     """Range-partition the children in list order; a piece is one parent's share of one range.
 

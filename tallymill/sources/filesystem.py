@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toString()
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one existing file, as opposed to a folder or a glob."""
+    fs, hadoop_path = _resolve(spark, path)
+    return fs.isFile(hadoop_path)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that is removed when the application ends. An existing folder is left alone."""
     fs, hadoop_path = _resolve(spark, path)

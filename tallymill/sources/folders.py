@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.sources import filesystem
-from tallymill.sources.parquet import Table
+from tallymill.sources.parquet import Table, file_stream
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -28,9 +28,7 @@ def stream_files(
     """The files at ``path`` as a stream that takes up new ones oldest first."""
     if _is_table(path):
         return _packed(name_column).stream(spark, path, files_per_batch)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _named_below(path, reader.option("recursiveFileLookup", True).load(path), name_column)
 
 

@@ -3,6 +3,9 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+from tallymill.sources import filesystem
 
 
 @dataclass(frozen=True)
@@ -26,12 +29,17 @@ class Table:
 
     def stream(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
         """The rows at ``path`` as a stream that takes up new files oldest first."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file stream source takes a plain path for a folder; as a glob, it may also name one file.
-        parent, slash, name = path.rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        if filesystem.is_file(spark, path):
+            # The stream source takes any plain path for a folder, so a single file is given as a glob.
+            folder, slash, name = path.rpartition("/")
+            path = f"{folder}{slash}{{{name}}}"
+        return file_stream(spark, files_per_batch).schema(self.schema).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader for which no file is too late. By default, Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

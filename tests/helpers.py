@@ -64,10 +64,15 @@ def partition_sizes(df: DataFrame) -> list[int]:
     return [size for _, size in df.groupBy(F.spark_partition_id()).count().collect()]
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(df: DataFrame) -> str:
     """The physical plan after running ``df``, with the choices of adaptive execution."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString()
+    return physical_plan(df)
 
 
 @contextmanager

@@ -5,12 +5,12 @@ import random
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from tallymill.sources import raw_csv
+from tallymill.sources import csv, raw_csv
 from tallymill.sources.csv import csv_scan, csv_scan_encoded, csv_sink
 from tallymill.sources.reports import export_reports, write_reports
 from tests.brute_force import specs
 from tests.builders import write_files
-from tests.helpers import assert_rows, read_report, rows_of, settings
+from tests.helpers import assert_rows, partition_sizes, read_report, rows_of, settings
 
 TEXTS = [" a ", 'say "hi"', '"', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "\0", "é", "e\u0301", "NA"]
 
@@ -43,7 +43,7 @@ def test_types_are_inferred_after_markers_became_null(spark, tmp_path):
 
 def test_declared_columns_are_found_by_name_and_must_fit(spark, tmp_path):
     folder = write_files(tmp_path, [("a.csv", b"extra,Name,id\nx,Ada,7\n")])
-    found = csv_scan(spark, folder, "id int, name string", aliases={"Name": "name"}, line_breaks_in_cells=False)
+    found = csv_scan(spark, folder, "id int, name string", aliases={"Name": "name"})
     assert rows_of(found) == [(7, "Ada")]
     with pytest.raises(SparkRuntimeException, match="extra must be int, but holds x"):
         csv_scan(spark, folder, "extra int").collect()
@@ -51,6 +51,16 @@ def test_declared_columns_are_found_by_name_and_must_fit(spark, tmp_path):
         csv_scan(spark, folder, "absent int")
 
 
+@pytest.mark.parametrize(("cell", "is_split"), [('6.1"', True), ('"a,b"', True), ('"a\nb"', False)])
+def test_a_large_file_is_shared_among_tasks_if_that_cuts_no_record(spark, tmp_path, monkeypatch, cell, is_split):
+    monkeypatch.setattr(csv, "MAX_UNSPLIT_BYTES", 1000)
+    content = "id,text\n" + "".join(f"{n},{cell}\n" for n in range(1000))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        df = csv_scan(spark, write_files(tmp_path, [("a.csv", content.encode())]), "id int")
+        assert (len(partition_sizes(df)) > 1) == is_split
+        assert_rows(df, zip(range(1000)))
+
+
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "latin-1"])
 def test_the_first_encoding_that_fits_is_used(spark, tmp_path, encoding):
     folder = write_files(tmp_path, [("a.csv", "Name\nplain\nMáx\n".encode(encoding))])
@@ -91,11 +101,20 @@ def test_random_files_are_split_like_by_a_character_by_character_reader(table):
     assert_rows(records.selectExpr("file_name", "record_no", "reject_reason", sound_cells), expected)
 
 
+def test_the_records_of_a_large_file_are_parsed_by_many_tasks(table, monkeypatch, like_a_cluster):
+    monkeypatch.setattr(raw_csv, "LARGE_FILE_BYTES", 100)
+    files = [("large", "\n".join(["a", *map(str, range(1, 801))]).encode()), ("small", b"b,a\n0,1")]
+    records = raw_csv.read_records(table("file_name string, file_bytes binary", files), ["a"])
+    assert max(partition_sizes(records)) < 200
+    expected = [("small", 1, "1"), *(("large", n, str(n)) for n in range(1, 801))]
+    assert_rows(records.select("file_name", "record_no", "a"), expected)
+
+
 def test_very_long_cells_and_records_are_read_whole(table):
     long_cell = 'x"\n,' * 100_000
     content = 'a\n"' + long_cell.replace('"', '""') + '"\n' + "," * 100_000 + "\nlast"
     records = raw_csv.read_records(table("file_name string, file_bytes binary", [("f", content.encode())]), ["a"])
-    assert rows_of(records.select("a", "reject_reason")) == [(long_cell, None), (None, "too_many_cells"), ("last", None)]
+    assert_rows(records.select("a", "reject_reason"), [(long_cell, None), (None, "too_many_cells"), ("last", None)])
 
 
 @pytest.mark.parametrize("flaw", [b"\xc0\xaf", b"\xed\xa0\x80", b"\xf4\x90\x80\x80", b"\xe2\x82"])

@@ -3,8 +3,6 @@
 import json
 from datetime import date
 
-import pytest
-
 from tallymill.sources import database
 from tallymill.sources.database import Database, db_replace, db_scan
 from tallymill.sources.folders import scan_files
@@ -37,7 +35,8 @@ def test_only_one_strict_object_counts_as_a_record(table):
 def test_json_lines_keep_nulls_and_line_breaks(table, tmp_path):
     json_sink(table("old int", [(1,)]), str(tmp_path))
     lines = json_sink(table("name string, day date, gap int", [("a\r\n\u2028", date(2024, 2, 9), None)]), str(tmp_path))
-    assert [json.loads(line) for (line,) in lines.collect()] == [{"name": "a\r\n\u2028", "day": "2024-02-09", "gap": None}]
+    records = [json.loads(line) for (line,) in lines.collect()]
+    assert records == [{"name": "a\r\n\u2028", "day": "2024-02-09", "gap": None}]
 
 
 def test_a_database_table_is_replaced_and_read_in_parallel(spark, table):
