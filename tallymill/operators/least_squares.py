@@ -9,8 +9,11 @@ rows, its sum of ``squares`` and its product ``with_target``. ``products`` has t
 whose total is 0. The result has ``feature``, ``total`` and ``coefficient``.
 """
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallymill.scratch import materialize
@@ -20,7 +23,8 @@ MAX_ITERATIONS = 5000
 
 # Directions in which standardised features vary less than this, relative to the most, count as collinear.
 _COLLINEAR_BELOW = 1e-12
-_RELATIVE_RESIDUAL = 1e-12
+_NEGLIGIBLE_RESIDUAL = 1e-12
+_NEGLIGIBLE_SLACK = 1e-10
 
 
 def solve_dense(features: DataFrame, products: DataFrame, row_count: int) -> DataFrame:
@@ -54,51 +58,69 @@ def _smallest_solution(covariance: np.ndarray, with_target: np.ndarray) -> np.nd
 
 
 def solve_sparse(features: DataFrame, products: DataFrame, row_count: int) -> DataFrame:
-    """Solve by conjugate gradients, with every vector a table, for any number of features.
+    """Solve by conjugate gradients, with every vector a column of one table, for any number of features.
 
-    Started from zero, the iteration never moves in a direction that leaves the fit unchanged, so it ends at
-    the smallest solution. Each step joins the cross products, never the rows they were summed from.
+    A first descent finds some best fit. That is then shrunk along the directions that leave the fit as it is,
+    of which a second descent finds one at a time; there is usually one per categorical column. Every step
+    joins the cross products, never the rows they were summed from.
     """
-    state = features.selectExpr(
-        "feature",
-        "total",
-        f"squares - total * (total / {row_count}) AS spread",
-        "0D AS coefficient",
-        "if(spread > 0, with_target, 0) AS residual",
-        "residual AS direction",
-    )
-    norm, error = _residual_norms(state)
-    tolerance = error * _RELATIVE_RESIDUAL**2
+    system = _System(products, row_count)
+    spread = f"squares - total * (total / {row_count})"
+    state = features.selectExpr("feature", "total", "with_target", f"if({spread} > 0, 1 / ({spread}), 0) AS weight")
+    state = system.descend(state, start="0D", goal="with_target").withColumnRenamed("x", "coefficient")
+    state, previous = state.withColumn("shift", F.lit(0.0)), math.inf
     for _ in range(MAX_ITERATIONS):
-        if error <= tolerance:
+        state = system.descend(state, start="coefficient * weight", goal="0D")
+        slack, size = _sums(state, "try_divide(x * x, weight)", "coefficient * coefficient * weight")
+        if slack <= size * _NEGLIGIBLE_SLACK**2:
             return state.select("feature", "total", "coefficient")
-        state = _with_response(state, products, row_count)
-        step = norm / state.selectExpr("sum(direction * response)").first()[0]
-        state = state.withColumns(
-            {
-                "coefficient": F.col("coefficient") + step * F.col("direction"),
-                "residual": F.col("residual") - step * F.col("response"),
+        state = state.withColumn("shift", F.col("x") + slack / previous * F.col("shift"))
+        (length,), previous = _sums(state, "shift * shift"), slack
+        state = state.withColumn("coefficient", F.col("coefficient") - slack / length * F.col("shift"))
+    raise ArithmeticError(f"the coefficients still shrink after {MAX_ITERATIONS} steps")
+
+
+@dataclass(frozen=True)
+class _System:
+    """The covariance matrix of the features, applied to columns of a table that has a row per feature."""
+
+    products: DataFrame
+    row_count: int
+
+    def descend(self, state: DataFrame, start: str, goal: str) -> DataFrame:
+        """Add ``x``, moved from ``start`` until the matrix times it is ``goal``.
+
+        Residuals are scaled by ``weight``, so that rare and frequent levels converge equally fast.
+        """
+        state = self._with_response(state.withColumn("direction", F.expr(start)))
+        state = state.withColumns({"x": F.col("direction"), "residual": F.expr(goal) - F.col("response")})
+        (scale,) = _sums(state, f"{goal} * {goal} * weight + try_divide(x * x, weight)")
+        previous = math.inf
+        for _ in range(MAX_ITERATIONS):
+            (error,) = _sums(state, "residual * residual * weight")
+            if error <= scale * _NEGLIGIBLE_RESIDUAL**2:
+                return state
+            direction = F.col("residual") * F.col("weight") + error / previous * F.col("direction")
+            state = self._with_response(state.withColumn("direction", direction))
+            (curvature,), previous = _sums(state, "direction * response"), error
+            moved = {
+                "x": F.col("x") + error / curvature * F.col("direction"),
+                "residual": F.col("residual") - error / curvature * F.col("response"),
             }
-        ).drop("response")
-        previous, (norm, error) = norm, _residual_norms(state)
-        state = state.withColumn("direction", F.col("residual") + norm / previous * F.col("direction"))
-    raise ArithmeticError(f"least squares did not converge in {MAX_ITERATIONS} iterations")
-
-
-def _with_response(state: DataFrame, products: DataFrame, row_count: int) -> DataFrame:
-    """Add ``response``, the covariance matrix times ``direction``, and cut the lineage."""
-    pulled = (
-        products.join(state.selectExpr("feature AS b", "direction"), "b")
-        .groupBy(F.col("a").alias("feature"))
-        .agg(F.expr("sum(product * direction) AS response"))
-    )
-    state = materialize(state.join(pulled, "feature"))
-    drift = state.selectExpr("sum(total * direction)").first()[0] / row_count
-    centred = F.when(F.col("spread") > 0, F.col("response") - F.col("total") * drift).otherwise(0.0)
-    return state.withColumn("response", centred)
-
-
-def _residual_norms(state: DataFrame) -> tuple[float, float]:
-    """The squared residual as it is, and with every feature standardised."""
-    plain, scaled = "residual * residual", "if(spread > 0, residual * residual / spread, 0)"
-    return tuple(state.selectExpr(f"coalesce(sum({plain}), 0)", f"coalesce(sum({scaled}), 0)").first())
+            state = state.withColumns(moved)
+        raise ArithmeticError(f"least squares did not converge in {MAX_ITERATIONS} steps")
+
+    def _with_response(self, state: DataFrame) -> DataFrame:
+        """Set ``response`` to the matrix times ``direction``, and cut the lineage."""
+        pulled = (
+            self.products.join(state.selectExpr("feature AS b", "direction"), "b")
+            .groupBy(F.col("a").alias("feature"))
+            .agg(F.expr("sum(product * direction) AS pull"))
+        )
+        drift = state.selectExpr(f"sum(total * direction) / {self.row_count}").scalar()
+        centred = state.join(pulled, "feature").withColumn("response", F.col("pull") - F.col("total") * drift)
+        return materialize(centred.drop("pull"))
+
+
+def _sums(state: DataFrame, *terms: str) -> Row:
+    return state.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first()

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.dates import day_after, day_between, format_date, leading_day
+from tallymill.functions.evaluation import computed_once
 from tallymill.functions.text import like
 from tallymill.operators import relations
 from tallymill.operators.ordering import number_rows, top_k, top_k_per_group
@@ -144,8 +145,8 @@ class LogisticsReports:
 
     def senior_employees_per_unit(self, k: int = SENIOR_EMPLOYEES) -> DataFrame:
         """The ``k`` longest-serving employees of every known unit, among those whose day is known."""
-        dated = self.personnel.withColumn("assigned_day", _assigned_day()).dropna(subset="assigned_day")
-        seniors = top_k_per_group(dated, ["unit_id"], ["assigned_day", "employee_id", "employee_name"], k)
+        order = ["assigned_day", "employee_id", "employee_name"]
+        seniors = top_k_per_group(self._with_known_day(), ["unit_id"], order, k)
         return seniors.join(self.units.select("unit_id").distinct(), "unit_id", "left_semi").select(
             "unit_id", "row_no", "employee_id", "employee_name", "assigned_day"
         )
@@ -166,7 +167,10 @@ class LogisticsReports:
 
     def assignments_by_base_and_period(self) -> DataFrame:
         """Assignments in every town by year and by quarter. Staff are counted before they meet the units."""
-        quarter = F.trunc(_assigned_day(), "quarter").alias("quarter")
-        per_unit = relations.count_by(self.personnel, ["unit_id", quarter], "assigned")
+        quarter = F.trunc("assigned_day", "quarter").alias("quarter")
+        per_unit = relations.count_by(self._with_known_day(), ["unit_id", quarter], "assigned")
         pairs = relations.join_parents(per_unit, self.units, "unit_id")
         return period_totals(pairs, F.col("quarter"), "base_location", F.col("assigned"), "employee_count")
+
+    def _with_known_day(self) -> DataFrame:
+        return self.personnel.withColumn("assigned_day", computed_once(_assigned_day())).dropna(subset="assigned_day")

@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallymill.functions.evaluation import computed_once
 from tallymill.functions.numbers import clean_numeric, first_integer, to_number
 from tallymill.operators.cleaning import (
     FillValues,
@@ -105,12 +106,12 @@ def clean_for_modelling(specs: DataFrame, key: Sequence[str] = SHEET_KEY) -> Mod
 
 
 def audit_rules(specs: DataFrame) -> DataFrame:
-    """The distinct cell texts that either set of rules loses, or that the two read differently."""
+    """The distinct cell texts that either set of rules loses, or that the two read differently. Each is parsed once."""
     cells = specs.unpivot([], list(EXPLORE_RULES), "column_name", "raw_text").dropna()
-    # Without the checkpoint, Spark would move the filter below the grouping and parse every single cell.
-    texts = checkpoint(count_by(cells, ["column_name", "raw_text"]))
     return (
-        texts.withColumns({"explore_value": _cell_value(EXPLORE_RULES), "model_value": _cell_value(MODEL_RULES)})
+        count_by(cells, ["column_name", "raw_text"])
+        .withColumn("explore_value", computed_once(_cell_value(EXPLORE_RULES)))
+        .withColumn("model_value", computed_once(_cell_value(MODEL_RULES)))
         .where("(explore_value = model_value) IS NOT TRUE")
         .select("column_name", "raw_text", "explore_value", "model_value", "row_count")
     )

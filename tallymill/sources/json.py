@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructType
 
+from tallymill.functions.evaluation import computed_once
 from tallymill.functions.names import column, quoted
 
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
@@ -38,7 +39,7 @@ def from_json_records(df: DataFrame, text: str, schema: str) -> DataFrame:
     is_object = record.isNotNull() & trailer["_seal"].try_cast("long").eqNullSafe(seal)
     values = {f.name: F.when(F.col("is_object"), _typed(record[f.name], f.dataType)) for f in fields}
     return (
-        df.withColumn("_values", F.from_json(sealed, f"array<struct<{variants}>>", _STRICT_OPTIONS))
+        df.withColumn("_values", computed_once(F.from_json(sealed, f"array<struct<{variants}>>", _STRICT_OPTIONS)))
         .withColumn("is_object", is_object)
         .withColumns(values)
         .drop("_values")
