@@ -65,7 +65,7 @@ class OneHot:
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each column by the ``<column>_indicator`` and ``<column>_index`` that a row sets.
 
-        Both are null for a null or unknown level. ``indicators`` holds all of them as a sparse MLlib vector.
+        Both are null for a null or unknown level. ``indicators`` holds all of them as a sparse :meth:`vector`.
         """
         for name in self.columns:
             lookup = self.levels.where(F.col("column_name") == name).select(
@@ -77,12 +77,16 @@ class OneHot:
         return df.withColumn("indicators", self.vector())
 
     def vector(self, numeric: Sequence[str] = ()) -> Column:
-        """Over encoded rows: a sparse vector of ``numeric`` (NaN where null) followed by the indicators."""
+        """Over encoded rows: ``numeric`` (NaN where null) followed by the indicators.
+
+        The vector is a struct of its ``size`` and the ``indices`` and ``values`` of the entries that are set.
+        """
         set_indices = F.array_compact(F.array(*(column(f"{name}_index") for name in self.columns)))
         indices = F.concat(F.lit(list(range(len(numeric)))), F.transform(set_indices, lambda i: i + len(numeric)))
         numbers = F.array(*(F.coalesce(column(name), F.lit(float("nan"))) for name in numeric))
         values = F.concat(numbers, F.array_repeat(F.lit(1.0), F.size(set_indices)))
-        return _sparse_vector(len(numeric) + self.width, indices, values)
+        size = F.lit(len(numeric) + self.width)
+        return F.struct(size.alias("size"), indices.alias("indices"), values.alias("values"))
 
 
 def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -139,7 +143,7 @@ class ColumnRoles:
 
 
 def features_and_target(df: DataFrame, roles: ColumnRoles, encoding: OneHot) -> DataFrame:
-    """Every row's key, its ``features`` as an MLlib vector, and its ``target``."""
+    """Every row's key, its ``features`` as a sparse vector, and its ``target``."""
     features = encoding.vector(roles.numeric).alias("features")
     return encoding.encode(df).select(*map(quoted, roles.key), features, column(roles.target).alias("target"))
 
@@ -154,10 +158,10 @@ def describe_roles(roles: ColumnRoles, encoding: OneHot, sibling_role: str = "si
     return local_table(encoding.levels.sparkSession, columns, schema).union(indicators)
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """MLlib's encoders keep metadata for every level. Its JSON form builds a vector of any width without."""
-    stored = F.struct(
-        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
-    )
-    schema = StructType([StructField("vector", VectorUDT())])
-    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
+def to_ml_vector(vector: Column) -> Column:
+    """A sparse vector of this module as an MLlib vector.
+
+    MLlib's own encoders keep metadata for every level; its JSON form makes a vector of any width without.
+    """
+    stored = vector.withField("type", F.lit(0)).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), StructType([StructField("vector", VectorUDT())]))["vector"]

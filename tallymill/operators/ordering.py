@@ -40,8 +40,8 @@ def number_rows(df: DataFrame, order: Order, output: str = "row_no", start: int
 
     Rows are sorted in ranges and numbered within each; only the size of each range is collected, to find
     where its numbers begin. The input partition serves as a last sort key, so that a value shared by a
-    large part of the table is spread over several ranges. Range bounds come from a sample, and the
-    checkpoint keeps a lost executor from drawing them anew.
+    large part of the table is spread over several ranges. Range bounds come from a sample, for which
+    ``df`` is read once more; the checkpoint keeps a lost executor from drawing them anew.
     """
     ranged = checkpoint(
         df.withColumn("_origin", F.spark_partition_id())

@@ -13,9 +13,15 @@ T = TypeVar("T")
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Before costly per-row work, share out a scan that would leave most cores idle. Others stay as they are."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or 2 * scan.rdd.getNumPartitions() > cores:
+    """Before costly per-row work, share out a scan that could leave most cores idle.
+
+    A scan with more partitions than there are cores is left as it is. In a smaller one only whole files are
+    sure to be parallel, since all the rows of a Parquet file may lie in one of its splits.
+    """
+    if scan.isStreaming:
+        return scan
+    cores, partitions = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if partitions > cores or 2 * min(partitions, len(scan.inputFiles()) or partitions) > cores:
         return scan
     return scan.repartition(cores)
 

@@ -19,7 +19,7 @@ from tallymill.plans.students.requests import (
     deletions,
     judge_requests,
 )
-from tallymill.scratch import scratch_path
+from tallymill.scratch import checkpoint, scratch_path
 from tallymill.sources.database import Database
 from tallymill.streaming.student_registry import StudentRegistryStream
 
@@ -54,7 +54,7 @@ def student_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def students_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid new students to a stored copy of the table and return the id that each got."""
     judged = judge_requests(additions(STUDENT_REQUESTS.read(spark, data_dir)))
-    candidates = judged.select(*REQUEST_ORDER, "student_name", "enrollment_date")
+    candidates = checkpoint(judged.select(*REQUEST_ORDER, "student_name", "enrollment_date"))
     table = _new_registry(spark, data_dir).table
     appended = append_with_ids(table, candidates, "student_id", REQUEST_ORDER, STUDENT_RULES)
     return appended.select("request_id", "student_id", "student_name", "enrollment_date")

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallymill.session import is_local
 from tallymill.sources.stored_table import StoredTable
 
 # No row is ever too late for these jobs, so their state only grows and must not live on the heap.
@@ -75,9 +76,13 @@ class UpsertJob(StreamJob):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts. Those the user has made are left as they are."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition opens a state store of its own, and Spark's 200 are far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

@@ -46,7 +46,8 @@ def test_the_feature_vector_follows_the_described_order(table):
     names = ["weight", "maker_B", "maker_a b", "maker_b.c", "chip_w", "chip_x"]
     others = [("price_b", "target", None), ("price_a", "sibling", None), ("id", "key", None), ("note", "text", None)]
     assert_rows(features.describe_roles(roles, encoding), [(n, "feature", i) for i, n in enumerate(names)] + others)
-    rows = features.features_and_target(df, roles, encoding).orderBy("id").collect()
+    encoded = features.features_and_target(df, roles, encoding).orderBy("id")
+    rows = encoded.withColumn("features", features.to_ml_vector(encoded.features)).collect()
     assert [(*row.features.toArray(), row.target) for row in rows] == [
         (0.25, 0, 0, 1, 0, 1, 1),
         (0.5, 1, 0, 0, 0, 0, 2),
