@@ -35,21 +35,23 @@ def top_k_per_group(df: DataFrame, by: Order, order: Order, k: int, output: str
     return placed.where(F.col(output) <= k).withColumn(output, F.col(output).cast("long"))
 
 
+def sort_in_ranges(df: DataFrame, order: Order) -> DataFrame:
+    """Sort like ``orderBy``, but let rows that tie be spread over several partitions if there are many.
+
+    The input partition breaks their tie; unlike a random number, it is the same when a task is repeated.
+    The bounds of the ranges come from a sample, for which ``df`` is read once more.
+    """
+    with_origin = df.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(*order, "_origin").drop("_origin").sortWithinPartitions(*order)
+
+
 def number_rows(df: DataFrame, order: Order, output: str = "row_no", start: int = 1) -> DataFrame:
     """Sort ``df`` and number its rows from ``start`` without gaps. Tied rows may come in any order.
 
-    Rows are sorted in ranges and numbered within each; only the size of each range is collected, to find
-    where its numbers begin. The input partition serves as a last sort key, so that a value shared by a
-    large part of the table is spread over several ranges. Range bounds come from a sample, for which
-    ``df`` is read once more; the checkpoint keeps a lost executor from drawing them anew.
+    Rows are numbered within sorted ranges, and only the size of each range is collected, to find where its
+    numbers begin. The checkpoint pins the ranges, which another evaluation would draw differently.
     """
-    ranged = checkpoint(
-        df.withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(*order, "_origin")
-        .drop("_origin")
-        .sortWithinPartitions(*order)
-        .withColumn(output, F.monotonically_increasing_id())
-    )
+    ranged = checkpoint(sort_in_ranges(df, order).withColumn(output, F.monotonically_increasing_id()))
     range_no = F.shiftright(output, _POSITION_BITS).cast("int")
     sizes = dict(ranged.groupBy(range_no).count().collect())
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)

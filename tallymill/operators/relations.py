@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column
+from tallymill.operators.ordering import sort_in_ranges
+
+CHILDREN_PER_PIECE = 8192
 
 
 def join_parents(child: DataFrame, parent: DataFrame, on: str, where: Column | None = None) -> DataFrame:
@@ -47,10 +50,10 @@ def count_children(
 def child_list_pieces(
     parent: DataFrame, child: DataFrame, on: str, label: str, child_id: str, value: str, sep: str = ", "
 ) -> DataFrame:
-    """The lists of :func:`list_children`, cut into consecutive pieces that each fit one task.
+    """The lists of :func:`list_children`, cut into consecutive pieces of at most 8,192 children.
 
-    ``piece_no`` rises along a list, with gaps, and childless parents have no piece. Use this form when a
-    list may outgrow the 2 GB that one cell can hold.
+    ``piece_no`` rises along a list, with gaps. Where the cuts fall may differ between runs, and childless
+    parents have no piece. Use this form when a list may outgrow the 2 GB that one cell can hold.
     """
     parents = count_by(parent, [column(on), column(label)], "_copies")
     pieces = _list_pieces(parents, child, on, child_id, value, sep)
@@ -92,16 +95,14 @@ def _join_summary(parent: DataFrame, summary: DataFrame, on: str, how: str) -> D
 
 
 def _list_pieces(parents: DataFrame, child: DataFrame, on: str, child_id: str, value: str, sep: str) -> DataFrame:
-    """Range-partition the children in list order; a piece is one parent's share of one range.
+    """Sort the children in list order and cut them into runs; a piece is one parent's share of one run.
 
     A parent row that is there several times pairs with each child as often, so each value is repeated.
     """
-    ranged = (
-        child.select(column(on), column(child_id).alias("_id"), column(value).alias("_value"))
-        .join(parents.select(column(on), "_copies").distinct(), on)
-        .withColumn("_origin", F.spark_partition_id())
-        .repartitionByRange(column(on), "_id", "_value", "_origin")
-        .withColumn("piece_no", F.spark_partition_id())
+    entries = child.select(column(on), column(child_id).alias("_id"), column(value).alias("_value"))
+    pairs = entries.join(parents.select(column(on), "_copies").distinct(), on)
+    ranged = sort_in_ranges(pairs, [column(on), "_copies", "_id", "_value"]).withColumn(
+        "piece_no", F.expr(f"monotonically_increasing_id() div {CHILDREN_PER_PIECE}")
     )
     values, copies = F.col("_values"), F.col("_copies").cast("int")
     repeated = F.flatten(F.transform(values, lambda text: F.array_repeat(text, copies)))

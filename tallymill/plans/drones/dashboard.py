@@ -19,17 +19,14 @@ MAIN_SERIES = ("amber", "cobalt")
 
 
 def countable_reports(reports: DataFrame) -> DataFrame:
-    """Each report that names a day and a series, once. Works on a table or a stream.
-
-    Deliveries of one report are identical, so it does not matter which is kept.
-    """
+    """The deliveries, in a table or a stream, that name a day and a series. Those of one report are equal."""
     complete = reports.where(F.col("used_on").isNotNull() & F.col("series_name").isNotNull())
-    return complete.select("report_id", "used_on", "series_name", "drone_count").distinct()
+    return complete.select("report_id", "used_on", "series_name", "drone_count")
 
 
 def usage_totals(reports: DataFrame) -> DataFrame:
-    """Drones used per series in every year and quarter. A late report counts toward the day of use."""
-    counted = countable_reports(reports)
+    """Drones used per series in every year and quarter. A report counts once, toward the day of use."""
+    counted = countable_reports(reports).distinct()
     return period_totals(counted, F.col("used_on"), "series_name", F.col("drone_count"), "total_count")
 
 

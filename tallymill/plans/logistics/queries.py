@@ -117,6 +117,11 @@ def units_with_employee_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reports(spark, data_dir).units_with_employee_names()
 
 
+def unit_employee_name_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names of every unit's staff in consecutive pieces, which suits units of any size."""
+    return _reports(spark, data_dir).unit_employee_name_pieces()
+
+
 def units_without_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units to which nobody is assigned."""
     return _reports(spark, data_dir).units_without_employees()

@@ -5,7 +5,7 @@ day of assignment is the ISO day that ``date_assigned`` starts with; any other t
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -134,10 +134,12 @@ class LogisticsReports:
 
     def units_with_employee_names(self) -> DataFrame:
         """Every unit with its headcount and all its employees' names in one text, in id order."""
-        lists = relations.list_children(
-            self.units, self.personnel, "unit_id", "unit_name", "employee_id", "employee_name"
-        )
-        return lists.withColumnsRenamed({"child_count": "employee_count", "child_values": "employee_names"})
+        return self._name_lists(relations.list_children)
+
+    def unit_employee_name_pieces(self) -> DataFrame:
+        """The same lists in consecutive pieces, for units with more names than one cell can hold."""
+        pieces = self._name_lists(relations.child_list_pieces)
+        return pieces.select("unit_id", "unit_name", "piece_no", "employee_count", "employee_names")
 
     def units_without_employees(self) -> DataFrame:
         """Units to which nobody is assigned."""
@@ -174,3 +176,7 @@ class LogisticsReports:
 
     def _with_known_day(self) -> DataFrame:
         return self.personnel.withColumn("assigned_day", computed_once(_assigned_day())).dropna(subset="assigned_day")
+
+    def _name_lists(self, build: Callable[..., DataFrame]) -> DataFrame:
+        lists = build(self.units, self.personnel, "unit_id", "unit_name", "employee_id", "employee_name")
+        return lists.withColumnsRenamed({"child_count": "employee_count", "child_values": "employee_names"})

@@ -14,6 +14,8 @@ SETTINGS = {
     # Writes that are partitioned by a status column have few partitions, so they can skip the sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One job compiles several hundred classes, many of them repeatedly, and Spark keeps only 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

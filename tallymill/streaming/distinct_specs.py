@@ -8,10 +8,10 @@ from tallymill.operators.relations import count_by
 from tallymill.plans.phones.cleaning import NOT_AVAILABLE
 from tallymill.plans.phones.tables import DATA_COLUMNS, DATA_SCHEMA, FILE_KEY, spec_records
 from tallymill.sources.parquet import write_parquet
-from tallymill.streaming.job import UpsertJob
+from tallymill.streaming.job import AggregateJob
 
 
-class DistinctSpecsStream(UpsertJob):
+class DistinctSpecsStream(AggregateJob):
     """Stores each distinct record with its ``copy_count``, and rejected ones under ``out_dir/rejected``."""
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:

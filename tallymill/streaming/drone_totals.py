@@ -5,24 +5,46 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import format_date
 from tallymill.plans.drones.dashboard import countable_reports
-from tallymill.streaming.job import UpsertJob
+from tallymill.streaming.job import AggregateJob
 
 _SCHEMA = "period_start date, series_name string, period_label string, report_count bigint, total_count bigint"
+_LAST_BATCH = "last_batch"
 
 
-class DroneTotalsStream(UpsertJob):
-    """A report counts once however far apart its deliveries are, so the job remembers every report."""
+class DroneTotalsStream(AggregateJob):
+    """A report counts once however far apart its deliveries are, so the state remembers every report."""
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir, _SCHEMA, key=["period_start", "series_name"])
 
     def aggregate(self, stream: DataFrame) -> DataFrame:
-        return (
-            countable_reports(stream)
-            .groupBy(F.trunc("used_on", "quarter").alias("period_start"), "series_name")
+        """Each delivered report, and whether it ``is_new``: all its deliveries bear one batch's time.
+
+        Unlike a streaming ``dropDuplicates``, an aggregate merges a report's copies before the shuffle.
+        """
+        reports, batch_time = countable_reports(stream), F.col("batch_time")
+        stamped = reports.withColumn("batch_time", F.current_timestamp())
+        return stamped.groupBy(*reports.columns).agg((F.min(batch_time) == F.max(batch_time)).alias("is_new"))
+
+    def store(self, changed: DataFrame, batch_id: int) -> None:
+        """Add the new reports to the stored totals, unless this batch did so before a stop."""
+        if self.table.properties().get(_LAST_BATCH) == batch_id:
+            # The batch still has to be computed, or its state would not be saved.
+            changed.write.format("noop").mode("overwrite").save()
+            return
+        new = changed.where("is_new").select(
+            F.trunc("used_on", "quarter").alias("period_start"),
+            "series_name",
+            F.lit(1).alias("report_count"),
+            F.coalesce("drone_count", F.lit(0)).alias("total_count"),
+        )
+        totals = (
+            new.union(self.table.read().select(*new.columns))
+            .groupBy("period_start", "series_name")
             .agg(
-                F.count("*").alias("report_count"),
-                F.coalesce(F.sum("drone_count"), F.lit(0)).alias("total_count"),
+                format_date(F.col("period_start"), "quarter").alias("period_label"),
+                F.sum("report_count").alias("report_count"),
+                F.sum("total_count").alias("total_count"),
             )
-            .withColumn("period_label", format_date(F.col("period_start"), "quarter"))
         )
+        self.table.replace(totals, {_LAST_BATCH: batch_id})

@@ -47,12 +47,8 @@ class StreamJob(ABC):
         return self.current()
 
 
-class UpsertJob(StreamJob):
-    """Keeps a stored table equal to a streaming aggregate.
-
-    Each batch writes only the groups that changed, with their full new values, so a batch that is repeated
-    after a stop changes nothing.
-    """
+class AggregateJob(StreamJob):
+    """Keeps a stored table current from a streaming aggregate, which merges a hot group before the shuffle."""
 
     def __init__(self, spark: SparkSession, out_dir: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, out_dir)
@@ -63,7 +59,7 @@ class UpsertJob(StreamJob):
         """The aggregate to keep."""
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
-        """Write the groups that one batch changed."""
+        """Write the full new values of the groups that changed, so that repeating a batch does no harm."""
         self.table.upsert(changed)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:

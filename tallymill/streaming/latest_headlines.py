@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.pages import page_blocks, parse_pages
 from tallymill.plans.news.headlines import successful
-from tallymill.streaming.job import UpsertJob
+from tallymill.streaming.job import AggregateJob
 
 _SCHEMA = "url string, fetch_id bigint, blocks array<struct<text: string, link: string>>"
 
 
-class LatestHeadlinesStream(UpsertJob):
+class LatestHeadlinesStream(AggregateJob):
     """A url's current fetch is its latest successful one, the highest id on a tie.
 
     The state picks that fetch before anything is parsed, so the many refetches of a front page cost no

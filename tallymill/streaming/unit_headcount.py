@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.relations import count_by
-from tallymill.streaming.job import UpsertJob
+from tallymill.streaming.job import AggregateJob
 
 
-class UnitHeadcountStream(UpsertJob):
+class UnitHeadcountStream(AggregateJob):
     """Stores a count for every unit id that the records name, and matches these to ``units`` on reading.
 
     Counting first keeps a large unit from skewing the join, and lets the units change between runs.

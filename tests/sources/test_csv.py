@@ -16,11 +16,13 @@ TEXTS = [" a ", 'say "hi"', '"', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#
 
 
 def test_any_text_survives_writing_and_reading(spark, table, tmp_path):
-    rows = [(text, 2**62 + n, text) for n, text in enumerate(TEXTS)] + [(None, None, None)]
+    rng = random.Random(3)
+    texts = TEXTS + ["".join(rng.choices(TEXTS, k=3)) for _ in range(500)]
+    rows = [(text, 2**62 + n, text) for n, text in enumerate(texts)] + [(None, None, None)]
     schema = "first string, number bigint, last string"
     assert csv_sink(table(schema, rows), str(tmp_path)) == len(rows)
     assert_rows(csv_scan(spark, str(tmp_path), schema, missing_markers=()), rows)
-    assert [record["last"] for record in read_report(tmp_path)] == [*TEXTS, ""]
+    assert [record["last"] for record in read_report(tmp_path)] == [*texts, ""]
 
 
 def test_an_empty_result_replaces_the_old_one_and_keeps_its_header(table, tmp_path):
