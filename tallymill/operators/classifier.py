@@ -1,4 +1,4 @@
-"""A linear softmax classifier over feature vectors: scoring with it, judging it and storing it."""
+"""A linear softmax classifier over feature vectors: scoring with it, evaluating it and storing it."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

@@ -46,7 +46,7 @@ def solve_dense(features: DataFrame, products: DataFrame, row_count: int) -> Dat
 
 
 def _smallest_solution(covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-    """Rank is judged on standardised features, so a rare level is not lost beside a column of thousands."""
+    """Rank is decided on standardised features, so a rare level is not lost beside a column of thousands."""
     scale = np.sqrt(covariance.diagonal())
     spreads, directions = np.linalg.eigh(covariance / np.outer(scale, scale))
     directions /= scale[:, None]

@@ -1,4 +1,4 @@
-"""Linear regression on numeric and categorical columns: fitting, scoring and judging the fit."""
+"""Linear regression on numeric and categorical columns: fitting, scoring and measuring the fit."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass

@@ -17,7 +17,7 @@ from tallymill.plans.students.requests import (
     STUDENT_RULES,
     additions,
     deletions,
-    judge_requests,
+    validate_requests,
 )
 from tallymill.scratch import checkpoint, scratch_path
 from tallymill.sources.database import Database
@@ -47,14 +47,14 @@ def students_database_copy(spark: SparkSession, data_dir: str, database: Databas
 
 def student_requests_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request to add a student asks for, and whether it is accepted or why not."""
-    judged = judge_requests(additions(STUDENT_REQUESTS.read(spark, data_dir)))
-    return judged.select("request_id", "student_name", "enrollment_date", "verdict")
+    validated = validate_requests(additions(STUDENT_REQUESTS.read(spark, data_dir)))
+    return validated.select("request_id", "student_name", "enrollment_date", "verdict")
 
 
 def students_append_with_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the valid new students to a stored copy of the table and return the id that each got."""
-    judged = judge_requests(additions(STUDENT_REQUESTS.read(spark, data_dir)))
-    candidates = checkpoint(judged.select(*REQUEST_ORDER, "student_name", "enrollment_date"))
+    validated = validate_requests(additions(STUDENT_REQUESTS.read(spark, data_dir)))
+    candidates = checkpoint(validated.select(*REQUEST_ORDER, "student_name", "enrollment_date"))
     table = _new_registry(spark, data_dir).table
     appended = append_with_ids(table, candidates, "student_id", REQUEST_ORDER, STUDENT_RULES)
     return appended.select("request_id", "student_id", "student_name", "enrollment_date")

@@ -11,7 +11,7 @@ from tallymill.plans.students.requests import (
     STUDENT_REQUESTS,
     additions,
     deletions,
-    judge_requests,
+    validate_requests,
 )
 from tallymill.sources.database import Database, db_replace, db_scan
 from tallymill.sources.json import json_sink
@@ -21,15 +21,15 @@ from tallymill.sources.stored_table import StoredTable
 
 STUDENTS = Table("students", "student_id bigint, student_name string, enrollment_date date")
 
-_JUDGED_SCHEMA = f"{STUDENT_REQUESTS.schema}, student_name string, enrollment_date date, verdict string"
+_VALIDATED_SCHEMA = f"{STUDENT_REQUESTS.schema}, student_name string, enrollment_date date, verdict string"
 _APPLIED_BATCHES = "applied_batches"
 
 
 class StudentRegistry:
-    """A folder with the table in ``students`` and every judged request in ``requests/batch=<n>``.
+    """A folder with the table in ``students`` and every validated request in ``requests/batch=<n>``.
 
     There, rejected requests are set aside under ``status=rejected`` with their verdict. A batch counts as
-    applied only once the table's commit says so: after a stop, it is judged anew and overwritten.
+    applied only once the table's commit says so: after a stop, it is validated anew and overwritten.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -46,8 +46,8 @@ class StudentRegistry:
         """Every request that has been applied or rejected, with its verdict. Listings are not recorded."""
         batches = self._applied_batches()
         if not batches:
-            return local_table(self.spark, [], _JUDGED_SCHEMA)
-        log = self.spark.read.schema(f"{_JUDGED_SCHEMA}, batch long, status string").parquet(self._log_path())
+            return local_table(self.spark, [], _VALIDATED_SCHEMA)
+        log = self.spark.read.schema(f"{_VALIDATED_SCHEMA}, batch long, status string").parquet(self._log_path())
         return log.where(F.col("batch") < batches).drop("batch", "status")
 
     def apply(self, requests: DataFrame) -> None:
@@ -58,8 +58,8 @@ class StudentRegistry:
         """
         batch = self._applied_batches()
         status = F.when(F.col("verdict") == ACCEPTED, ACCEPTED).otherwise("rejected")
-        judged = judge_requests(self._unseen(requests.where(F.col("http_method") != "GET")))
-        logged = write_parquet(judged.withColumn("status", status), self._log_path(batch), "status")
+        validated = validate_requests(self._unseen(requests.where(F.col("http_method") != "GET")))
+        logged = write_parquet(validated.withColumn("status", status), self._log_path(batch), "status")
         accepted = logged.where(F.col("status") == ACCEPTED).withColumn("moment", F.struct(*REQUEST_ORDER))
 
         newcomers = additions(accepted).select("moment", "student_name", "enrollment_date")
