@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tallymill.functions.names import column, quoted
 from tallymill.operators.cleaning import select_columns
-from tallymill.operators.ordering import number_rows
+from tallymill.operators.ordering import number_rows, place_in
 from tallymill.operators.profiling import column_ranges
 from tallymill.scratch import materialize
 from tallymill.sources.local import local_table
@@ -51,7 +51,7 @@ class OneHot:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHot":
         found = df.unpivot([], list(map(quoted, columns)), "column_name", "level").dropna().distinct()
-        order = [F.array_position(F.lit(list(columns)), F.col("column_name")), "level"]
+        order = [place_in("column_name", columns), "level"]
         levels = materialize(
             number_rows(found, order, "index", start=0).select(
                 "column_name",

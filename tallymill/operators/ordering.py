@@ -14,6 +14,11 @@ Order = Sequence[Column | str]
 _POSITION_BITS = 33
 
 
+def place_in(name: str, values: Sequence[str]) -> Column:
+    """The one-based place of a column's value among ``values``: a sort key for a given order."""
+    return F.array_position(F.lit(list(values)), F.col(name)).cast("int")
+
+
 def preview(df: DataFrame, order: Order, n: int = 5) -> DataFrame:
     """The first ``n`` rows. Every task keeps only its own first ``n``."""
     return df.orderBy(*order).limit(n)

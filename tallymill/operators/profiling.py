@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import quoted
+from tallymill.operators.ordering import place_in
 
 WHOLE_RECORD = "(record)"
 
@@ -41,7 +42,7 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """Per column: its place ``column_no`` from 1, its ``data_type`` and its :func:`null_counts`."""
-    column_no = F.array_position(F.lit(df.columns), F.col("column_name")).cast("int")
+    column_no = place_in("column_name", df.columns)
     data_type = F.element_at(F.lit([kind for _, kind in df.dtypes]), column_no)
     counts = null_counts(df)
     return counts.select(

@@ -39,7 +39,7 @@ _memory = partial(clean_numeric, strip=f"GB|g|,|{_SPACE}")
 
 # Exploring cuts a weight off at its point, and loses a battery with a comma ("3,600mAh") or a price in "$".
 EXPLORE_RULES: Mapping[str, Parser] = {
-    "mobile_weight": partial(clean_numeric, strip=r"[^\d.]", extract=r"(\d+)"),
+    "mobile_weight": partial(clean_numeric, strip=r"[^\d.]+", extract=r"(\d+)"),
     "ram": _memory,
     "screen_size": partial(clean_numeric, strip=f"inches|\"|'|{_SPACE}"),
     "battery_capacity": partial(clean_numeric, strip=f"mAh|{_SPACE}", extract=r"(\d+,?)"),
@@ -54,7 +54,7 @@ MODEL_RULES: Mapping[str, Parser] = {
     "back_camera": first_integer,
     "battery_capacity": partial(clean_numeric, replace={"mAh": "", ",": ""}),
     "screen_size": partial(clean_numeric, replace={" inches": ""}),
-    **dict.fromkeys(PRICE_COLUMNS, partial(clean_numeric, strip=r"[^\d.]")),
+    **dict.fromkeys(PRICE_COLUMNS, partial(clean_numeric, strip=r"[^\d.]+")),
     "launched_year": to_number,
 }
 

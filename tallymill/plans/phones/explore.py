@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.charts import density_curve, histogram, scatter_points
 from tallymill.operators.correlation import correlation_matrix
-from tallymill.operators.ordering import preview
+from tallymill.operators.ordering import place_in, preview
 from tallymill.operators.profiling import duplicate_count, schema_profile
 from tallymill.operators.quartiles import DESCRIPTION_SCHEMA, box_stats, describe_numeric
 from tallymill.plans.phones.cleaning import EXPLORE_MEASURES, clean_for_exploring
@@ -31,8 +31,9 @@ def run_exploration(spark: SparkSession, files_path: str, out_dir: str) -> DataF
     records = ingest_spec_files(read_spec_files(spark, files_path), f"{out_dir}/records")
     cleaned = clean_for_exploring(records, FILE_KEY)
     measures = list(EXPLORE_MEASURES)
+    by_measure = place_in("column_name", measures)
     reports = {
-        "summary": lambda: describe_numeric(cleaned, measures),
+        "summary": lambda: describe_numeric(cleaned, measures).orderBy(by_measure),
         "raw_first_records": lambda: preview(records, FILE_KEY),
         "raw_columns": lambda: schema_profile(records.drop(*FILE_KEY)),
         "raw_repeats": lambda: duplicate_count(records.drop(*FILE_KEY)),
@@ -40,7 +41,7 @@ def run_exploration(spark: SparkSession, files_path: str, out_dir: str) -> DataF
         "weight_density": lambda: density_curve(cleaned, "weight"),
         "usa_price_box": lambda: box_stats(cleaned, "usa_price"),
         "usa_price_points": lambda: price_points(cleaned),
-        "correlations": lambda: correlation_matrix(cleaned, measures),
+        "correlations": lambda: correlation_matrix(cleaned, measures).orderBy("column_a", "column_b"),
     }
     write_reports(spark, reports, f"{out_dir}/reports")
-    return csv_scan(spark, f"{out_dir}/reports/summary", DESCRIPTION_SCHEMA)
+    return csv_scan(spark, f"{out_dir}/reports/summary", DESCRIPTION_SCHEMA).orderBy(by_measure)

@@ -9,7 +9,7 @@ from tallymill.operators.charts import density_curve, histogram, scatter_points
 from tallymill.operators.cleaning import FillValues, fill_missing
 from tallymill.operators.correlation import correlation_matrix
 from tallymill.operators.features import ColumnRoles, min_max_scale
-from tallymill.operators.ordering import preview
+from tallymill.operators.ordering import place_in, preview
 from tallymill.operators.profiling import schema_profile
 from tallymill.operators.quartiles import box_stats, describe_numeric
 from tallymill.operators.regression import (
@@ -107,8 +107,9 @@ def _report_on_data(records: DataFrame, cleaned: DataFrame, target: str, out_dir
     reports = {
         "raw_first_records": lambda: preview(records, FILE_KEY),
         "raw_columns": lambda: schema_profile(records.drop(*FILE_KEY)),
-        "summary": lambda: describe_numeric(cleaned, MODEL_NUMBERS),
-        "correlations": lambda: correlation_matrix(cleaned, MODEL_NUMBERS),
+        "cleaned_first_records": lambda: preview(cleaned, FILE_KEY),
+        "summary": lambda: describe_numeric(cleaned, MODEL_NUMBERS).orderBy(place_in("column_name", MODEL_NUMBERS)),
+        "correlations": lambda: correlation_matrix(cleaned, MODEL_NUMBERS).orderBy("column_a", "column_b"),
         "price_histogram": lambda: histogram(cleaned, target),
         "price_density": lambda: density_curve(cleaned, target),
         "battery_boxes": lambda: box_stats(cleaned, "battery_capacity", ["company_name"]),
@@ -126,7 +127,7 @@ def _evaluate(cleaned: DataFrame, target: str, out_dir: str) -> DataFrame:
         "split_sizes": lambda: count_by(predictions, ["data_split"]),
         "test_metrics": lambda: metrics,
         "test_predictions": lambda: actual_vs_predicted(held_out),
-        "coefficients": model.coefficients,
+        "coefficients": lambda: model.coefficients().orderBy("feature_name"),
         "feature_importance": lambda: feature_importance(model),
     }
     write_reports(cleaned.sparkSession, reports, f"{out_dir}/reports")
