@@ -1,6 +1,5 @@
 """The command line: one subcommand per job, and one that runs any named query."""
 
-import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -32,12 +31,13 @@ from tallymill.streaming.student_registry import StudentRegistryStream
 from tallymill.streaming.unit_headcount import UnitHeadcountStream
 
 _FILES = "a folder of files, or a *.parquet table that holds them"
+_OWN_REPORT = "a further report over logistics_units and logistics_personnel; may be repeated"
 _BACKBONE = "the frozen model: an *.onnx file, or a Parquet table of patch filters"
 
 
 def _logistics_reports(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load the unit and personnel CSV files and write the twenty standing reports."""
-    return run_report_batch(spark, args.units, args.personnel, args.out)
+    return run_report_batch(spark, args.units, args.personnel, args.out, dict(args.report))
 
 
 def _explore_phones(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -129,7 +129,7 @@ def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame:
 
 def build_parser() -> ArgumentParser:
     """Each subcommand takes its name and help from the function that runs it."""
-    parser = argparse.ArgumentParser(prog="tallymill", description="Reports, statistics and models on Spark.")
+    parser = ArgumentParser(prog="tallymill", description="Reports, statistics and models on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def job(run, **inputs: str) -> ArgumentParser:
@@ -146,7 +146,8 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--files-per-batch", type=int, metavar="N", help="the most to take up at once")
         return command
 
-    job(_logistics_reports, units="the units as CSV", personnel="the personnel as CSV")
+    batch = job(_logistics_reports, units="the units as CSV", personnel="the personnel as CSV")
+    batch.add_argument("--report", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help=_OWN_REPORT)
     job(_explore_phones, files=_FILES)
     job(_model_prices, files=_FILES)
     job(_extract_news, fetches="the fetches as Parquet")

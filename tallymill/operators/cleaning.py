@@ -39,13 +39,7 @@ def select_columns(
 
 def sentinels_to_null(df: DataFrame, sentinels: Sequence[str]) -> DataFrame:
     """Turn NaN, and text cells that are exactly one of ``sentinels``, into null."""
-    cleaned = {}
-    for name, kind in df.dtypes:
-        if kind == "string":
-            cleaned[name] = F.when(~column(name).isin(*sentinels), column(name))
-        elif kind in ("float", "double"):
-            cleaned[name] = F.nanvl(column(name), F.lit(None).cast(kind))
-    return df.withColumns(cleaned)
+    return df.replace(list(sentinels), None).replace(float("nan"), None)
 
 
 def missing_cells(columns: Sequence[str]) -> Column:

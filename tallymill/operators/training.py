@@ -41,6 +41,10 @@ class Schedule:
     rate: float = 0.3
     standardize: bool = True
 
+    def __post_init__(self) -> None:
+        if self.epochs < 1:
+            raise ValueError("training needs at least one epoch")
+
 
 class Measurement(NamedTuple):
     """How the head did on one phase after an epoch. Without rows, loss and accuracy are ``None``."""

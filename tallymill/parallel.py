@@ -9,18 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 MAX_CONCURRENT_ACTIONS = 8
 
 
+def fits_one_wave(scan: DataFrame) -> bool:
+    """Whether all tasks of a scan can run at once, so that it takes as long as the slowest of them."""
+    return scan.rdd.getNumPartitions() <= core_count(scan)
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Before costly per-row work, share out a scan that could leave most cores idle.
+    """Before costly per-row work, share out a small scan that could leave most cores idle.
 
-    A scan with more partitions than there are cores is left as it is. In a smaller one only whole files are
-    sure to be parallel, since all the rows of a Parquet file may lie in one of its splits.
+    Only whole files are sure to be read in parallel: all rows of a Parquet file may lie in one of its splits.
     """
-    if scan.isStreaming:
-        return scan
-    cores, partitions = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
-    if partitions > cores or 2 * min(partitions, len(scan.inputFiles()) or partitions) > cores:
+    if scan.isStreaming or not fits_one_wave(scan):
         return scan
-    return scan.repartition(cores)
+    busy_tasks = min(scan.rdd.getNumPartitions(), len(scan.inputFiles()) or core_count(scan))
+    return scan if 2 * busy_tasks > core_count(scan) else scan.repartition(core_count(scan))
+
+
+def core_count(df: DataFrame) -> int:
+    """How many tasks the cluster of ``df`` runs at once."""
+    return df.sparkSession.sparkContext.defaultParallelism
 
 
 def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -1,6 +1,7 @@
 """The report batch: from two CSV inputs to stored tables and the twenty standing reports."""
 
 import logging
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,11 +40,15 @@ STANDING_REPORTS = (
 _log = logging.getLogger(__name__)
 
 
-def run_report_batch(spark: SparkSession, units_csv: str, personnel_csv: str, out_dir: str) -> DataFrame:
+def run_report_batch(
+    spark: SparkSession, units_csv: str, personnel_csv: str, out_dir: str, extra_sql: Mapping[str, str] | None = None
+) -> DataFrame:
     """Load both inputs into ``out_dir/tables`` and write every standing report to ``out_dir/reports``.
 
     Returns a status row per report, also written to ``out_dir/status``. Nothing that fails stops the rest:
     a failed load adds a status row of its own, and the reports then run on the table's earlier rows.
+    ``extra_sql`` names further reports, in Spark SQL over the views ``logistics_units`` and
+    ``logistics_personnel``.
     """
 
     def load(table: Table, csv_path: str) -> tuple[str, None, str] | None:
@@ -60,6 +65,10 @@ def run_report_batch(spark: SparkSession, units_csv: str, personnel_csv: str, ou
     units, personnel = (open_table(spark, table, f"{out_dir}/tables").read() for table in (UNITS, PERSONNEL))
     loaded = LogisticsReports(units, personnel)
     reports = {report.__name__: partial(report, loaded) for report in STANDING_REPORTS}
+    if extra_sql:
+        units.createOrReplaceTempView(UNITS.name)
+        personnel.createOrReplaceTempView(PERSONNEL.name)
+        reports |= extra_sql
     status = failed_loads.union(export_reports(spark, reports, f"{out_dir}/reports"))
     csv_sink(status.coalesce(1), f"{out_dir}/status")
     return status

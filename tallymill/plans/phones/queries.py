@@ -7,7 +7,6 @@ from tallymill.operators import charts, cleaning, features, profiling, quartiles
 from tallymill.operators.correlation import correlation_matrix
 from tallymill.operators.ordering import preview
 from tallymill.operators.splitting import train_test_split
-from tallymill.parallel import spread
 from tallymill.plans.phones import explore, price_model
 from tallymill.plans.phones.cleaning import (
     EXPLORE_MEASURES,
@@ -52,7 +51,7 @@ def spec_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spec_files_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column found in any delivered file, with its inferred type and its gaps."""
-    return profile_headers(spread(SPEC_FILES.read(spark, data_dir)))
+    return profile_headers(SPEC_FILES.read(spark, data_dir))
 
 
 def spec_files_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

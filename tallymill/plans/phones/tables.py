@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import to_integer
-from tallymill.parallel import spread
 from tallymill.sources.folders import scan_files
 from tallymill.sources.parquet import Table, write_parquet
 from tallymill.sources.raw_csv import read_records
@@ -41,7 +40,7 @@ def read_spec_files(spark: SparkSession, path: str) -> DataFrame:
 
 def spec_records(files: DataFrame) -> DataFrame:
     """Every record of a table or stream of files, sound or not, with the fifteen data columns."""
-    records = read_records(spread(files), DATA_COLUMNS)
+    records = read_records(files, DATA_COLUMNS)
     return records.withColumn("launched_year", to_integer(F.col("launched_year")))
 
 

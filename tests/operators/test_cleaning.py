@@ -20,6 +20,11 @@ def test_sentinels_and_nan_become_null(table):
     assert_rows(cleaning.sentinels_to_null(df, ["-"]), [(1, None, None), (2, 1.5, " -"), (3, None, "--")])
 
 
+def test_no_integer_is_taken_for_nan(table):
+    rows = [(0,), (2**62 + 1,)]
+    assert_rows(cleaning.sentinels_to_null(table("id bigint", rows), ["-"]), rows)
+
+
 def test_incomplete_rows_are_dropped_or_kept(table):
     df = table(SCHEMA, [(1, None, "a"), (2, 1.0, None), (None, None, None)])
     assert_rows(cleaning.filter_missing(df, ["No.", "Price (USA)"]), [(2, 1.0, None)])

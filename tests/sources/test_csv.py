@@ -103,11 +103,10 @@ def test_random_files_are_split_like_by_a_character_by_character_reader(table):
     assert_rows(records.selectExpr("file_name", "record_no", "reject_reason", sound_cells), expected)
 
 
-def test_the_records_of_a_large_file_are_parsed_by_many_tasks(table, monkeypatch, like_a_cluster):
-    monkeypatch.setattr(raw_csv, "LARGE_FILE_BYTES", 100)
+def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, table):
     files = [("large", "\n".join(["a", *map(str, range(1, 801))]).encode()), ("small", b"b,a\n0,1")]
     records = raw_csv.read_records(table("file_name string, file_bytes binary", files), ["a"])
-    assert max(partition_sizes(records)) < 200
+    assert max(partition_sizes(records)) < 2 * 800 / spark.sparkContext.defaultParallelism
     expected = [("small", 1, "1"), *(("large", n, str(n)) for n in range(1, 801))]
     assert_rows(records.select("file_name", "record_no", "a"), expected)
 
