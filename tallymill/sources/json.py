@@ -30,22 +30,28 @@ def from_json_records(df: DataFrame, text: str, schema: str) -> DataFrame:
     not a number or an object spelled out as text.
     """
     fields = StructType.fromDDL(schema).fields
-    # Spark stops reading after the first value and would overlook anything that follows it. So the text is
-    # parsed inside an array, whose second element must turn out to be a seal that the text cannot forge.
-    seal = F.xxhash64(column(text))
-    sealed = F.concat(F.lit("["), column(text), F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    variants = ", ".join(f"{quoted(name)}: variant" for name in [*(f.name for f in fields), "_seal"])
-    record, trailer = F.get("_values", 0), F.get("_values", 1)
-    is_object = record.isNotNull() & trailer["_seal"].try_cast("long").eqNullSafe(seal)
-    values = {f.name: F.when(F.col("is_object"), _typed(record[f.name], f.dataType)) for f in fields}
+    variants = ", ".join(f"{quoted(field.name)} variant" for field in fields)
+    record = F.when(F.col("is_object"), F.from_json(column(text), variants, _STRICT_OPTIONS))
     return (
-        df.withColumn("_values", computed_once(F.from_json(sealed, f"array<struct<{variants}>>", _STRICT_OPTIONS)))
-        .withColumn("is_object", is_object)
-        .withColumns(values)
-        .drop("_values")
+        df.withColumn("is_object", computed_once(_is_object(column(text))))
+        .withColumn("_record", computed_once(record))
+        .withColumns({field.name: _typed(F.col("_record")[field.name], field.dataType) for field in fields})
+        .drop("_record")
     )
 
 
+def _is_object(text: Column) -> Column:
+    """Spark overlooks whatever follows the first value, and flaws inside the fields that it is asked for.
+
+    So the text is parsed for none of its fields, inside an array whose second element must turn out to be
+    a seal that the text cannot forge: its own hash.
+    """
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
+    objects = F.array_compact(F.slice(F.from_json(sealed, "array<struct<_seal: string>>", _STRICT_OPTIONS), 1, 2))
+    return F.get(objects, 1)["_seal"].eqNullSafe(seal)
+
+
 def _typed(value: Column, data_type: DataType) -> Column:
     if data_type == StringType():
         return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
