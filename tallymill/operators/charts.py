@@ -67,6 +67,8 @@ def density_curve(df: DataFrame, value: str, points: int = 200, bins: int = 20)
     count, low, high, deviation = statistics.first()
     if low == high:
         return local_table(df.sparkSession, [], _DENSITY_SCHEMA)
+    if not math.isfinite(deviation):
+        raise OverflowError(f"the variance of {value} is too large for a double")
     bandwidth = deviation * count**-0.2
     step = (high - low) / (points - 1)
     reach = math.ceil(_KERNEL_REACH * bandwidth / step) + 1

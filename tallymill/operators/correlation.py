@@ -12,7 +12,8 @@ from tallymill.sources.local import local_table
 _PEARSON = """
     CASE WHEN min(x) = max(x) OR min(y) = max(y) THEN NULL
          WHEN a = b THEN 1
-         ELSE greatest(-1, least(1, try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))))
+         WHEN stddev_pop(x) * stddev_pop(y) BETWEEN 1e-300 AND 1e300
+         THEN greatest(-1, least(1, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y))))
     END"""
 
 
@@ -20,9 +21,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: ``column_a``, ``column_b``, ``pair_count`` and ``correlation``.
 
     Each pair uses the rows where both of its columns are filled. The correlation is null if either column
-    is constant over them. The table is read once, and each task shuffles one set of moments per column
-    pair. Grouping by the pair keeps this a handful of aggregates, which Spark can compile, where one
-    aggregate per pair would be hundreds.
+    is constant over them, or so extreme that its variance overflows.
+
+    The table is read once, and each task shuffles one set of moments per column pair. Grouping by the pair
+    keeps this a handful of aggregates, which Spark can compile, where one per pair would be hundreds.
     """
     places = range(len(columns))
     upper_triangle = ", ".join(f"struct({a} AS a, {b} AS b)" for a in places for b in places[a:])

@@ -1,5 +1,6 @@
 """Linear regression on numeric and categorical columns: fitting, scoring and measuring the fit."""
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -21,6 +22,8 @@ INTERCEPT = "(intercept)"
 MAX_DENSE_FEATURES = 4096
 MAX_DENSE_PRODUCTS = 2_000_000
 
+# The target's name among the cross products: the first term, without a level.
+_TARGET = "0:"
 _EFFECTS_SCHEMA = "column_name string, level string, coefficient double"
 
 
@@ -124,21 +127,23 @@ def _cross_products(rows: DataFrame, terms: Sequence[str], means: Mapping[str, f
 def _solve(cross_products: DataFrame, numeric_terms: int, row_count: int) -> DataFrame:
     """Regress the first term on all the others, with the solver that suits their number."""
     size = Observation()
-    sizes = [F.count("*").alias("products"), F.expr("count_if(a = b) AS features")]
-    of_features = checkpoint(cross_products.where("a != '0:'").observe(size, *sizes))
+    sizes = map(F.expr, ["count(*) AS products", "count_if(a = b) AS features", "max(abs(product)) AS largest"])
+    of_features = checkpoint(cross_products.where(f"a != '{_TARGET}'").observe(size, *sizes))
+    if not math.isfinite(size.get["largest"] or 0):
+        raise OverflowError("the products of some columns are too large for a double")
     # An indicator is its own square, and a centred column adds up to 0.
     total = F.when(_term_place() >= numeric_terms, F.col("squares")).otherwise(0.0)
     features = (
         of_features.groupBy(F.col("a").alias("feature"))
         .agg(
             F.expr("sum(product) FILTER (WHERE b = a) AS squares"),
-            F.expr("sum(product) FILTER (WHERE b = '0:') AS with_target"),
+            F.expr(f"sum(product) FILTER (WHERE b = '{_TARGET}') AS with_target"),
         )
         .withColumn("total", total)
     )
     small = size.get["features"] <= MAX_DENSE_FEATURES and size.get["products"] <= MAX_DENSE_PRODUCTS
     solve = solve_dense if small else solve_sparse
-    return solve(features, of_features.where("b != '0:'"), row_count)
+    return solve(features, of_features.where(f"b != '{_TARGET}'"), row_count)
 
 
 def _term_place() -> Column:

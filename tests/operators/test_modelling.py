@@ -109,3 +109,8 @@ def test_without_a_target_there_is_no_model(table):
 def test_gaps_in_a_feature_are_refused(table):
     with pytest.raises(ValueError, match="missing values of x"):
         regression.fit_linear(table("x int, y int", [(1, 1), (None, 2)]), "y", ["x"])
+
+
+def test_overflowing_features_are_refused(table):
+    with pytest.raises(OverflowError):
+        regression.fit_linear(table("x double, y int", [(1e200, 1), (0.0, 2)]), "y", ["x"])

@@ -93,3 +93,10 @@ def test_each_pair_is_correlated_over_its_own_rows(table):
             varies = both[a].nunique() > 1 and both[b].nunique() > 1
             expected.append((a, b, len(both), float(both[a].corr(both[b])) if varies else None))
     assert_rows(correlation_matrix(df, df.columns), expected)
+
+
+def test_an_overflowing_variance_gives_no_false_result(table):
+    df = table("huge double, plain double", [(1e200, 1.0), (0.0, 2.0), (1.0, 4.0)])
+    assert correlation_matrix(df, df.columns).where("column_a != column_b").first().correlation is None
+    with pytest.raises(OverflowError, match="huge"):
+        charts.density_curve(df, "huge")
