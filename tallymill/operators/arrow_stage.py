@@ -53,6 +53,8 @@ class ArraySummer:
         self._partitions = df.rdd.getNumPartitions()
 
     def sum(self, summand: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+        """One pass over the table. ``summand`` gives ``size`` numbers for a batch of rows."""
+
         def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = sum((summand(batch) for batch in batches if batch.num_rows), np.zeros(size))
             yield pa.record_batch({"position": np.arange(size), "value": total})

@@ -54,6 +54,8 @@ class ForeignKey:
         return _value_counts(df, self.name).join(known, "value", "left_anti").select("rows")
 
 
+# A row rule gives the condition under which a row is ``broken``. The others give ``violations``: one column of
+# counts, to be added up.
 RowRule = NotNull | MaxLength
 Rule = RowRule | Unique | ForeignKey
 

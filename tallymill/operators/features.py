@@ -50,6 +50,7 @@ class OneHot:
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> "OneHot":
+        """Find and number the non-null levels of ``columns``."""
         found = df.unpivot([], list(map(quoted, columns)), "column_name", "level").dropna().distinct()
         order = [place_in("column_name", columns), "level"]
         levels = materialize(

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import quoted
 from tallymill.operators.ordering import place_in
 
 WHOLE_RECORD = "(record)"
+MERGE_BUCKETS = 256
 
 # 2^16 registers give the distinct-count sketches a standard error of 0.4%.
 _SKETCH_BITS = 16
@@ -60,6 +61,11 @@ def duplicate_count(df: DataFrame) -> DataFrame:
     )
 
 
+def merge_bucket() -> Column:
+    """A key under which the tasks' sketches are merged first, so that no task has to merge all of them."""
+    return F.pmod(F.spark_partition_id(), MERGE_BUCKETS)
+
+
 def distinct_estimates(df: DataFrame) -> DataFrame:
     """Per column, and for whole records: the exact ``value_count`` and a ``distinct_estimate``.
 
@@ -71,5 +77,13 @@ def distinct_estimates(df: DataFrame) -> DataFrame:
         *(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names),
         f"xxhash64({', '.join(f'{name} IS NULL, {name}' for name in names)}) AS {quoted(WHOLE_RECORD)}",
     )
-    estimate = f"hll_sketch_estimate(hll_sketch_agg({{0}}, {_SKETCH_BITS}))"
-    return summarize_columns(hashes, hashes.columns, value_count="count({0})", distinct_estimate=estimate)
+    sketches = [
+        F.expr(f"struct(count({name}) AS size, hll_sketch_agg({name}, {_SKETCH_BITS}) AS sketch) AS {name}")
+        for name in map(quoted, hashes.columns)
+    ]
+    return summarize_columns(
+        hashes.withColumn("_bucket", merge_bucket()).groupBy("_bucket").agg(*sketches),
+        hashes.columns,
+        value_count="coalesce(sum({0}.size), 0)",
+        distinct_estimate="hll_sketch_estimate(hll_union_agg({0}.sketch))",
+    )

@@ -2,7 +2,8 @@
 
 Exact quartiles are interpolated linearly at the zero-based positions (n-1)/4, (n-1)/2 and 3(n-1)/4 of the
 sorted values. They are found from the count of each distinct value, so the table is read once and a
-frequent value is shuffled as a few partial counts. Approximate quartiles need no shuffle of values at all.
+frequent value is shuffled as a few partial counts. Approximate quartiles come from sketches, so no values
+are shuffled at all; they may differ slightly between runs.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column, quoted
-from tallymill.operators.profiling import summarize_columns
+from tallymill.operators.profiling import merge_bucket
 from tallymill.scratch import checkpoint, materialize
 from tallymill.sources.local import local_table
 
@@ -21,9 +22,10 @@ WHISKER_REACH = 1.5
 # Spark's percentile keeps a group's distinct values in one task. Beyond this many, they are ranked in ranges.
 MAX_VALUES_IN_ONE_TASK = 500_000
 
-# An approximate quartile is off by at most 1/10,000 of the values.
-_APPROXIMATE = "percentile_approx(double({0}), array(0.25, 0.5, 0.75), 10000)"
+# With sketches of this size, an approximate quartile is typically off by less than 1/10,000 of the values.
+_SKETCH_SIZE = 8192
 
+_SHARES = f"array({', '.join(f'{share}D' for share in QUARTILES.values())})"
 _STATISTICS = ("mean_value", "std_dev", "min_value", *QUARTILES, "max_value")
 
 DESCRIPTION_SCHEMA = "column_name string, value_count bigint, " + ", ".join(f"{s} double" for s in _STATISTICS)
@@ -31,25 +33,10 @@ DESCRIPTION_SCHEMA = "column_name string, value_count bigint, " + ", ".join(f"{s
 
 def describe_numeric(df: DataFrame, columns: Sequence[str], exact: bool = True) -> DataFrame:
     """One row per ``column_name``: count, mean, sample deviation, minimum, quartiles and maximum."""
-    if not exact:
-        return summarize_columns(
-            df,
-            columns,
-            value_count="count({0})",
-            mean_value="double(avg({0}))",
-            std_dev="stddev_samp({0})",
-            min_value="double(min({0}))",
-            **{name: f"{_APPROXIMATE}[{index}]" for index, name in enumerate(QUARTILES)},
-            max_value="double(max({0}))",
-        )
-    values = df.unpivot([], list(map(quoted, columns)), "column_name", "value")
-    counts, summary = _counts_and_summary(values, "value", ["column_name"], exact=True)
-    squares = "sum(copies * (value - mean_value) * (value - mean_value))"
-    described = (
-        counts.join(summary, "group")
-        .groupBy(F.col("group.column_name").alias("column_name"), *summary.columns[1:])
-        .agg(F.expr(f"sqrt(try_divide({squares}, value_count - 1)) AS std_dev"))
-    )
+    cells = df.unpivot([], list(map(quoted, columns)), "column_name", "value")
+    values = _grouped_values(cells, "value", ["column_name"])
+    summary = _with_deviation(*_exact_summary(values)) if exact else _sketched_summary(values)
+    described = summary.withColumn("column_name", F.col("group.column_name"))
     names = local_table(df.sparkSession, [(name,) for name in columns], "column_name string")
     every_column = names.join(described, "column_name", "left").fillna(0, "value_count")
     return every_column.select("column_name", "value_count", *_STATISTICS)
@@ -61,7 +48,11 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool = T
     The fences lie 1.5 interquartile ranges outside the box. Each whisker ends at the furthest value within
     its fence, and never inside the box. ``outlier_count`` counts the values strictly beyond the fences.
     """
-    counts, summary = _counts_and_summary(df, value, by, exact)
+    values = _grouped_values(df, value, by)
+    if exact:
+        counts, summary = _exact_summary(values)
+    else:
+        counts, summary = values.withColumn("copies", F.lit(1)), materialize(_sketched_summary(values))
     inside = "value BETWEEN lower_fence AND upper_fence"
     return (
         counts.join(_with_fences(summary), "group")
@@ -78,7 +69,7 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), exact: bool = T
 
 def box_outliers(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows that :func:`box_stats` counts as outliers, with ``lower_fence`` and ``upper_fence``."""
-    _, summary = _counts_and_summary(df, value, by, exact=True)
+    _, summary = _exact_summary(_grouped_values(df, value, by))
     fences = _with_fences(summary).select(F.col("group").alias("_group"), "lower_fence", "upper_fence")
     outside = ~column(value).between(F.col("lower_fence"), F.col("upper_fence"))
     return df.join(fences, _group(by) == F.col("_group")).where(outside).drop("_group")
@@ -94,40 +85,72 @@ def _with_fences(summary: DataFrame) -> DataFrame:
     return summary.selectExpr("*", f"q1 - {reach} AS lower_fence", f"q3 + {reach} AS upper_fence")
 
 
-def _counts_and_summary(
-    df: DataFrame, value: str, by: Sequence[str], exact: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``group``, ``value`` and ``copies``, and for each group its quartiles and simple statistics.
+def _grouped_values(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    return df.select(_group(by).alias("group"), column(value).cast("double").alias("value")).dropna()
+
 
-    Where the rows may be many, the summary is written out. Spark then knows whether it is small enough to
+def _exact_summary(values: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``copies`` of each distinct value, and for each group its quartiles and simple statistics.
+
+    Where the values are many, the summary is written out. Spark then knows whether it is small enough to
     broadcast, and otherwise can split a hot group when the two are joined.
     """
-    values = df.select(_group(by).alias("group"), column(value).cast("double").alias("value")).dropna()
-    if not exact:
-        counts = values.withColumn("copies", F.lit(1))
-        return counts, materialize(_summary(counts, _elements(_APPROXIMATE.format("value"))))
-
     size = Observation()
     counted = values.groupBy("group", "value").agg(F.count("*").alias("copies"))
     counts = checkpoint(counted.observe(size, F.count("*").alias("rows")))
     if size.get["rows"] <= MAX_VALUES_IN_ONE_TASK:
-        return counts, _summary(counts, _elements("percentile(value, array(0.25, 0.5, 0.75), copies)"))
-    return counts, materialize(_summary(_ranked(counts), [_interpolated(p) for p in QUARTILES.values()]))
+        return counts, _summary(counts, _named_quartiles(f"percentile(value, {_SHARES}, copies)"))
+    interpolated = [_interpolated(share).alias(name) for name, share in QUARTILES.items()]
+    return counts, materialize(_summary(_ranked(counts), interpolated))
 
 
 def _summary(counts: DataFrame, quartiles: Sequence[Column]) -> DataFrame:
-    mean = "least(greatest(sum(value * copies) / sum(copies), min(value)), max(value))"
     return counts.groupBy("group").agg(
         F.sum("copies").alias("value_count"),
-        F.expr(mean).alias("mean_value"),
+        F.expr("least(greatest(sum(value * copies) / sum(copies), min(value)), max(value)) AS mean_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
-        *(quartile.alias(name) for name, quartile in zip(QUARTILES, quartiles, strict=True)),
+        *quartiles,
+    )
+
+
+def _with_deviation(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    deviation = F.expr("sqrt(try_divide(sum(copies * pow(value - mean_value, 2)), value_count - 1)) AS std_dev")
+    return counts.join(summary, "group").groupBy(*summary.columns).agg(deviation)
+
+
+def _sketched_summary(values: DataFrame) -> DataFrame:
+    """For each group, in one pass: approximate quartiles, and the other statistics exactly."""
+    buckets = (
+        values.withColumn("bucket", merge_bucket())
+        .groupBy("group", "bucket")
+        .agg(
+            F.count("*").alias("size"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.kll_sketch_agg_double("value", _SKETCH_SIZE).alias("sketch"),
+        )
+    )
+    group = Window.partitionBy("group")
+    merged = f"kll_merge_agg_double(sketch, {_SKETCH_SIZE})"
+    squares = "sum(size * (variance + pow(mean - mean_value, 2)))"
+    return (
+        buckets.withColumn("mean_value", F.expr("sum(size * mean)").over(group) / F.sum("size").over(group))
+        .groupBy("group", "mean_value")
+        .agg(
+            F.sum("size").alias("value_count"),
+            F.expr(f"sqrt(try_divide({squares}, sum(size) - 1)) AS std_dev"),
+            F.min("low").alias("min_value"),
+            F.max("high").alias("max_value"),
+            *_named_quartiles(f"kll_sketch_get_quantile_double({merged}, {_SHARES})"),
+        )
     )
 
 
-def _elements(array_sql: str) -> list[Column]:
-    return [F.expr(f"{array_sql}[{index}]") for index in range(len(QUARTILES))]
+def _named_quartiles(array_sql: str) -> list[Column]:
+    return [F.expr(f"{array_sql}[{index}] AS {name}") for index, name in enumerate(QUARTILES)]
 
 
 def _ranked(counts: DataFrame) -> DataFrame:
@@ -152,9 +175,9 @@ def _ranked(counts: DataFrame) -> DataFrame:
     return ranged.join(offsets, ["group", "part"]).withColumn("first_rank", F.col("offset") + in_range)
 
 
-def _interpolated(fraction: float) -> Column:
+def _interpolated(share: float) -> Column:
     """Aggregate over ranked values. The value at a rank is the largest whose first rank is not above it."""
-    position = fraction * (F.col("total") - 1)
+    position = share * (F.col("total") - 1)
     below = F.max(F.when(F.col("first_rank") <= F.floor(position), F.col("value")))
     above = F.max(F.when(F.col("first_rank") <= F.ceil(position), F.col("value")))
     return below + F.max(position - F.floor(position)) * (above - below)

@@ -1,5 +1,6 @@
 """Decoding and preparing one image. The damaged files are made up for the tests."""
 
+import io
 import struct
 import zlib
 
@@ -51,6 +52,13 @@ def test_what_is_no_image_is_unreadable(content):
     assert pixels.decode(content) is None
 
 
+def test_other_formats_are_read_where_pillow_is_installed():
+    stored, bitmap = noise(3, 4, 6), io.BytesIO()
+    pytest.importorskip("PIL.Image").fromarray(stored).save(bitmap, "BMP")
+    assert np.array_equal(pixels.decode(bitmap.getvalue()), stored.transpose(2, 0, 1))
+    assert pixels.decode(bitmap.getvalue()[:-30]) is None
+
+
 @pytest.mark.parametrize(("height", "width"), [(1, 1), (7, 30), (224, 224), (500, 3), (300, 450)])
 def test_model_input_is_the_same_when_enlarging_and_shrinking(height, width):
     stored = noise(1, height, width)

@@ -74,3 +74,4 @@ def test_an_empty_table_still_has_a_profile(table):
 def test_estimates_count_empty_text_and_the_place_of_a_null(table):
     df = table("a string, b string", [("x", None), (None, "x"), ("", None), (None, None), (None, None)])
     assert_rows(profiling.distinct_estimates(df), [("a", 2, 2), ("b", 1, 1), ("(record)", 5, 4)])
+    assert_rows(profiling.distinct_estimates(df.limit(0)), [("a", 0, 0), ("b", 0, 0), ("(record)", 0, 0)])

@@ -50,6 +50,16 @@ def test_describing_columns_with_many_one_or_no_values(table, either_method):
     assert_rows(quartiles.describe_numeric(df, df.columns), as_rows(expected.reset_index()))
 
 
+def test_sketches_of_more_values_than_they_hold_stay_within_a_thousandth(spark):
+    size = 1_000_003
+    shuffled = spark.range(0, size, numPartitions=16).selectExpr(f"1e9 + id * 7919 % {size} AS v")
+    (row,) = quartiles.describe_numeric(shuffled, ["v"], exact=False).collect()
+    values = 1e9 + np.arange(size)
+    exact = (size, values.mean(), values.std(ddof=1), values[0], values[-1])
+    assert (row.value_count, row.mean_value, row.std_dev, row.min_value, row.max_value) == pytest.approx(exact, 1e-9)
+    assert [row.q1, row.q2, row.q3] == pytest.approx(np.quantile(values, [0.25, 0.5, 0.75]), abs=size / 1000)
+
+
 @pytest.mark.parametrize("exact", [True, False])
 def test_a_box_without_values(table, exact):
     assert_rows(quartiles.box_stats(table("v double", [(None,)]), "v", exact=exact), [(0, *[None] * 5, 0)])
