@@ -11,12 +11,15 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 import tallymill
+from tallymill.parallel import core_count
 
 # The helpers that a task needs travel with it, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(tallymill)
 
 MAX_COLLECTED_NUMBERS = 4_000_000
 
+_TASKS_PER_CORE = 4
+
 
 def compute_columns(
     df: DataFrame, inputs: Sequence[str], compute: Callable[..., list[dict]], fields: str, batch_size: int
@@ -44,13 +47,13 @@ def compute_columns(
 class ArraySummer:
     """Sums an array computed from every Arrow batch of a table, again and again, as training does.
 
-    Each task adds up its own batches. The partial sums are collected as they are while they are few, and
-    otherwise first added up by position in a shuffle.
+    Each of a few tasks per core adds up its own batches, so the partial sums do not grow with the table. They
+    are collected as they are while they are small, and otherwise first added up by position in a shuffle.
     """
 
     def __init__(self, df: DataFrame) -> None:
-        self._df = df
-        self._partitions = df.rdd.getNumPartitions()
+        self._df = df.coalesce(_TASKS_PER_CORE * core_count(df))
+        self._partitions = self._df.rdd.getNumPartitions()
 
     def sum(self, summand: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
         """One pass over the table. ``summand`` gives ``size`` numbers for a batch of rows."""

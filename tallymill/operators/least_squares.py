@@ -70,6 +70,7 @@ def solve_sparse(features: DataFrame, products: DataFrame, row_count: int) -> Da
     state = system.descend(state, start="0D", goal="with_target").withColumnRenamed("x", "coefficient")
     state, previous = state.withColumn("shift", F.lit(0.0)), math.inf
     for _ in range(MAX_ITERATIONS):
+        # With a goal of 0, what remains in x is the part of the coefficients that no prediction depends on.
         state = system.descend(state, start="coefficient * weight", goal="0D")
         slack, size = _sums(state, "try_divide(x * x, weight)", "coefficient * coefficient * weight")
         if slack <= size * _NEGLIGIBLE_SLACK**2:

@@ -10,19 +10,18 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def fits_one_wave(scan: DataFrame) -> bool:
-    """Whether all tasks of a scan can run at once, so that it takes as long as the slowest of them."""
-    return scan.rdd.getNumPartitions() <= core_count(scan)
+    """Whether all tasks of a scan may run at once, so that it takes as long as the slowest of them.
 
+    The size of a stream's batches is not known in advance, but is usually that small.
+    """
+    return scan.isStreaming or scan.rdd.getNumPartitions() <= core_count(scan)
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Before costly per-row work, share out a small scan that could leave most cores idle.
 
-    Only whole files are sure to be read in parallel: all rows of a Parquet file may lie in one of its splits.
-    """
-    if scan.isStreaming or not fits_one_wave(scan):
-        return scan
-    busy_tasks = min(scan.rdd.getNumPartitions(), len(scan.inputFiles()) or core_count(scan))
-    return scan if 2 * busy_tasks > core_count(scan) else scan.repartition(core_count(scan))
+def spread(scan: DataFrame) -> DataFrame:
+    """Before costly per-row work, share out a small scan that could leave most cores idle."""
+    if fits_one_wave(scan) and 2 * _surely_busy_tasks(scan) <= core_count(scan):
+        return scan.repartition(core_count(scan))
+    return scan
 
 
 def core_count(df: DataFrame) -> int:
@@ -35,3 +34,11 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _surely_busy_tasks(scan: DataFrame) -> int:
+    """Only whole files are sure to be read in parallel: a Parquet file's rows may all lie in one split."""
+    if scan.isStreaming:
+        return 1
+    partitions = scan.rdd.getNumPartitions()
+    return min(partitions, len(scan.inputFiles()) or partitions)

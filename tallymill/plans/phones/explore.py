@@ -29,14 +29,15 @@ def run_exploration(spark: SparkSession, files_path: str, out_dir: str) -> DataF
     The parsed records go to ``out_dir/records`` and each report to a CSV folder in ``out_dir/reports``.
     """
     records = ingest_spec_files(read_spec_files(spark, files_path), f"{out_dir}/records")
-    cleaned = clean_for_exploring(records, FILE_KEY)
+    cells = records.drop(*FILE_KEY)
+    cleaned = clean_for_exploring(cells, key=())
     measures = list(EXPLORE_MEASURES)
     by_measure = place_in("column_name", measures)
     reports = {
         "summary": lambda: describe_numeric(cleaned, measures).orderBy(by_measure),
         "raw_first_records": lambda: preview(records, FILE_KEY),
-        "raw_columns": lambda: schema_profile(records.drop(*FILE_KEY)),
-        "raw_repeats": lambda: duplicate_count(records.drop(*FILE_KEY)),
+        "raw_columns": lambda: schema_profile(cells),
+        "raw_repeats": lambda: duplicate_count(cells),
         "weight_histogram": lambda: histogram(cleaned, "weight"),
         "weight_density": lambda: density_curve(cleaned, "weight"),
         "usa_price_box": lambda: box_stats(cleaned, "usa_price"),
