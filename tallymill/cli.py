@@ -21,7 +21,7 @@ from tallymill.plans.students.registry import STUDENTS, StudentRegistry, run_reg
 from tallymill.plans.students.requests import STUDENT_REQUESTS
 from tallymill.session import build_session
 from tallymill.sources.folders import stream_files
-from tallymill.sources.parquet import write_parquet
+from tallymill.sources.parquet import ALL_FILES, write_parquet
 from tallymill.streaming.distinct_specs import DistinctSpecsStream
 from tallymill.streaming.drone_totals import DroneTotalsStream
 from tallymill.streaming.image_labels import ImageLabelStream
@@ -100,7 +100,7 @@ def _stream_requests(spark: SparkSession, args: Namespace) -> DataFrame:
     registry = StudentRegistry(spark, args.out)
     if args.students:
         registry.seed(STUDENTS.scan(spark, args.students))
-    requests = STUDENT_REQUESTS.stream(spark, args.requests, args.files_per_batch)
+    requests = STUDENT_REQUESTS.stream(spark, args.requests, args.files_per_batch or ALL_FILES)
     return _follow(StudentRegistryStream(registry), requests, args)
 
 

@@ -21,6 +21,7 @@ from tallymill.plans.students.requests import (
 )
 from tallymill.scratch import checkpoint, scratch_path
 from tallymill.sources.database import Database
+from tallymill.sources.parquet import ALL_FILES
 from tallymill.streaming.student_registry import StudentRegistryStream
 
 
@@ -76,4 +77,5 @@ def student_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students that are left once the request log has been read as a stream."""
     job = StudentRegistryStream(_new_registry(spark, data_dir))
-    return job.catch_up(STUDENT_REQUESTS.stream(spark, STUDENT_REQUESTS.path(data_dir)))
+    # The stored files are in no particular order, and only within a batch can requests be put in order.
+    return job.catch_up(STUDENT_REQUESTS.stream(spark, STUDENT_REQUESTS.path(data_dir), ALL_FILES))

@@ -7,6 +7,11 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tallymill.sources import filesystem
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
+# As ``files_per_batch``: everything that has arrived forms one batch.
+ALL_FILES = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Table:
@@ -37,9 +42,15 @@ class Table:
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    """A reader for which no file is too late. By default, Spark skips those a week older than the newest."""
+    """A reader for which no file is too late; by default, Spark skips those a week older than the newest.
+
+    Without ``files_per_batch``, a backlog is cut into batches that suit the cluster's size, so that a stop
+    loses little work.
+    """
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
