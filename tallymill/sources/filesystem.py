@@ -16,6 +16,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names a file or a folder."""
+    fs, hadoop_path = _resolve(spark, path)
+    return fs.exists(hadoop_path)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names one existing file, as opposed to a folder or a glob."""
     fs, hadoop_path = _resolve(spark, path)
