@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.names import column
 from tallymill.llm.rows import annotate, text_bytes, unused_name
-from tallymill.llm.words import code_point_offsets, merge_intervals, run_bounds
+from tallymill.llm.words import LOWER_CASE_WORDS, code_point_offsets, merge_intervals, run_bounds
 from tallymill.operators.skew import join_lookup
 from tallymill.scratch import materialize
 from tallymill.shipping import check_model_size, ship
@@ -24,7 +24,6 @@ from tallymill.shipping import check_model_size, ship
 # The automaton takes about 50 bytes of a worker's memory for each byte of its windows.
 MAX_WINDOW_BYTES = 4 << 20
 
-_NORMALISED = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _HITS = f"n_words long, n_hit long, item_ids array<string>, hit_spans {_SPANS}"
 
@@ -65,7 +64,7 @@ def find_contamination(
 
 def _benchmark_windows(benchmark: DataFrame, window: int, item_id: str, item_texts: Sequence[str]) -> DataFrame:
     def cut(content: bytes) -> tuple:
-        words = content.translate(_NORMALISED).split()
+        words = content.translate(LOWER_CASE_WORDS).split()
         starts = range(max(1, len(words) - window + 1) if words else 0)
         return ([_spaced(words[start : start + window]) for start in starts],)
 
@@ -127,7 +126,7 @@ def _spaced(words: list[bytes]) -> bytes:
 
 
 def _hits(automaton: ahocorasick.Automaton, text: bytes, known_items=None, known_spans=None) -> tuple:
-    normalised = text.translate(_NORMALISED)
+    normalised = text.translate(LOWER_CASE_WORDS)
     words = normalised.split()
     matches = list(automaton.iter(_spaced(words).decode("latin-1"))) if len(automaton) else []
     if not matches and not known_spans:

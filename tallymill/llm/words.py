@@ -12,6 +12,9 @@ import xxhash
 # Odd 64-bit multipliers with well-mixed bits, for two independent polynomial hashes.
 BASE, SECOND_BASE = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95
 
+# For ``bytes.translate``: A-Z become lower case, and ASCII characters other than letters and digits a space.
+LOWER_CASE_WORDS = bytes(code if code > 0x7F or chr(code).isalnum() else 0x20 for code in range(256)).lower()
+
 
 def hash_terms(terms: Iterable[bytes]) -> np.ndarray:
     """A 64-bit hash of each term, the same on every machine."""
