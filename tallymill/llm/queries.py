@@ -9,20 +9,27 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.bpe import decode_tokens, encode_texts
 from tallymill.llm.decontamination import find_contamination
+from tallymill.llm.extraction import extract_main_text
+from tallymill.llm.quality import fit_quality, score_quality
 from tallymill.llm.repetition import apply_repetition_rules
 from tallymill.llm.secrets import BASE_DETECTORS, scan_secrets
 from tallymill.llm.simhash import group_near_duplicates
 from tallymill.llm.substrings import remove_repeated_passages
 from tallymill.llm.token_counts import count_tokens
 from tallymill.llm.tokenizer_files import tokenizer_path
+from tallymill.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tallymill.parallel import spread
 
 BENCHMARK_WINDOW = 10
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 PASSAGE_WINDOW = 35
+QUALITY_THRESHOLD, TOXICITY_THRESHOLD = 0.7, 0.5
 COUNTING_TOKENIZER, CONTEXT_TOKENS = "piece_bpe_32k.model", 4096
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
+# A modulus and a remainder: documents whose id's CRC-32 leaves it are held out of training.
+QUALITY_HOLD_OUT, TOXICITY_HOLD_OUT = (4, 2), (5, 0)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables."""
@@ -42,12 +49,38 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page as plain text."""
+    return extract_main_text(spread(read_table(spark, data_dir, "pages"))).select("page_id", "url", "text", "n_chars")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being of good quality, learned from three quarters of the labels."""
+    held_out = _held_out(*QUALITY_HOLD_OUT)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = fit_quality(read_table(spark, data_dir, "documents"), labels)
+    scored = score_quality(_documents(spark, data_dir), model, QUALITY_THRESHOLD)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near copies."""
     groups = group_near_duplicates(_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity classifier, learned from four fifths of the labels."""
+    labels = read_table(spark, data_dir, "labels").where(~_held_out(*TOXICITY_HOLD_OUT))
+    return fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic."""
+    scored = score_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir), TOXICITY_THRESHOLD)
+    return scored.select("doc_id", _held_out(*TOXICITY_HOLD_OUT).alias("held_out"), "score", "predicted")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that occur more than once, with a digest of the rest."""
     cut = remove_repeated_passages(_documents(spark, data_dir), PASSAGE_WINDOW)
@@ -94,5 +127,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_out(modulus: int, remainder: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % modulus == remainder
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
