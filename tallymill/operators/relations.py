@@ -12,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column
-from tallymill.operators.ordering import sort_in_ranges
+from tallymill.operators.ordering import number_rows, sort_in_ranges
+from tallymill.operators.skew import join_lookup
+from tallymill.scratch import materialize
 
 CHILDREN_PER_PIECE = 8192
 
@@ -50,14 +52,31 @@ def count_children(
 def child_list_pieces(
     parent: DataFrame, child: DataFrame, on: str, label: str, child_id: str, value: str, sep: str = ", "
 ) -> DataFrame:
-    """The lists of :func:`list_children`, cut into consecutive pieces of at most 8,192 children.
+    """The lists of :func:`list_children`, cut into consecutive pieces of at most 8,192 pairs.
 
-    ``piece_no`` rises along a list, with gaps. Where the cuts fall may differ between runs, and childless
-    parents have no piece. Use this form when a list may outgrow the 2 GB that one cell can hold.
+    ``piece_no`` runs from 1 along each list, and a childless parent has one empty piece. The cuts depend on the
+    rows alone. Use this form when a list may outgrow the 2 GB that one cell can hold.
     """
     parents = count_by(parent, [column(on), column(label)], "_copies")
-    pieces = _list_pieces(parents, child, on, child_id, value, sep)
-    return parents.join(pieces, [on, "_copies"]).drop("_copies")
+    numbered = number_rows(_entries(child, on, child_id, value), [column(on), "_id", "_value"], "_row")
+    lists = numbered.groupBy(column(on)).agg(F.min("_row").alias("_first_row"), F.count("*").alias("_children"))
+    variants = parents.groupBy(column(on)).agg(F.collect_set("_copies").alias("_variants"))
+    placed = join_lookup(numbered, materialize(lists.join(variants, on)), on, "_children", F.col("_row"))
+
+    # A child of a parent that is there several times takes as many places, which a cut may divide.
+    size = CHILDREN_PER_PIECE
+    shares = (
+        placed.withColumn("_copies", F.explode("_variants"))
+        .selectExpr("*", "(_row - _first_row) * _copies AS _start", "(_row - _first_row + 1) * _copies AS _end")
+        .selectExpr("*", f"explode(sequence(_start div {size} + 1, (_end - 1) div {size} + 1)) AS piece_no")
+        .selectExpr("*", f"int(least(_end, piece_no * {size}) - greatest(_start, (piece_no - 1) * {size})) AS _times")
+        .withColumn("_text", _joined(F.array_compact(F.array_repeat("_value", F.col("_times"))), sep))
+    )
+    pieces = shares.groupBy(column(on), "_copies", "piece_no").agg(
+        F.expr("sum(_times) FILTER (WHERE _id IS NOT NULL) AS child_count"),
+        _joined(_in_order("_text", "_row"), sep).alias("child_values"),
+    )
+    return parents.join(pieces, [on, "_copies"], "left").drop("_copies").fillna({"piece_no": 1, "child_count": 0})
 
 
 def list_children(
@@ -66,17 +85,27 @@ def list_children(
     """One row per distinct parent key and label, with all its children's values in one text.
 
     ``child_count`` counts the pairs with a child id. ``child_values`` is ordered by that id (nulls first),
-    then by value, and is null without values. Many tasks share the sorting and joining of a long list; the
-    one that returns it only puts their finished pieces together.
+    then by value, and is null without values. Many tasks share the sorting of a long list; the one that
+    returns it only puts their sorted runs together.
     """
     parents = count_by(parent, [column(on), column(label)], "_copies")
-    texts = _in_order("child_values", "piece_no")
+    ranged = sort_in_ranges(_entries(child, on, child_id, value), [column(on), "_id", "_value"])
     lists = (
-        _list_pieces(parents, child, on, child_id, value, sep)
-        .groupBy(column(on), "_copies")
-        .agg(F.sum("child_count").alias("child_count"), _joined(texts, sep).alias("child_values"))
+        ranged.withColumn("_run", F.expr(f"monotonically_increasing_id() div {CHILDREN_PER_PIECE}"))
+        .groupBy(column(on), "_run")
+        .agg(F.count("_id").alias("_children"), _in_order("_value", "_id").alias("_values"))
+        .groupBy(column(on))
+        .agg(F.sum("_children").alias("_children"), F.flatten(_in_order("_values", "_run")).alias("_values"))
+    )
+    # A parent row that is there several times pairs with each child as often, so each value is repeated.
+    values, copies = F.col("_values"), F.col("_copies")
+    repeated = F.flatten(F.transform(values, lambda text: F.array_repeat(text, copies.cast("int"))))
+    return parents.join(lists, on, "left").select(
+        column(on),
+        column(label),
+        F.coalesce(F.col("_children") * copies, F.lit(0)).alias("child_count"),
+        _joined(F.when(copies == 1, values).otherwise(repeated), sep).alias("child_values"),
     )
-    return parents.join(lists, [on, "_copies"], "left").drop("_copies").fillna(0, "child_count")
 
 
 def count_by(df: DataFrame, keys: Sequence[Column | str], output: str = "row_count") -> DataFrame:
@@ -94,24 +123,9 @@ def _join_summary(parent: DataFrame, summary: DataFrame, on: str, how: str) -> D
     return parent.join(keyed, F.struct(column(on)) == F.col("_key"), how).drop("_key")
 
 
-def _list_pieces(parents: DataFrame, child: DataFrame, on: str, child_id: str, value: str, sep: str) -> DataFrame:
-    """Sort the children in list order and cut them into runs; a piece is one parent's share of one run.
-
-    A parent row that is there several times pairs with each child as often, so each value is repeated.
-    """
-    entries = child.select(column(on), column(child_id).alias("_id"), column(value).alias("_value"))
-    pairs = entries.join(parents.select(column(on), "_copies").distinct(), on)
-    ranged = sort_in_ranges(pairs, [column(on), "_copies", "_id", "_value"]).withColumn(
-        "piece_no", F.expr(f"monotonically_increasing_id() div {CHILDREN_PER_PIECE}")
-    )
-    values, copies = F.col("_values"), F.col("_copies").cast("int")
-    repeated = F.flatten(F.transform(values, lambda text: F.array_repeat(text, copies)))
-    return (
-        ranged.groupBy(column(on), "_copies", "piece_no")
-        .agg((F.count("_id") * copies).alias("child_count"), _in_order("_value", "_id").alias("_values"))
-        .withColumn("child_values", _joined(F.when(copies == 1, values).otherwise(repeated), sep))
-        .drop("_values")
-    )
+def _entries(child: DataFrame, on: str, child_id: str, value: str) -> DataFrame:
+    keyed = child.where(column(on).isNotNull())
+    return keyed.select(column(on), column(child_id).alias("_id"), column(value).alias("_value"))
 
 
 def _in_order(text: str, order: str) -> Column:
