@@ -1,44 +1,91 @@
 """Pearson correlations between columns that may have gaps."""
 
+import math
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
-from tallymill.functions.names import quoted
+from tallymill.functions.names import column, quoted
+from tallymill.operators.cleaning import column_means
 from tallymill.sources.local import local_table
 
-# Extremes tell a constant column reliably; its computed deviation may be a rounding error instead of 0.
-_PEARSON = """
-    CASE WHEN min(x) = max(x) OR min(y) = max(y) THEN NULL
-         WHEN a = b THEN 1
-         WHEN stddev_pop(x) * stddev_pop(y) BETWEEN 1e-300 AND 1e300
-         THEN greatest(-1, least(1, covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y))))
-    END"""
+_SCHEMA = "column_a string, column_b string, pair_count bigint, correlation double"
+
+# Sums of squares that are this many times the spread taken from them have lost too many of its digits.
+_MAX_CANCELLATION = 1e4
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns: ``column_a``, ``column_b``, ``pair_count`` and ``correlation``.
 
     Each pair uses the rows where both of its columns are filled. The correlation is null if either column
-    is constant over them, or so extreme that its variance overflows.
+    is constant over them, or so extreme that its variance overflows. The table is read twice, for the means
+    and for the centred sums, and no row is multiplied or shuffled.
+    """
+    found = {}
+    for pair in pair_moments(df, columns).collect():
+        names = columns[pair.a], columns[pair.b]
+        if _varies(pair) and any(squares > _MAX_CANCELLATION * spread for squares, spread in _spreads(pair)):
+            # The rows of this pair lie far from a column's mean, so they are summed again around their own.
+            complete = df.where(column(names[0]).isNotNull() & column(names[1]).isNotNull())
+            pair = pair_moments(complete, names).where("a < b").first()
+        found[names] = found[names[::-1]] = pair.n, _pearson(pair)
+    rows = [(a, b, *found.get((a, b), (0, None))) for a in columns for b in columns]
+    return local_table(df.sparkSession, rows, _SCHEMA)
+
+
+def pair_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """For the column places ``a <= b``: the count, extremes and centred sums of the rows that have both.
 
-    The table is read once, and each task shuffles one set of moments per column pair. Grouping by the pair
-    keeps this a handful of aggregates, which Spark can compile, where one per pair would be hundreds.
+    Rows are summed by their pattern of gaps, within which a pair is either always or never complete. So one
+    sum for each column and pair suffices, and only these sums are then dealt out to the pairs.
     """
-    places = range(len(columns))
-    upper_triangle = ", ".join(f"struct({a} AS a, {b} AS b)" for a in places for b in places[a:])
-    moments = (
-        df.selectExpr(f"array({', '.join(f'double({quoted(name)})' for name in columns)}) AS cells")
-        .selectExpr("cells", f"inline(array({upper_triangle}))")
-        .selectExpr("a", "b", "cells[a] AS x", "cells[b] AS y")
-        .dropna()
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("pair_count"), F.expr(_PEARSON).alias("correlation"))
-    )
-    matrix = local_table(
-        df.sparkSession,
-        [(columns[a], columns[b], min(a, b), max(a, b)) for a in places for b in places],
-        "column_a string, column_b string, a int, b int",
+    means, places = column_means(df, columns), range(len(columns))
+    pairs = list(combinations_with_replacement(places, 2))
+    values = df.selectExpr(*(f"double({quoted(name)}) AS v{place}" for place, name in enumerate(columns)))
+    centred = values.withColumns({f"c{p}": values[f"v{p}"] - means.get(name, 0.0) for p, name in enumerate(columns)})
+
+    def each(sql: str) -> str:
+        return f"array({', '.join(sql.format(place) for place in places)})"
+
+    products = ", ".join(f"struct({a} AS a, {b} AS b, sum(c{a} * c{b}) AS product)" for a, b in pairs)
+    return df.sparkSession.sql(
+        f"""
+        SELECT a, b, sum(n) AS n, sum(product) AS product,
+               sum(sums[a]) AS sum_a, sum(squares[a]) AS squares_a, min(lows[a]) < max(highs[a]) AS varies_a,
+               sum(sums[b]) AS sum_b, sum(squares[b]) AS squares_b, min(lows[b]) < max(highs[b]) AS varies_b
+        FROM (
+            SELECT count(*) AS n, {each("sum(c{0})")} AS sums, {each("sum(c{0} * c{0})")} AS squares,
+                   {each("min(v{0})")} AS lows, {each("max(v{0})")} AS highs, array({products}) AS products
+            FROM (SELECT *, concat_ws('', {each("if(v{0} IS NULL, '0', '1')")}) AS gaps FROM {{centred}})
+            GROUP BY gaps
+        ) LATERAL VIEW OUTER inline(products) pairs
+        WHERE product IS NOT NULL
+        GROUP BY a, b
+        """,
+        centred=centred,
     )
-    return matrix.join(moments, ["a", "b"], "left").drop("a", "b").fillna(0, "pair_count")
+
+
+def _varies(pair: Row) -> bool:
+    """Extremes tell a constant column reliably; its computed spread may be a rounding error instead of 0."""
+    return pair.varies_a and pair.varies_b
+
+
+def _spreads(pair: Row) -> list[tuple[float, float]]:
+    """For both columns: the sum of squares as summed, and around the mean of the pair's own rows."""
+    sums = [(pair.squares_a, pair.sum_a), (pair.squares_b, pair.sum_b)]
+    return [(squares, squares - total * (total / pair.n)) for squares, total in sums]
+
+
+def _pearson(pair: Row) -> float | None:
+    if not _varies(pair):
+        return None
+    if pair.a == pair.b:
+        return 1.0
+    spreads = [spread for _, spread in _spreads(pair)]
+    if not all(0 < spread < math.inf for spread in spreads):
+        return None
+    covariance = pair.product - pair.sum_a * (pair.sum_b / pair.n)
+    return max(-1.0, min(1.0, covariance / math.prod(map(math.sqrt, spreads))))

@@ -5,9 +5,9 @@ import pandas as pd
 import pytest
 
 from tallymill.operators import charts, quartiles
-from tallymill.operators.correlation import correlation_matrix
+from tallymill.operators.correlation import correlation_matrix, pair_moments
 from tests.brute_force.specs import as_rows
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, physical_plan, rows_of
 
 
 @pytest.fixture(params=["in one task", "in ranges"])
@@ -105,6 +105,17 @@ def test_each_pair_is_correlated_over_its_own_rows(table):
     assert_rows(correlation_matrix(df, df.columns), expected)
 
 
+def test_a_pair_whose_rows_lie_far_from_the_mean_is_still_exact(table):
+    rows = [(1e14, None), (1.0, 1.0), (2.0, 3.0), (3.0, 2.0)]
+    found = correlation_matrix(table("a double, b double", rows), ["a", "b"])
+    assert_rows(found, [("a", "a", 4, 1.0), ("a", "b", 3, 0.5), ("b", "a", 3, 0.5), ("b", "b", 3, 1.0)])
+
+
+def test_rows_are_summed_before_anything_is_multiplied(spark):
+    plan = physical_plan(pair_moments(spark.range(9).selectExpr("id AS a", "nullif(id, 3) AS b"), ["a", "b"]))
+    assert "Generate" not in plan.rpartition("HashAggregate")[2]
+
+
 def test_an_overflowing_variance_gives_no_false_result(table):
     df = table("huge double, plain double", [(1e200, 1.0), (0.0, 2.0), (1.0, 4.0)])
     assert correlation_matrix(df, df.columns).where("column_a != column_b").first().correlation is None
