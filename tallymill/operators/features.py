@@ -15,8 +15,6 @@ from tallymill.operators.profiling import column_ranges
 from tallymill.scratch import materialize
 from tallymill.sources.local import local_table
 
-MAX_INDICATOR_COLUMNS = 2000
-
 
 def min_max_scale(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Scale columns to the range from 0 to 1, skipping absent and non-numeric ones.
@@ -90,21 +88,6 @@ class OneHot:
         return F.struct(size.alias("size"), indices.alias("indices"), values.alias("values"))
 
 
-def one_hot(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Replace text columns by a boolean column per level, appended last. A null sets none of them.
-
-    This wide form suits few levels; :class:`OneHot` encodes any number of them.
-    """
-    encoding = OneHot.fit(df, columns)
-    if encoding.width > MAX_INDICATOR_COLUMNS:
-        raise ValueError(f"{encoding.width} levels are too many for a column each; use OneHot.encode")
-    indicators = [
-        column(row.column_name).eqNullSafe(row.level).alias(row.indicator)
-        for row in encoding.levels.orderBy("index").collect()
-    ]
-    return df.select(*(quoted(name) for name in df.columns if name not in columns), *indicators)
-
-
 @dataclass(frozen=True)
 class ColumnRoles:
     """What each column of a table is to a model.

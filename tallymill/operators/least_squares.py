@@ -1,127 +1,43 @@
-"""The least-squares coefficients of smallest norm, from cross products that Spark has summed.
+"""The least-squares coefficients of smallest norm, from sums that Spark has taken over the rows.
 
 With an intercept and an indicator for every level, many coefficient vectors fit equally well. MLlib returns
 one of them without saying which, so rankings of coefficients would be arbitrary. The smallest is unique.
 
-Both solvers take the same two tables. ``features`` has one row per ``feature``: its ``total`` over the
-rows, its sum of ``squares`` and its product ``with_target``. ``products`` has the ``product`` of features
-``a`` and ``b``, in both orders, where they occur together. The target is centred, and so is every feature
-whose total is 0. The result has ``feature``, ``total`` and ``coefficient``.
+The levels of the widest categorical column are not features but groups of rows. Given the other coefficients,
+a level's effect follows from its group's means, so the work grows only in proportion to the number of levels.
 """
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
-
-from tallymill.scratch import materialize
-from tallymill.sources.local import local_table
-
-MAX_ITERATIONS = 5000
 
 # Directions in which standardised features vary less than this, relative to the most, count as collinear.
 _COLLINEAR_BELOW = 1e-12
-_NEGLIGIBLE_RESIDUAL = 1e-12
-_NEGLIGIBLE_SLACK = 1e-10
-
-
-def solve_dense(features: DataFrame, products: DataFrame, row_count: int) -> DataFrame:
-    """Solve directly. The caller has checked that a matrix of all features by all features is small."""
-    listed = sorted(features.select("feature", "total", "with_target").collect())
-    place = {row.feature: index for index, row in enumerate(listed)}
-    totals = np.array([row.total for row in listed])
-    entries = products.toArrow().to_pydict()
-    covariance = -np.outer(totals, totals / row_count)
-    covariance[[place[a] for a in entries["a"]], [place[b] for b in entries["b"]]] += entries["product"]
-
-    coefficients = np.zeros(len(listed))
-    varies = covariance.diagonal() > 0
-    if varies.any():
-        with_target = np.array([row.with_target for row in listed])
-        coefficients[varies] = _smallest_solution(covariance[np.ix_(varies, varies)], with_target[varies])
-    rows = [(row.feature, row.total, value) for row, value in zip(listed, coefficients.tolist(), strict=True)]
-    return local_table(features.sparkSession, rows, "feature string, total double, coefficient double")
-
-
-def _smallest_solution(covariance: np.ndarray, with_target: np.ndarray) -> np.ndarray:
-    """Rank is decided on standardised features, so a rare level is not lost beside a column of thousands."""
-    scale = np.sqrt(covariance.diagonal())
-    spreads, directions = np.linalg.eigh(covariance / np.outer(scale, scale))
-    directions /= scale[:, None]
-    informative = spreads > _COLLINEAR_BELOW * spreads[-1]
-    kept = directions[:, informative]
-    solution = kept @ (kept.T @ with_target / spreads[informative])
-    free, _ = np.linalg.qr(directions[:, ~informative])
-    return solution - free @ (free.T @ solution)
 
 
-def solve_sparse(features: DataFrame, products: DataFrame, row_count: int) -> DataFrame:
-    """Solve by conjugate gradients, with every vector a column of one table, for any number of features.
+def smallest_fit(products: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The intercept, a coefficient for each feature and an effect for each level.
 
-    A first descent finds some best fit. That is then shrunk along the directions that leave the fit as it is,
-    of which a second descent finds one at a time; there is usually one per categorical column. Every step
-    joins the cross products, never the rows they were summed from.
+    ``products`` holds the summed product of every two columns, of which the first is the target and the others
+    are features. ``sums`` has a row of column sums for each level, and ``sizes`` its number of rows. Their last
+    entries belong to the rows without a level, of which there may be none.
     """
-    system = _System(products, row_count)
-    spread = f"squares - total * (total / {row_count})"
-    state = features.selectExpr("feature", "total", "with_target", f"if({spread} > 0, 1 / ({spread}), 0) AS weight")
-    state = system.descend(state, start="0D", goal="with_target").withColumnRenamed("x", "coefficient")
-    state, previous = state.withColumn("shift", F.lit(0.0)), math.inf
-    for _ in range(MAX_ITERATIONS):
-        # With a goal of 0, what remains in x is the part of the coefficients that no prediction depends on.
-        state = system.descend(state, start="coefficient * weight", goal="0D")
-        slack, size = _sums(state, "try_divide(x * x, weight)", "coefficient * coefficient * weight")
-        if slack <= size * _NEGLIGIBLE_SLACK**2:
-            return state.select("feature", "total", "coefficient")
-        state = state.withColumn("shift", F.col("x") + slack / previous * F.col("shift"))
-        (length,), previous = _sums(state, "shift * shift"), slack
-        state = state.withColumn("coefficient", F.col("coefficient") - slack / length * F.col("shift"))
-    raise ArithmeticError(f"the coefficients still shrink after {MAX_ITERATIONS} steps")
-
-
-@dataclass(frozen=True)
-class _System:
-    """The covariance matrix of the features, applied to columns of a table that has a row per feature."""
-
-    products: DataFrame
-    row_count: int
-
-    def descend(self, state: DataFrame, start: str, goal: str) -> DataFrame:
-        """Add ``x``, moved from ``start`` until the matrix times it is ``goal``.
-
-        Residuals are scaled by ``weight``, so that rare and frequent levels converge equally fast.
-        """
-        state = self._with_response(state.withColumn("direction", F.expr(start)))
-        state = state.withColumns({"x": F.col("direction"), "residual": F.expr(goal) - F.col("response")})
-        (scale,) = _sums(state, f"{goal} * {goal} * weight + try_divide(x * x, weight)")
-        previous = math.inf
-        for _ in range(MAX_ITERATIONS):
-            (error,) = _sums(state, "residual * residual * weight")
-            if error <= scale * _NEGLIGIBLE_RESIDUAL**2:
-                return state
-            direction = F.col("residual") * F.col("weight") + error / previous * F.col("direction")
-            state = self._with_response(state.withColumn("direction", direction))
-            (curvature,), previous = _sums(state, "direction * response"), error
-            moved = {
-                "x": F.col("x") + error / curvature * F.col("direction"),
-                "residual": F.col("residual") - error / curvature * F.col("response"),
-            }
-            state = state.withColumns(moved)
-        raise ArithmeticError(f"least squares did not converge in {MAX_ITERATIONS} steps")
-
-    def _with_response(self, state: DataFrame) -> DataFrame:
-        """Set ``response`` to the matrix times ``direction``, and cut the lineage."""
-        pulled = (
-            self.products.join(state.selectExpr("feature AS b", "direction"), "b")
-            .groupBy(F.col("a").alias("feature"))
-            .agg(F.expr("sum(product * direction) AS pull"))
-        )
-        drift = state.selectExpr(f"sum(total * direction) / {self.row_count}").scalar()
-        centred = state.join(pulled, "feature").withColumn("response", F.col("pull") - F.col("total") * drift)
-        return materialize(centred.drop("pull"))
-
-
-def _sums(state: DataFrame, *terms: str) -> Row:
-    return state.selectExpr(*(f"coalesce(sum({term}), 0)" for term in terms)).first()
+    means = sums / np.maximum(sizes, 1)[:, None] * (sizes > 0)[:, None]
+    within = products - sums.T @ means
+    # Rows without a level have no effect, which fixes the intercept. Otherwise the effects are made to sum to 0.
+    baseline = means[-1] if sizes[-1] else means[:-1].mean(axis=0)
+    offsets = means[:-1] - baseline
+
+    spreads = products.diagonal() - sums.sum(axis=0) * (sums.sum(axis=0) / sizes.sum())
+    varying = 1 + np.flatnonzero(spreads[1:] > 0)
+    scales = np.sqrt(spreads[varying])
+    variances, directions = np.linalg.eigh(within[np.ix_(varying, varying)] / np.outer(scales, scales))
+    directions /= scales[:, None]
+    informative = variances > _COLLINEAR_BELOW * variances.max(initial=1.0)
+    fitted = directions[:, informative] @ (directions[:, informative].T @ within[varying, 0] / variances[informative])
+
+    # The other directions leave the fit as it is. Along them, shrink the coefficients and effects together.
+    free, _ = np.linalg.qr(directions[:, ~informative])
+    moves = np.vstack([free, -offsets[:, varying] @ free])
+    current = np.concatenate([fitted, offsets[:, 0] - offsets[:, varying] @ fitted])
+    coefficients = np.zeros(len(products))
+    coefficients[varying] = fitted - free @ np.linalg.lstsq(moves, current, rcond=None)[0]
+    return float(baseline[0] - baseline @ coefficients), coefficients[1:], offsets[:, 0] - offsets @ coefficients

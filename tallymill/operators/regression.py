@@ -1,29 +1,26 @@
 """Linear regression on numeric and categorical columns: fitting, scoring and measuring the fit."""
 
-import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallymill.functions.names import column, quoted
 from tallymill.operators.cleaning import MEAN_SQL
 from tallymill.operators.features import indicator_name
-from tallymill.operators.least_squares import solve_dense, solve_sparse
+from tallymill.operators.least_squares import smallest_fit
 from tallymill.operators.ordering import preview
 from tallymill.operators.profiling import column_ranges, summarize_columns
 from tallymill.scratch import checkpoint
+from tallymill.shipping import check_model_size
 from tallymill.sources.local import local_table
 
 INTERCEPT = "(intercept)"
 
-# Up to these sizes the cross products are collected and solved directly; beyond them they stay on Spark.
-MAX_DENSE_FEATURES = 4096
-MAX_DENSE_PRODUCTS = 2_000_000
-
-# The target's name among the cross products: the first term, without a level.
-_TARGET = "0:"
 _EFFECTS_SCHEMA = "column_name string, level string, coefficient double"
 
 
@@ -68,7 +65,8 @@ def fit_linear(df: DataFrame, target: str, numeric: Sequence[str], categorical:
 
     Every level of a categorical column gets an indicator. Among equally good fits, the one with the
     smallest coefficients is chosen, so a constant feature gets 0. Numeric columns without any value are
-    left out; those with gaps must be filled first. The rows are read twice and never shuffled.
+    left out; those with gaps must be filled first. The rows are read twice and never shuffled. Only their
+    sums are collected, after a check against the session's largest model size.
     """
     rows = df.where(column(target).isNotNull())
     found = summarize_columns(rows, [target, *numeric], filled="count({0})", mean=MEAN_SQL).collect()
@@ -81,21 +79,15 @@ def fit_linear(df: DataFrame, target: str, numeric: Sequence[str], categorical:
 
     means = {name: mean for name, _, mean in found if name in filled}
     terms = [target, *(name for name in numeric if name in filled), *categorical]
-    solution = _solve(_cross_products(rows, terms, means), len(means), row_count).select(
-        F.lit(terms)[_term_place()].alias("column_name"),
-        F.expr("substring(feature, instr(feature, ':') + 1) AS level"),
-        "coefficient",
-        "total",
-    )
-    is_effect = F.col("column_name").isin(*categorical)
-    slopes = dict(solution.where(~is_effect).select("column_name", "coefficient").collect())
-    mean_effect = solution.selectExpr("coalesce(sum(coefficient * total), 0)").first()[0] / row_count
-    intercept = means[target] - mean_effect - sum(slope * means[name] for name, slope in slopes.items())
-    return LinearModel(intercept, slopes, tuple(categorical), solution.where(is_effect).drop("total"))
+    offset, solution = _solve(_cross_products(rows, terms, means), len(means), row_count)
+    slopes = {terms[place]: value for place, _, value in solution if place < len(means)}
+    effects = [(terms[place], level, value) for place, level, value in solution if place >= len(means)]
+    intercept = means[target] + offset - sum(slope * means[name] for name, slope in slopes.items())
+    return LinearModel(intercept, slopes, tuple(categorical), local_table(df.sparkSession, effects, _EFFECTS_SCHEMA))
 
 
 def _cross_products(rows: DataFrame, terms: Sequence[str], means: Mapping[str, float]) -> DataFrame:
-    """The summed ``product`` of every two features ``a`` and ``b`` that occur together.
+    """The summed ``product`` of every two features ``a`` and ``b`` that occur together, in one order.
 
     A feature is named ``<place in terms>:<level>``. Numeric terms, which have a mean, have no level and are
     centred. Rows are first summed per combination of levels, so the indicators are never built.
@@ -107,10 +99,9 @@ def _cross_products(rows: DataFrame, terms: Sequence[str], means: Mapping[str, f
     factors = [f"term_{place}" if name in means else "1D" for place, name in enumerate(terms)]
     places = range(len(terms))
     entries = ", ".join(
-        f"struct({features[a]} AS a, {features[b]} AS b,"
-        f" sum({factors[min(a, b)]} * {factors[max(a, b)]}) AS product)"
+        f"struct({features[a]} AS a, {features[b]} AS b, sum({factors[a]} * {factors[b]}) AS product)"
         for a in places
-        for b in places
+        for b in places[a:]
     )
     return (
         rows.select(*(column(name) - means[name] if name in means else column(name) for name in terms))
@@ -124,30 +115,34 @@ def _cross_products(rows: DataFrame, terms: Sequence[str], means: Mapping[str, f
     )
 
 
-def _solve(cross_products: DataFrame, numeric_terms: int, row_count: int) -> DataFrame:
-    """Regress the first term on all the others, with the solver that suits their number."""
-    size = Observation()
-    sizes = map(F.expr, ["count(*) AS products", "count_if(a = b) AS features", "max(abs(product)) AS largest"])
-    of_features = checkpoint(cross_products.where(f"a != '{_TARGET}'").observe(size, *sizes))
-    if not math.isfinite(size.get["largest"] or 0):
+def _solve(cross_products: DataFrame, numeric_terms: int, row_count: int) -> tuple[float, list[tuple[int, str, float]]]:
+    """Regress the first term on the others: the intercept, and each feature's term, level and coefficient."""
+    spark, size = cross_products.sparkSession, Observation()
+    stored = checkpoint(cross_products.observe(size, F.expr("sum(octet_length(a || b) + 16) AS bytes")))
+    check_model_size(spark, "the regression's cross products", size.get["bytes"] or 0)
+    entries = stored.toArrow()
+    values, names = entries["product"].to_numpy(), pc.unique(entries["b"]).sort()
+    if not np.isfinite(values).all():
         raise OverflowError("the products of some columns are too large for a double")
-    # An indicator is its own square, and a centred column adds up to 0.
-    total = F.when(_term_place() >= numeric_terms, F.col("squares")).otherwise(0.0)
-    features = (
-        of_features.groupBy(F.col("a").alias("feature"))
-        .agg(
-            F.expr("sum(product) FILTER (WHERE b = a) AS squares"),
-            F.expr(f"sum(product) FILTER (WHERE b = '{_TARGET}') AS with_target"),
-        )
-        .withColumn("total", total)
-    )
-    small = size.get["features"] <= MAX_DENSE_FEATURES and size.get["products"] <= MAX_DENSE_PRODUCTS
-    solve = solve_dense if small else solve_sparse
-    return solve(features, of_features.where(f"b != '{_TARGET}'"), row_count)
-
 
-def _term_place() -> Column:
-    return F.substring_index("feature", ":", 1).cast("int")
+    features = [(int(place), level) for place, level in (name.split(":", 1) for name in names.to_pylist())]
+    level_counts = Counter(place for place, _ in features if place >= numeric_terms)
+    widest, n_levels = level_counts.most_common(1)[0] if level_counts else (None, 0)
+    order = sorted(range(len(features)), key=lambda index: (features[index][0] == widest, features[index]))
+    width = len(features) - n_levels
+    check_model_size(spark, "the regression's matrix", 8 * len(features) * width)
+
+    # One row for every feature, but no column for the levels of the widest term.
+    a, b = (pc.index_in(entries[side], names.take(order)).to_numpy() for side in "ab")
+    products, counts = np.zeros((len(features), width)), np.zeros(len(features))
+    for row, col in ((a, b), (b, a)):
+        products[row[col < width], col[col < width]] = values[col < width]
+    # An indicator is its own square, and a centred column adds up to 0.
+    counts[a[a == b]], counts[:numeric_terms] = values[a == b], 0
+    sums = np.vstack([products[width:], counts[:width] - products[width:].sum(axis=0)])
+    sizes = np.append(counts[width:], row_count - counts[width:].sum())
+    intercept, *parts = smallest_fit(products[:width], sums, sizes)
+    return intercept, [(*features[i], value) for i, value in zip(order[1:], np.hstack(parts).tolist(), strict=True)]
 
 
 def feature_importance(model: LinearModel, k: int = 10) -> DataFrame:
