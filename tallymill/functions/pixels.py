@@ -1,7 +1,9 @@
 """NumPy steps on one image. An image is an array of shape (3, height, width): red, green and blue."""
 
 import io
+import sys
 from collections.abc import Sequence
+from importlib.util import find_spec
 
 import numpy as np
 
@@ -14,20 +16,19 @@ CHANNEL_DEVIATIONS = (0.229, 0.224, 0.225)
 
 
 def decode(data: bytes | None) -> np.ndarray | None:
-    """The image in a file, or ``None`` if it is unreadable. Anything but 8-bit PNG needs Pillow."""
-    if not data:
-        return None
-    pixels = decode_png(data)
-    if pixels is None:
-        pixels = _decode_with_pillow(data)
+    """The image in a file, or ``None`` if it is unreadable. Without Pillow, only 8-bit PNG can be read."""
+    pixels = (_decode_with_pillow if _has_pillow() else decode_png)(data) if data else None
     return None if pixels is None else pixels.transpose(2, 0, 1)
 
 
+def _has_pillow() -> bool:
+    """Looked up where the task runs, since executors may have other packages than the submitting machine."""
+    return "PIL" in sys.modules or find_spec("PIL") is not None
+
+
 def _decode_with_pillow(data: bytes) -> np.ndarray | None:
-    try:
-        from PIL import Image
-    except ImportError:
-        return None
+    from PIL import Image
+
     try:
         Image.open(io.BytesIO(data)).verify()
         return np.asarray(Image.open(io.BytesIO(data)).convert("RGB"))

@@ -1,4 +1,7 @@
-"""The stored pixel values of an 8-bit PNG. Spark's image source reads files only, not a column of bytes."""
+"""The stored pixel values of an 8-bit PNG, for executors without Pillow.
+
+Spark's image source reads files only, not a column of bytes.
+"""
 
 import struct
 import zlib
@@ -8,6 +11,9 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
+# One step on arrays takes as long as this many single bytes, so tiny images are quicker without arrays.
+_BYTES_PER_ARRAY_STEP = 80
+
 _PALETTE = 3
 _CHANNELS_BY_COLOUR_TYPE = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
 # Per interlace method, the passes in which pixels are stored: first row, first column, and both steps.
@@ -65,6 +71,11 @@ def _decode(chunks: dict[bytes, bytearray]) -> np.ndarray:
 def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
     """Each line starts with the number of a predictor, and holds what to add to its guesses, modulo 256."""
     rows = lines[:, 1:].copy()
+    if lines[:, 0].max() > 4:
+        raise ValueError("unknown predictor")
+    diagonals = len(rows) + rows.shape[1] // channels
+    if np.count_nonzero(lines[:, 0] > 2) * rows.shape[1] > _BYTES_PER_ARRAY_STEP * diagonals:
+        return _unfilter_by_diagonals(lines[:, 0], rows.reshape(len(rows), -1, channels))
     for number in np.flatnonzero(lines[:, 0]):
         row, above = rows[number], rows[number - 1] if number else np.zeros_like(rows[0])
         predictor = lines[number, 0]
@@ -81,6 +92,21 @@ def _unfilter(lines: np.ndarray, channels: int) -> np.ndarray:
     return rows
 
 
+def _unfilter_by_diagonals(predictors: np.ndarray, deltas: np.ndarray) -> np.ndarray:
+    """A pixel depends only on the two rising diagonals before its own, so a whole diagonal is one array step."""
+    height, width, channels = deltas.shape
+    framed = np.pad(deltas.astype(np.int16), ((1, 0), (1, 0), (0, 0)))
+    flat = framed.reshape(-1, channels)
+    for diagonal in range(2, height + width + 1):
+        top, bottom = max(1, diagonal - width), min(height, diagonal - 1)
+        start, stop = top * width + diagonal, bottom * width + diagonal + 1
+        own, left, up, up_left = (flat[start - back : stop - back : width] for back in (0, 1, width + 1, width + 2))
+        to_left, to_up, to_corner = abs(up - up_left), abs(left - up_left), abs(left + up - 2 * up_left)
+        nearest = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, up_left))
+        own[:] = own + predictors[top - 1 : bottom, None].choose([0, left, up, (left + up) >> 1, nearest]) & 255
+    return framed[1:, 1:].astype(np.uint8)
+
+
 def _average(left: int, up: int, _up_left: int) -> int:
     return (left + up) // 2
 

@@ -16,13 +16,21 @@ from tests.builders import noise, png, png_chunk
 @pytest.mark.parametrize("interlaced", [False, True])
 @pytest.mark.parametrize("filters", [(0,), (1,), (2,), (3,), (4,), (4, 3, 2, 1, 0)])
 @pytest.mark.parametrize("channels", [1, 2, 3, 4])
-def test_png_survives_encoding_and_decoding(channels, filters, interlaced):
+@pytest.mark.parametrize("step_bytes", [0, 10**6], ids=["by diagonals", "by rows"])
+def test_png_survives_encoding_and_decoding(monkeypatch, step_bytes, channels, filters, interlaced):
+    monkeypatch.setattr("tallymill.functions.png._BYTES_PER_ARRAY_STEP", step_bytes)
     for height, width in [(1, 1), (1, 9), (5, 2), (17, 11)]:
         stored = noise(channels, height, width, channels)
         expected = stored[..., :3] if channels >= 3 else np.repeat(stored[..., :1], 3, axis=2)
         assert np.array_equal(decode_png(png(stored, filters, interlaced)), expected)
 
 
+def test_an_installed_codec_is_preferred(monkeypatch):
+    monkeypatch.setattr(pixels, "_has_pillow", lambda: True)
+    monkeypatch.setattr(pixels, "_decode_with_pillow", lambda data: np.zeros((1, 2, 3)))
+    assert pixels.decode(png(noise(0, 4, 5))).shape == (3, 1, 2)
+
+
 def test_palette_entries_are_looked_up():
     indices, palette = noise(0, 4, 5, channels=1) % 3, np.arange(9, dtype=np.uint8).reshape(3, 3)
     assert np.array_equal(decode_png(png(indices, palette=palette.tobytes())), palette[indices[..., 0]])
