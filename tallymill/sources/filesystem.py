@@ -36,6 +36,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         fs.deleteOnExit(hadoop_path)
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this run has made itself."""
+    fs, hadoop_path = _resolve(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """Of the paths that match a glob, the one that sorts last."""
     fs, hadoop_path = _resolve(spark, pattern)

@@ -47,6 +47,21 @@ def test_a_change_that_fails_half_way_leaves_the_old_table(stored, table):
     assert stored.properties() == {}
 
 
+def test_pruning_erases_removed_rows_but_nothing_of_another_writer(spark, stored, table, tmp_path):
+    stored.change(add=table(SCHEMA, [(1, "kept"), (2, "removed")]))
+    stored.change(remove=table("id int", [(2,)]))
+    stored.prune()
+    assert (len(list(tmp_path.glob("data/*"))), len(list(tmp_path.glob("versions/*.json")))) == (1, 1)
+    assert_rows(spark.read.parquet(*map(str, tmp_path.glob("data/*"))).select("id", "name"), [(1, "kept")])
+
+    other = StoredTable(spark, stored.path)
+    for name in ("first", "second"):
+        other.replace(table(SCHEMA, [(3, name)]))
+    other.prune()
+    assert len(list(tmp_path.glob("data/*"))) == 2
+    assert_rows(stored.read(), [(3, "second")])
+
+
 def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
     filesystem.publish_text(spark, f"{tmp_path}/1.json", "first")
     with pytest.raises(FileExistsError):
