@@ -1,6 +1,7 @@
 """Running Python inside Spark tasks, on Arrow batches, where no built-in expression can do the work."""
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -44,11 +45,42 @@ def compute_columns(
     return df.mapInArrow(run, StructType(kept + added.fields))
 
 
+def produce_rows(
+    df: DataFrame, produce: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str, batch_size: int = 4096
+) -> DataFrame:
+    """Replace each partition by the rows that ``produce`` yields for its batches."""
+    fields = StructType.fromDDL(schema)
+    row_type = to_arrow_type(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batched(produce(batches), batch_size):
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return df.mapInArrow(run, fields)
+
+
+def sum_partitions(
+    df: DataFrame, partitions: int, summand: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up the ``size`` numbers that ``summand`` gives for each of the ``partitions`` of ``df``.
+
+    They are collected as they are while they are few, and otherwise first added up by position in a shuffle.
+    """
+
+    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"position": np.arange(size), "value": summand(filter(len, batches))})
+
+    sums = df.mapInArrow(partial_sum, "position long, value double")
+    if partitions * size > MAX_COLLECTED_NUMBERS:
+        sums = sums.groupBy("position").agg(F.sum("value").alias("value"))
+    collected = sums.toArrow()
+    return np.bincount(collected["position"].to_numpy(), collected["value"].to_numpy(), minlength=size)
+
+
 class ArraySummer:
     """Sums an array computed from every Arrow batch of a table, again and again, as training does.
 
-    Each of a few tasks per core adds up its own batches, so the partial sums do not grow with the table. They
-    are collected as they are while they are small, and otherwise first added up by position in a shuffle.
+    Each of a few tasks per core adds up its own batches, so the partial sums do not grow with the table.
     """
 
     def __init__(self, df: DataFrame) -> None:
@@ -57,13 +89,4 @@ class ArraySummer:
 
     def sum(self, summand: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
         """One pass over the table. ``summand`` gives ``size`` numbers for a batch of rows."""
-
-        def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((summand(batch) for batch in batches if batch.num_rows), np.zeros(size))
-            yield pa.record_batch({"position": np.arange(size), "value": total})
-
-        sums = self._df.mapInArrow(partial_sum, "position long, value double")
-        if self._partitions * size > MAX_COLLECTED_NUMBERS:
-            sums = sums.groupBy("position").agg(F.sum("value").alias("value"))
-        collected = sums.toArrow()
-        return np.bincount(collected["position"].to_numpy(), collected["value"].to_numpy(), minlength=size)
+        return sum_partitions(self._df, self._partitions, lambda rows: sum(map(summand, rows), np.zeros(size)), size)

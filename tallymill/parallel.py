@@ -12,9 +12,9 @@ MAX_CONCURRENT_ACTIONS = 8
 def fits_one_wave(scan: DataFrame) -> bool:
     """Whether all tasks of a scan may run at once, so that it takes as long as the slowest of them.
 
-    The size of a stream's batches is not known in advance, but is usually that small.
+    That is never assumed of a stream. Ask it of each batch instead.
     """
-    return scan.isStreaming or scan.rdd.getNumPartitions() <= core_count(scan)
+    return not scan.isStreaming and scan.rdd.getNumPartitions() <= core_count(scan)
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -38,7 +38,5 @@ def run_together[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) ->
 
 def _surely_busy_tasks(scan: DataFrame) -> int:
     """Only whole files are sure to be read in parallel: a Parquet file's rows may all lie in one split."""
-    if scan.isStreaming:
-        return 1
     partitions = scan.rdd.getNumPartitions()
     return min(partitions, len(scan.inputFiles()) or partitions)

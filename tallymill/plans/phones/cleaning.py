@@ -25,7 +25,7 @@ from tallymill.operators.cleaning import (
 from tallymill.operators.relations import count_by
 from tallymill.parallel import spread
 from tallymill.plans.phones.tables import MARKETS, PRICE_COLUMNS, SHEET_KEY
-from tallymill.scratch import checkpoint
+from tallymill.scratch import materialize
 
 Parser = Callable[[Column], Column]
 
@@ -36,6 +36,8 @@ PRICE_NOISE = ("PKR", "INR", "CNY", "USD", "AED", ",", " ")
 
 _SPACE = r"\p{IsWhite_Space}"
 _memory = partial(clean_numeric, strip=f"GB|g|,|{_SPACE}")
+explore_price = partial(clean_numeric, replace=dict.fromkeys(PRICE_NOISE, ""))
+model_price = partial(clean_numeric, strip=r"[^\d.]+")
 
 # Exploring cuts a weight off at its point, and loses a battery with a comma ("3,600mAh") or a price in "$".
 EXPLORE_RULES: Mapping[str, Parser] = {
@@ -43,7 +45,7 @@ EXPLORE_RULES: Mapping[str, Parser] = {
     "ram": _memory,
     "screen_size": partial(clean_numeric, strip=f"inches|\"|'|{_SPACE}"),
     "battery_capacity": partial(clean_numeric, strip=f"mAh|{_SPACE}", extract=r"(\d+,?)"),
-    **dict.fromkeys(PRICE_COLUMNS, partial(clean_numeric, replace=dict.fromkeys(PRICE_NOISE, ""))),
+    **dict.fromkeys(PRICE_COLUMNS, explore_price),
 }
 
 # Modelling loses a screen size written as 6.1", and drops the sign of a price.
@@ -54,7 +56,7 @@ MODEL_RULES: Mapping[str, Parser] = {
     "back_camera": first_integer,
     "battery_capacity": partial(clean_numeric, replace={"mAh": "", ",": ""}),
     "screen_size": partial(clean_numeric, replace={" inches": ""}),
-    **dict.fromkeys(PRICE_COLUMNS, partial(clean_numeric, strip=r"[^\d.]+")),
+    **dict.fromkeys(PRICE_COLUMNS, model_price),
     "launched_year": to_number,
 }
 
@@ -75,13 +77,18 @@ def deduplicate(specs: DataFrame, key: Sequence[str] = SHEET_KEY) -> DataFrame:
     return drop_duplicate_rows(sentinels_to_null(specs, [NOT_AVAILABLE]), key)
 
 
+def parse_measures(specs: DataFrame, key: Sequence[str], sources: Mapping[str, str]) -> DataFrame:
+    """Drop repeats and store the key with each measure of ``sources``. A column without a rule is a price."""
+    numbers = [EXPLORE_RULES.get(source, explore_price)(F.col(source)).alias(name) for name, source in sources.items()]
+    return materialize(deduplicate(specs, key).select(*key, *numbers))
+
+
 def clean_for_exploring(
     specs: DataFrame, key: Sequence[str] = SHEET_KEY, measures: Sequence[str] = tuple(EXPLORE_MEASURES)
 ) -> DataFrame:
     """Drop repeats, parse ``measures`` and fill their gaps with their means. Returns the key and these."""
     sources = {name: EXPLORE_MEASURES[name] for name in measures if EXPLORE_MEASURES[name] in specs.columns}
-    numbers = [EXPLORE_RULES[source](F.col(source)).alias(name) for name, source in sources.items()]
-    return impute_mean(checkpoint(deduplicate(specs, key).select(*key, *numbers)), list(sources))
+    return impute_mean(parse_measures(specs, key, sources), list(sources))
 
 
 def parse_numbers(specs: DataFrame, rules: Mapping[str, Parser] = MODEL_RULES) -> DataFrame:
@@ -98,9 +105,11 @@ class ModelSheet:
     fill_values: FillValues
 
 
-def clean_for_modelling(specs: DataFrame, key: Sequence[str] = SHEET_KEY) -> ModelSheet:
+def clean_for_modelling(
+    specs: DataFrame, key: Sequence[str] = SHEET_KEY, rules: Mapping[str, Parser] = MODEL_RULES
+) -> ModelSheet:
     """Parse in place, fill gaps with means and modes, and drop repeats last, so that they weigh on both."""
-    parsed = checkpoint(parse_numbers(specs))
+    parsed = materialize(parse_numbers(specs, rules))
     fill_values = learn_fill_values(parsed.drop(*key))
     return ModelSheet(drop_duplicate_rows(fill_missing(parsed, fill_values), key), fill_values)
 

@@ -1,48 +1,86 @@
 """Exploring delivered specification files, from raw bytes to the numbers behind every chart."""
 
+from collections.abc import Mapping, Sequence
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.charts import density_curve, histogram, scatter_points
+from tallymill.operators.cleaning import impute_mean
 from tallymill.operators.correlation import correlation_matrix
-from tallymill.operators.ordering import place_in, preview
-from tallymill.operators.profiling import duplicate_count, schema_profile
+from tallymill.operators.ordering import preview
+from tallymill.operators.profiling import duplicate_count, null_counts, schema_profile
 from tallymill.operators.quartiles import DESCRIPTION_SCHEMA, box_stats, describe_numeric
-from tallymill.plans.phones.cleaning import EXPLORE_MEASURES, clean_for_exploring
-from tallymill.plans.phones.tables import FILE_KEY, ingest_spec_files, read_spec_files
-from tallymill.sources.csv import csv_scan
-from tallymill.sources.reports import write_reports
+from tallymill.plans.phones.cleaning import EXPLORE_MEASURES, parse_measures
+from tallymill.plans.phones.tables import FILE_KEY, spec_records, store_records
+from tallymill.sources.encodings import DEFAULT_ENCODINGS
+from tallymill.sources.folders import scan_deliveries
+from tallymill.sources.local import local_table
+from tallymill.sources.raw_csv import split_files
+from tallymill.sources.reports import Report, write_reports
 
 # The measures that are charted against the USA price.
 PRICE_FACTORS = ("weight", "ram_gb", "battery_mah", "screen_size_inches")
 
+_SUMMARY_SCHEMA = f"{DESCRIPTION_SCHEMA}, parsed_count bigint"
+
 
 def price_points(cleaned: DataFrame, first_of: str | None = None) -> DataFrame:
-    """The points of all four scatter charts, told apart by ``measure_name``, in one pass."""
+    """The points of all scatter charts against the price, told apart by ``measure_name``, in one pass."""
     kept = ["usa_price", first_of] if first_of else ["usa_price"]
-    points = cleaned.unpivot(kept, list(PRICE_FACTORS), "measure_name", "x_value")
+    factors = [name for name in PRICE_FACTORS if name in cleaned.columns]
+    points = cleaned.unpivot(kept, factors, "measure_name", "x_value")
     return scatter_points(points, "x_value", "usa_price", ["measure_name"], first_of)
 
 
-def run_exploration(spark: SparkSession, files_path: str, out_dir: str) -> DataFrame:
-    """Profile, clean and summarise the files, and return the summary statistics of the nine measures.
+def run_exploration(
+    spark: SparkSession, files_path: str, out_dir: str, encodings: Sequence[str] = DEFAULT_ENCODINGS
+) -> DataFrame:
+    """Profile, clean and summarise files of any size, and return the statistics of the nine measures.
 
     The parsed records go to ``out_dir/records`` and each report to a CSV folder in ``out_dir/reports``.
     """
-    records = ingest_spec_files(read_spec_files(spark, files_path), f"{out_dir}/records")
-    cells = records.drop(*FILE_KEY)
-    cleaned = clean_for_exploring(cells, key=())
-    measures = list(EXPLORE_MEASURES)
-    by_measure = place_in("column_name", measures)
+    runs = split_files(scan_deliveries(spark, files_path), encodings)
+    records = store_records(spec_records(runs), f"{out_dir}/records")
+    return explore_records(records, EXPLORE_MEASURES, out_dir).drop("parsed_count")
+
+
+def explore_records(records: DataFrame, sources: Mapping[str, str], out_dir: str) -> DataFrame:
+    """Report on raw records and on the measures read from the columns ``sources``; return their statistics.
+
+    ``parsed_count`` is a measure's number of values before its gaps were filled.
+    """
+    spark, cells, measures = records.sparkSession, records.drop(*FILE_KEY), list(sources)
     reports = {
-        "summary": lambda: describe_numeric(cleaned, measures).orderBy(by_measure),
         "raw_first_records": lambda: preview(records, FILE_KEY),
         "raw_columns": lambda: schema_profile(cells),
         "raw_repeats": lambda: duplicate_count(cells),
-        "weight_histogram": lambda: histogram(cleaned, "weight"),
-        "weight_density": lambda: density_curve(cleaned, "weight"),
-        "usa_price_box": lambda: box_stats(cleaned, "usa_price"),
-        "usa_price_points": lambda: price_points(cleaned),
-        "correlations": lambda: correlation_matrix(cleaned, measures).orderBy("column_a", "column_b"),
     }
-    write_reports(spark, reports, f"{out_dir}/reports")
-    return csv_scan(spark, f"{out_dir}/reports/summary", DESCRIPTION_SCHEMA).orderBy(by_measure)
+    if not measures:
+        write_reports(spark, reports if cells.columns else {}, f"{out_dir}/reports")
+        return local_table(spark, [], _SUMMARY_SCHEMA)
+    parsed = parse_measures(cells, (), sources)
+    cleaned = impute_mean(parsed, measures)
+
+    @cache
+    def summary() -> DataFrame:
+        counts = dict(null_counts(parsed).select("column_name", "filled_count").collect())
+        described = {row.column_name: row for row in describe_numeric(cleaned, measures).collect()}
+        return local_table(spark, [(*described[name], counts[name]) for name in measures], _SUMMARY_SCHEMA).coalesce(1)
+
+    write_reports(spark, {"summary": summary, **reports, **_charts(cleaned)}, f"{out_dir}/reports")
+    return summary()
+
+
+def _charts(cleaned: DataFrame) -> dict[str, Report]:
+    """The charts whose measures are there."""
+    measures = cleaned.columns
+    charts = {"correlations": lambda: correlation_matrix(cleaned, measures).coalesce(1)}
+    if "weight" in measures:
+        charts["weight_histogram"] = lambda: histogram(cleaned, "weight")
+        charts["weight_density"] = lambda: density_curve(cleaned, "weight")
+    if "usa_price" in measures:
+        charts["usa_price_box"] = lambda: box_stats(cleaned, "usa_price")
+        if any(name in measures for name in PRICE_FACTORS):
+            charts["usa_price_points"] = lambda: price_points(cleaned)
+    return charts

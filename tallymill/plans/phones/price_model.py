@@ -1,10 +1,11 @@
 """A linear model of the launch price, from the specifications, the company and the processor."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.names import snake_case
 from tallymill.operators.charts import density_curve, histogram, scatter_points
 from tallymill.operators.cleaning import FillValues, fill_missing
 from tallymill.operators.correlation import correlation_matrix
@@ -22,16 +23,12 @@ from tallymill.operators.regression import (
 from tallymill.operators.relations import count_by
 from tallymill.operators.splitting import train_test_split
 from tallymill.parallel import run_together
-from tallymill.plans.phones.cleaning import MODEL_NUMBERS, clean_for_modelling, parse_numbers
-from tallymill.plans.phones.tables import (
-    FILE_KEY,
-    PRICE_COLUMNS,
-    SHEET_KEY,
-    ingest_spec_files,
-    read_spec_files,
-)
+from tallymill.plans.phones.cleaning import MODEL_NUMBERS, MODEL_RULES, Parser, clean_for_modelling, parse_numbers
+from tallymill.plans.phones.tables import FILE_KEY, PRICE_COLUMNS, SHEET_KEY, spec_records, store_records
+from tallymill.sources.encodings import DEFAULT_ENCODINGS
+from tallymill.sources.folders import scan_deliveries
 from tallymill.sources.parquet import write_parquet
-from tallymill.sources.raw_csv import has_column
+from tallymill.sources.raw_csv import split_files
 from tallymill.sources.reports import write_reports
 
 TARGET = "launched_price_usa"
@@ -52,13 +49,12 @@ def fit_price_model(cleaned: DataFrame, key: Sequence[str] = SHEET_KEY, target:
     return fit_linear(cleaned, roles.target, roles.numeric, roles.categorical)
 
 
-def hold_out(
-    cleaned: DataFrame, key: Sequence[str] = SHEET_KEY, target: str = TARGET
-) -> tuple[LinearModel, DataFrame]:
+def hold_out(cleaned: DataFrame, roles: ColumnRoles) -> tuple[LinearModel, DataFrame]:
     """Fit on the training rows only. Returns the model, and every row's split, actual and predicted price."""
-    split = train_test_split(cleaned, key, TEST_SHARE, SPLIT_SEED)
-    model = fit_price_model(split.where("data_split = 'train'").drop("data_split"), key, target)
-    return model, model.predict(split).select(*key, "data_split", F.col(target).alias("actual"), "predicted")
+    split = train_test_split(cleaned, roles.key, TEST_SHARE, SPLIT_SEED)
+    model = fit_linear(split.where("data_split = 'train'"), roles.target, roles.numeric, roles.categorical)
+    actual = F.col(roles.target).alias("actual")
+    return model, model.predict(split).select(*roles.key, "data_split", actual, "predicted")
 
 
 def score_records(records: DataFrame, model: LinearModel, fill_values: FillValues) -> DataFrame:
@@ -71,55 +67,69 @@ def score_records(records: DataFrame, model: LinearModel, fill_values: FillValue
     return scored.withColumn("gap", F.col("actual") - F.col("predicted"))
 
 
-def run_price_model(spark: SparkSession, files_path: str, out_dir: str) -> DataFrame:
-    """Clean the files, fit the price on four fifths of the records and test it on the rest.
+def run_price_model(
+    spark: SparkSession, files_path: str, out_dir: str, encodings: Sequence[str] = DEFAULT_ENCODINGS
+) -> DataFrame:
+    """Run :func:`model_records` on the fifteen usual columns of files of any size.
+
+    The target is the USA price or, if no file has it, the first of ``PRICE_COLUMNS`` that one has.
+    """
+    runs = split_files(scan_deliveries(spark, files_path), encodings)
+    records = store_records(spec_records(runs), f"{out_dir}/records")
+    roles = price_roles(parse_numbers(records), FILE_KEY, _delivered_target(runs, records))
+    return model_records(records, MODEL_RULES, roles, SCALED_COLUMNS, out_dir)
+
+
+def model_records(
+    records: DataFrame, rules: Mapping[str, Parser], roles: ColumnRoles, scaled: Sequence[str], out_dir: str
+) -> DataFrame:
+    """Clean raw records by ``rules``, fit the target on four fifths of them and test it on the rest.
 
     Returns every cleaned record's split, actual and predicted price, beside the test error. ``out_dir``
-    receives the Parquet tables ``records``, ``cleaned``, ``scaled`` and ``predictions``, and CSV reports
-    under ``reports``. Gaps are filled before the split, so test rows have a small say in the fill values.
+    receives the Parquet tables ``cleaned``, ``scaled`` and ``predictions``, and CSV reports under
+    ``reports``. Gaps are filled before the split, so test rows have a small say in the fill values.
     """
-    files = read_spec_files(spark, files_path)
-    records = ingest_spec_files(files, f"{out_dir}/records")
-    target = _delivered_target(files, records)
-    cleaned = write_parquet(clean_for_modelling(records, FILE_KEY).rows, f"{out_dir}/cleaned")
+    cleaned = write_parquet(clean_for_modelling(records, FILE_KEY, rules).rows, f"{out_dir}/cleaned")
     evaluated, *_ = run_together(
-        spark,
+        records.sparkSession,
         [
-            lambda: _evaluate(cleaned, target, out_dir),
-            lambda: _report_on_data(records, cleaned, target, out_dir),
-            lambda: write_parquet(min_max_scale(cleaned, SCALED_COLUMNS), f"{out_dir}/scaled"),
+            lambda: _evaluate(cleaned, roles, out_dir),
+            lambda: _report_on_data(records, cleaned, list(rules), roles.target, out_dir),
+            lambda: write_parquet(min_max_scale(cleaned, scaled), f"{out_dir}/scaled"),
         ],
     )
     return evaluated
 
 
-def _delivered_target(files: DataFrame, records: DataFrame) -> str:
-    """The USA price if any file has that column, else the first price column that one has."""
+def _delivered_target(runs: DataFrame, records: DataFrame) -> str:
+    headers = runs.where("first_no = 0").select(F.explode_outer("header").alias("cell"))
     for name in dict.fromkeys([TARGET, *PRICE_COLUMNS]):
-        if has_column(files, name):
+        if not records.dropna(subset=name).isEmpty() or not headers.where(snake_case(F.col("cell")) == name).isEmpty():
             return name
     if records.isEmpty():
         return TARGET
     raise ValueError("no file has a price column to predict")
 
 
-def _report_on_data(records: DataFrame, cleaned: DataFrame, target: str, out_dir: str) -> None:
+def _report_on_data(records: DataFrame, cleaned: DataFrame, numbers: list[str], target: str, out_dir: str) -> None:
     reports = {
         "raw_first_records": lambda: preview(records, FILE_KEY),
         "raw_columns": lambda: schema_profile(records.drop(*FILE_KEY)),
         "cleaned_first_records": lambda: preview(cleaned, FILE_KEY),
-        "summary": lambda: describe_numeric(cleaned, MODEL_NUMBERS).orderBy(place_in("column_name", MODEL_NUMBERS)),
-        "correlations": lambda: correlation_matrix(cleaned, MODEL_NUMBERS).orderBy("column_a", "column_b"),
+        "summary": lambda: describe_numeric(cleaned, numbers).orderBy(place_in("column_name", numbers)),
+        "correlations": lambda: correlation_matrix(cleaned, numbers).coalesce(1),
         "price_histogram": lambda: histogram(cleaned, target),
         "price_density": lambda: density_curve(cleaned, target),
-        "battery_boxes": lambda: box_stats(cleaned, "battery_capacity", ["company_name"]),
-        "battery_price_points": lambda: scatter_points(cleaned, "battery_capacity", target, ["company_name"]),
     }
+    if "battery_capacity" in numbers:
+        companies = ["company_name"] if "company_name" in cleaned.columns else []
+        reports["battery_boxes"] = lambda: box_stats(cleaned, "battery_capacity", companies)
+        reports["battery_price_points"] = lambda: scatter_points(cleaned, "battery_capacity", target, companies)
     write_reports(cleaned.sparkSession, reports, f"{out_dir}/reports")
 
 
-def _evaluate(cleaned: DataFrame, target: str, out_dir: str) -> DataFrame:
-    model, scored = hold_out(cleaned, FILE_KEY, target)
+def _evaluate(cleaned: DataFrame, roles: ColumnRoles, out_dir: str) -> DataFrame:
+    model, scored = hold_out(cleaned, roles)
     predictions = write_parquet(scored, f"{out_dir}/predictions")
     held_out = predictions.where("data_split = 'test'")
     metrics = regression_metrics(held_out)

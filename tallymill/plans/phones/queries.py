@@ -1,4 +1,4 @@
-"""Named queries over ``phone_specs`` and ``spec_files``."""
+"""Named queries over ``phone_specs``, ``spec_files`` and ``spec_uploads``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,7 +7,7 @@ from tallymill.operators import charts, cleaning, features, profiling, quartiles
 from tallymill.operators.correlation import correlation_matrix
 from tallymill.operators.ordering import preview
 from tallymill.operators.splitting import train_test_split
-from tallymill.plans.phones import explore, price_model
+from tallymill.plans.phones import explore, price_model, uploads
 from tallymill.plans.phones.cleaning import (
     EXPLORE_MEASURES,
     MODEL_NUMBERS,
@@ -26,17 +26,24 @@ from tallymill.plans.phones.tables import (
     PRICE_COLUMNS,
     SHEET_KEY,
     SPEC_FILES,
+    SPEC_UPLOADS,
     ingest_spec_files,
 )
-from tallymill.scratch import checkpoint, scratch_path
+from tallymill.scratch import materialize, scratch_path
 from tallymill.sources.parquet import write_parquet
-from tallymill.sources.raw_csv import decode_files, profile_headers
+from tallymill.sources.raw_csv import decode_files, profile_headers, split_files
 from tallymill.streaming.distinct_specs import DistinctSpecsStream
 
+# Windows-1252 goes before Latin-1, which fits any bytes.
+UPLOAD_ENCODINGS = ("utf-8", "windows-1252", "latin-1")
+UPLOAD_TARGET = "Launched Price (UK)"
+
+_FITTED_COLUMNS = (TARGET, *CATEGORIES, *(name for name in MODEL_NUMBERS if name not in PRICE_COLUMNS))
+
 
 def _model_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The sheet cleaned for modelling, or some columns of it, checkpointed for several passes."""
-    return checkpoint(phone_model_clean(spark, data_dir).select(*columns or "*"))
+    """The sheet cleaned for modelling, or some columns of it, stored for several passes."""
+    return materialize(phone_model_clean(spark, data_dir).select(*columns or "*"))
 
 
 def spec_files_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +58,7 @@ def spec_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spec_files_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column found in any delivered file, with its inferred type and its gaps."""
-    return profile_headers(SPEC_FILES.read(spark, data_dir))
+    return profile_headers(split_files(SPEC_FILES.read(spark, data_dir)))
 
 
 def spec_files_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +77,32 @@ def phone_price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_model.run_price_model(spark, SPEC_FILES.path(data_dir), scratch_path(spark, "price-model"))
 
 
+def spec_files_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered and uploaded records that ingesting sets aside, with their file, number and reason."""
+    delivered, uploaded = (
+        uploads.rejected_records(spark, table.path(data_dir)).select(F.lit(table.name).alias("source_table"), "*")
+        for table in (SPEC_FILES, SPEC_UPLOADS)
+    )
+    return delivered.union(uploaded)
+
+
+def upload_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers and sound records of all uploaded files as lists of cells, from the table they went into."""
+    return uploads.load_uploads(spark, SPEC_UPLOADS.path(data_dir), scratch_path(spark, "uploads"), UPLOAD_ENCODINGS)
+
+
+def upload_explore_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explore the uploaded files and return the summary of every measure and price that they have."""
+    out_dir = scratch_path(spark, "exploration")
+    return uploads.explore_uploads(spark, SPEC_UPLOADS.path(data_dir), out_dir, UPLOAD_ENCODINGS)
+
+
+def upload_price_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model the UK price from the uploaded files and return every record's prediction and the test error."""
+    out_dir = scratch_path(spark, "price-model")
+    return uploads.model_uploads(spark, SPEC_UPLOADS.path(data_dir), out_dir, UPLOAD_ENCODINGS, UPLOAD_TARGET)
+
+
 def phone_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five lines of the sheet."""
     return preview(PHONE_SPECS.read(spark, data_dir), SHEET_KEY)
@@ -132,7 +165,7 @@ def phone_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_box_by_company_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A box plot of the parsed price for every company and market, from approximate quartiles."""
     named = PHONE_SPECS.read(spark, data_dir).select("company_name", *PRICE_COLUMNS)
-    parsed = checkpoint(parse_numbers(named.where("company_name IS NOT NULL")))
+    parsed = materialize(parse_numbers(named.where("company_name IS NOT NULL")))
     prices = parsed.unpivot("company_name", list(PRICE_COLUMNS), "column_name", "price")
     return quartiles.box_stats(prices, "price", ["company_name", "column_name"], exact=False)
 
@@ -254,17 +287,17 @@ def phone_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_regression_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price model fitted on the whole sheet."""
-    return fit_price_model(_model_rows(spark, data_dir)).coefficients()
+    return fit_price_model(_model_rows(spark, data_dir, *_FITTED_COLUMNS)).coefficients()
 
 
 def price_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features of the price model with the largest absolute coefficients."""
-    return regression.feature_importance(fit_price_model(_model_rows(spark, data_dir)))
+    return regression.feature_importance(fit_price_model(_model_rows(spark, data_dir, *_FITTED_COLUMNS)))
 
 
 def price_fit_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the price model fits the rows it was fitted on, for every company and over all."""
-    rows = _model_rows(spark, data_dir)
+    rows = _model_rows(spark, data_dir, *_FITTED_COLUMNS)
     kind = F.when(F.grouping("company_name") == 1, "all").otherwise("company").alias("group_kind")
     fits = fit_price_model(rows).predict(rows).rollup("company_name").agg(*regression.fit_metrics(TARGET), kind)
     return fits.where("mse IS NOT NULL").select("group_kind", *fits.columns[:-1])
@@ -272,13 +305,14 @@ def price_fit_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual against predicted prices of the sheet's test fifth, by a model fitted on the other records."""
-    _, predictions = price_model.hold_out(_model_rows(spark, data_dir))
+    rows = _model_rows(spark, data_dir, *SHEET_KEY, *_FITTED_COLUMNS)
+    _, predictions = price_model.hold_out(rows, price_model.price_roles(rows))
     return regression.actual_vs_predicted(predictions.where("data_split = 'test'").drop("data_split"))
 
 
 def price_score_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price of every delivered record, as predicted by the model and fill values of the sheet."""
     sheet = clean_for_modelling(PHONE_SPECS.read(spark, data_dir))
-    model = fit_price_model(checkpoint(sheet.rows))
+    model = fit_price_model(materialize(sheet.rows.select(*_FITTED_COLUMNS)))
     scored = price_model.score_records(spec_files_ingest(spark, data_dir), model, sheet.fill_values)
     return scored.select(*FILE_KEY, "actual", "predicted", "gap")

@@ -1,12 +1,11 @@
 """Specification records, as one large sheet of text cells and as separately delivered CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.functions.numbers import to_integer
-from tallymill.sources.folders import scan_files
 from tallymill.sources.parquet import Table, write_parquet
-from tallymill.sources.raw_csv import read_records
+from tallymill.sources.raw_csv import read_records, split_files
 
 MARKETS = ("pakistan", "india", "china", "usa", "dubai")
 PRICE_COLUMNS = tuple(f"launched_price_{market}" for market in MARKETS)
@@ -27,29 +26,30 @@ DATA_SCHEMA = ", ".join(f"{name} string" for name in TEXT_COLUMNS) + ", launched
 
 PHONE_SPECS = Table("phone_specs", f"line_no bigint, {DATA_SCHEMA}")
 SPEC_FILES = Table("spec_files", "file_name string, arrived_at timestamp_ntz, file_bytes binary")
+SPEC_UPLOADS = Table("spec_uploads", "piece_id bigint, file_name string, piece_bytes binary")
 
 # What tells the records of the sheet, and of the files, apart and puts them in order. Neither is data.
 SHEET_KEY = ("line_no",)
 FILE_KEY = ("file_name", "record_no")
 
 
-def read_spec_files(spark: SparkSession, path: str) -> DataFrame:
-    """The delivered files at ``path``: a folder of CSV files, or a Parquet table that holds them."""
-    return scan_files(spark, path, "file_name")
-
-
-def spec_records(files: DataFrame) -> DataFrame:
-    """Every record of a table or stream of files, sound or not, with the fifteen data columns."""
-    records = read_records(files, DATA_COLUMNS)
+def spec_records(runs: DataFrame) -> DataFrame:
+    """Every record that ``raw_csv.split_files`` found, sound or not, with the fifteen data columns."""
+    records = read_records(runs, DATA_COLUMNS)
     return records.withColumn("launched_year", to_integer(F.col("launched_year")))
 
 
-def ingest_spec_files(files: DataFrame, path: str) -> DataFrame:
-    """Parse the files once into a table at ``path`` and return its accepted records.
+def store_records(records: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` with parsed records and return the accepted ones from it.
 
     They lie under ``status=accepted``. Rejected ones are set aside under ``status=rejected`` with their
     file, number, reason and text.
     """
     status = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("rejected")
-    written = write_parquet(spec_records(files).withColumn("status", status), path, partition_by="status")
-    return written.where(F.col("status") == "accepted").select(*FILE_KEY, *DATA_COLUMNS)
+    written = write_parquet(records.withColumn("status", status), path, partition_by="status")
+    return written.where(F.col("status") == "accepted").drop("reject_reason", "rejected_text", "status")
+
+
+def ingest_spec_files(files: DataFrame, path: str) -> DataFrame:
+    """Parse the files once into a table at ``path``, as :func:`store_records` does."""
+    return store_records(spec_records(split_files(files)), path)

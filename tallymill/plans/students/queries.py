@@ -77,5 +77,5 @@ def student_registry_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_registry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students that are left once the request log has been read as a stream."""
     job = StudentRegistryStream(_new_registry(spark, data_dir))
-    # The stored files are in no particular order, and only within a batch can requests be put in order.
+    # The stored files are in no particular order, so the job sorts all of them before it cuts its commits.
     return job.catch_up(STUDENT_REQUESTS.stream(spark, STUDENT_REQUESTS.path(data_dir), ALL_FILES))

@@ -1,35 +1,115 @@
-"""Whole files as the rows of a table or a stream: a name column and ``file_bytes``.
+"""Delivered files as the rows of a table or a stream.
 
-A path that ends in ``.parquet`` is a table of such rows, which is how to keep very many small files. Any
-other path is a folder tree, whose files are named by their path below it. Like all of Spark's file sources,
-reading a folder skips empty files and names that start with ``.`` or ``_``.
+A path that ends in ``.parquet`` is a table of files, which is how to keep very many small ones. Any other path
+is a folder tree, whose files are named by their path below it. Spark's file sources would skip the empty files
+there and all names that start with ``.`` or ``_``. So tasks list and read the tree through Arrow's file systems:
+local and mounted folders, S3, GCS, Azure and, with libhdfs, HDFS. The listing is a table and is never collected.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+import posixpath
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.sources import filesystem
-from tallymill.sources.parquet import Table, file_stream
+from tallymill.operators.arrow_stage import produce_rows
+from tallymill.parallel import core_count
+from tallymill.scratch import scratch_path
+from tallymill.sources import filesystem, parquet
+from tallymill.sources.csv_pieces import pieces_in_order
+from tallymill.sources.local import local_table
+from tallymill.sources.parquet import Table
+
+PIECE_BYTES = 4 << 20
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_BYTES_PER_TASK = 128 << 20
+_BYTES_TO_OPEN_A_FILE = 256 << 10
+
+_LISTING = Table("listing", "name string, path string, size bigint, modified bigint, is_folder boolean")
 
 
 def scan_files(spark: SparkSession, path: str, name_column: str) -> DataFrame:
-    """Every file at ``path``."""
+    """Every file at ``path``: its name and its ``file_bytes``. A filter on the name saves reading the others."""
     if _is_table(path):
         return _packed(name_column).scan(spark, path)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return _named_below(path, files, name_column)
+    return _with_content(_shared_out(list_files(spark, path)), path, name_column)
+
+
+def scan_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path``, of any size, in a form that ``raw_csv.split_files`` takes.
+
+    A table has ``file_name`` and either whole ``file_bytes``, or ``piece_bytes`` in the order of ``piece_id``.
+    """
+    if _is_table(path):
+        table = spark.read.parquet(path)
+        return pieces_in_order(table) if "piece_bytes" in table.columns else table.select("file_name", "file_bytes")
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(PIECE_BYTES)))
+    ranges = list_files(spark, path).where("size > 0").withColumn("part", starts)
+    sized = _shared_out(ranges.withColumn("size", F.least(F.col("size") - F.col("part"), F.lit(PIECE_BYTES))))
+    content = _read(filesystem.qualified(spark, path), F.col("part"))
+    return sized.select(F.col("name").alias("file_name"), "part", content.alias("piece_bytes"))
 
 
 def stream_files(
-    spark: SparkSession, path: str, name_column: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, name_column: str, files_per_batch: int | None = None, log_dir: str | None = None
 ) -> DataFrame:
-    """The files at ``path`` as a stream that takes up new ones oldest first."""
+    """The files at ``path`` as a stream that takes up new ones.
+
+    For a folder, the stream follows the log of arrivals in ``log_dir``, which a job must keep in order to resume.
+    The files that are there now are added to it; call :func:`note_arrivals` again while the stream runs.
+    """
     if _is_table(path):
         return _packed(name_column).stream(spark, path, files_per_batch)
-    reader = file_stream(spark, files_per_batch).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _named_below(path, reader.option("recursiveFileLookup", True).load(path), name_column)
+    if log_dir is None:
+        raise ValueError("a folder can only be streamed with a log_dir for its arrivals")
+    note_arrivals(spark, path, log_dir, files_per_batch)
+    arrivals = _LISTING.stream(spark, log_dir, files_per_batch=1)
+    return _with_content(arrivals.repartition(core_count(arrivals)), path, name_column)
+
+
+def note_arrivals(spark: SparkSession, path: str, log_dir: str, files_per_batch: int | None = None) -> None:
+    """Add the files of a folder that the log lacks to it, with one log file for each batch. Tables need no log."""
+    if _is_table(path):
+        return
+    new = list_files(spark, path, f"{log_dir}-listing")
+    if is_resumed := filesystem.exists(spark, log_dir):
+        new = new.join(_LISTING.scan(spark, log_dir), "name", "anti")
+    count, n_bytes = _work(new)
+    if count or not is_resumed:
+        batches = count / files_per_batch if files_per_batch else n_bytes / parquet.batch_bytes(spark)
+        oldest_first = new.repartitionByRange(max(1, math.ceil(batches)), "modified", "name")
+        oldest_first.write.option("maxRecordsPerFile", files_per_batch or 0).parquet(log_dir, "append")
+
+
+def list_files(spark: SparkSession, path: str, work_dir: str | None = None) -> DataFrame:
+    """The ``name``, ``path`` and ``size`` of every file below ``path``, listed by tasks one level at a time."""
+    root, work_dir = filesystem.qualified(spark, path), work_dir or scratch_path(spark, "listing")
+    if not filesystem.exists(spark, root):
+        raise FileNotFoundError(f"there is nothing at {path}")
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        files, top = _connect(root)
+        for folder in (name for batch in batches for name in batch["name"].to_pylist()):
+            itself = files.get_file_info(posixpath.join(top, folder) if folder else top)
+            found = [itself] if itself.is_file else files.get_file_info(FileSelector(itself.path))
+            # Hadoop keeps a checksum beside each local file that it writes.
+            checksums = {f".{entry.base_name}.crc" for entry in found}
+            for entry in found:
+                if entry.base_name not in checksums and entry.type in (FileType.File, FileType.Directory):
+                    name = posixpath.join(folder, entry.base_name)
+                    yield name, entry.path, entry.size, entry.mtime_ns, not entry.is_file
+
+    folders, levels = local_table(spark, [("",)], "name string"), []
+    while not folders.isEmpty():
+        levels.append(f"{work_dir}/level-{len(levels)}")
+        level = produce_rows(folders.repartition(core_count(folders)), entries, _LISTING.schema)
+        folders = parquet.write_parquet(level, levels[-1]).where("is_folder").select("name")
+    return spark.read.schema(_LISTING.schema).parquet(*levels).where("NOT is_folder")
 
 
 def _is_table(path: str) -> bool:
@@ -40,7 +120,35 @@ def _packed(name_column: str) -> Table:
     return Table("files", f"{name_column} string, file_bytes binary")
 
 
-def _named_below(root: str, files: DataFrame, name_column: str) -> DataFrame:
-    prefix = filesystem.qualified(files.sparkSession, root).rstrip("/") + "/"
-    name = F.substr("path", F.lit(len(prefix) + 1))
-    return files.select(name.alias(name_column), F.col("content").alias("file_bytes"))
+def _work(listing: DataFrame) -> tuple[int, int]:
+    count, n_bytes = listing.agg(F.count("*"), F.sum(F.col("size") + _BYTES_TO_OPEN_A_FILE)).first()
+    return count, n_bytes or 0
+
+
+def _shared_out(listing: DataFrame) -> DataFrame:
+    return listing.repartition(max(core_count(listing), _work(listing)[1] // _BYTES_PER_TASK))
+
+
+def _with_content(listing: DataFrame, path: str, name_column: str) -> DataFrame:
+    content = _read(filesystem.qualified(listing.sparkSession, path), F.lit(0))
+    return listing.select(F.col("name").alias(name_column), content.alias("file_bytes"))
+
+
+def _read(root: str, offset: Column) -> Column:
+    """Over a listing: ``size`` bytes of each file, from ``offset`` on."""
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        files, _ = _connect(root)
+        for wanted in (row for batch in batches for row in batch.to_pylist()):
+            with files.open_input_file(wanted["path"]) as file:
+                yield pa.array([file.read_at(wanted["size"], wanted["offset"])], pa.binary())
+
+    return F.arrow_udf(read, "binary")(F.struct("path", "size", offset.alias("offset")))
+
+
+def _connect(root: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a path as Hadoop spells it."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", root).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}{quote(path)}")

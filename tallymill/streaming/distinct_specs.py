@@ -8,27 +8,30 @@ from tallymill.operators.relations import count_by
 from tallymill.plans.phones.cleaning import NOT_AVAILABLE
 from tallymill.plans.phones.tables import DATA_COLUMNS, DATA_SCHEMA, FILE_KEY, spec_records
 from tallymill.sources.parquet import write_parquet
-from tallymill.streaming.job import AggregateJob
+from tallymill.sources.raw_csv import split_files
+from tallymill.sources.stored_table import Properties
+from tallymill.streaming.job import BatchJob
 
 
-class DistinctSpecsStream(AggregateJob):
-    """Stores each distinct record with its ``copy_count``, and rejected ones under ``out_dir/rejected``."""
+class DistinctSpecsStream(BatchJob):
+    """Keeps each distinct record with its ``copy_count``, and rejected ones under ``out_dir/rejected``.
 
-    def __init__(self, spark: SparkSession, out_dir: str) -> None:
-        super().__init__(spark, out_dir, f"{DATA_SCHEMA}, copy_count bigint", key=DATA_COLUMNS)
+    A batch appends the counts of its own records, and reading adds them up. So the job has no state, and a
+    batch costs the same however large the table has grown.
+    """
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        """Each rejected record forms a group of its own, so one pass over the files feeds both outputs."""
-        details = F.struct(*FILE_KEY, "reject_reason", "rejected_text")
-        rejection = F.when(F.col("reject_reason").isNotNull(), details).alias("rejection")
-        records = sentinels_to_null(spec_records(stream).select(*DATA_COLUMNS, rejection), [NOT_AVAILABLE])
-        return count_by(records, records.columns, "copy_count")
+    def __init__(self, spark: SparkSession, out_dir: str) -> None:
+        super().__init__(spark, out_dir, f"{DATA_SCHEMA}, copy_count bigint")
 
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
+    def commit(self, batch: DataFrame, batch_id: int, done: Properties) -> None:
+        records = spec_records(split_files(batch)).persist()
         try:
-            self.table.upsert(changed.where("rejection IS NULL"))
-            rejected = changed.where("rejection IS NOT NULL").select("rejection.*")
+            rejected = records.where("reject_reason IS NOT NULL").select(*FILE_KEY, "reject_reason", "rejected_text")
             write_parquet(rejected, f"{self.out_dir}/rejected/batch={batch_id}")
+            accepted = sentinels_to_null(records.where("reject_reason IS NULL").select(*DATA_COLUMNS), [NOT_AVAILABLE])
+            self.table.change(add=count_by(accepted, DATA_COLUMNS, "copy_count"), properties=done)
         finally:
-            changed.unpersist()
+            records.unpersist()
+
+    def current(self) -> DataFrame:
+        return self.table.read().groupBy(*DATA_COLUMNS).agg(F.sum("copy_count").alias("copy_count"))

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallymill.functions.dates import format_date
 from tallymill.plans.drones.dashboard import countable_reports
-from tallymill.streaming.job import AggregateJob
+from tallymill.streaming.job import LAST_BATCH, AggregateJob
 
 _SCHEMA = "period_start date, series_name string, period_label string, report_count bigint, total_count bigint"
-_LAST_BATCH = "last_batch"
 
 
 class DroneTotalsStream(AggregateJob):
@@ -28,7 +27,7 @@ class DroneTotalsStream(AggregateJob):
 
     def store(self, changed: DataFrame, batch_id: int) -> None:
         """Add the new reports to the stored totals, unless this batch did so before a stop."""
-        if self.table.properties().get(_LAST_BATCH) == batch_id:
+        if self.table.properties().get(LAST_BATCH) == batch_id:
             # The batch still has to be computed, or its state would not be saved.
             changed.write.format("noop").mode("overwrite").save()
             return
@@ -47,4 +46,4 @@ class DroneTotalsStream(AggregateJob):
                 F.sum("total_count").alias("total_count"),
             )
         )
-        self.table.replace(totals, {_LAST_BATCH: batch_id})
+        self.table.replace(totals, {LAST_BATCH: batch_id})

@@ -1,27 +1,23 @@
 """Labels for images as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from tallymill.operators.backbones import Backbone
 from tallymill.operators.classifier import SoftmaxHead
 from tallymill.plans.images.classification import label_images
-from tallymill.streaming.job import StreamJob
+from tallymill.sources.stored_table import Properties
+from tallymill.streaming.job import BatchJob
 
 _SCHEMA = "file_path string, readable boolean, predicted_class string, confidence double"
 
 
-class ImageLabelStream(StreamJob):
-    """Appends a row per image file to ``out_dir/labels``; Spark's file sink makes that exactly once."""
+class ImageLabelStream(BatchJob):
+    """Appends a row per image file to its table. Only a batch that would leave cores idle is shuffled."""
 
     def __init__(self, spark: SparkSession, out_dir: str, backbone: Backbone, head: SoftmaxHead) -> None:
-        super().__init__(spark, out_dir)
+        super().__init__(spark, out_dir, _SCHEMA)
         self.backbone = backbone
         self.head = head
 
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        labels = label_images(stream, self.backbone, self.head).drop("data_split", "class_name")
-        return labels.writeStream.format("parquet").option("path", f"{self.out_dir}/labels")
-
-    def current(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(f"{self.out_dir}/labels")
+    def commit(self, batch: DataFrame, batch_id: int, done: Properties) -> None:
+        self.table.change(add=label_images(batch, self.backbone, self.head), properties=done)

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallymill.session import is_local
-from tallymill.sources.stored_table import StoredTable
+from tallymill.sources.stored_table import Properties, StoredTable
+
+# The table property that names the last batch whose result is in the table.
+LAST_BATCH = "last_batch"
 
 # No row is ever too late for these jobs, so their state only grows and must not live on the heap.
 STATE_SETTINGS = {
@@ -47,13 +50,35 @@ class StreamJob(ABC):
         return self.current()
 
 
-class AggregateJob(StreamJob):
-    """Keeps a stored table current from a streaming aggregate, which merges a hot group before the shuffle."""
+class TableJob(StreamJob):
+    """A job whose result is the stored table ``out_dir/table``."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, schema: str, key: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, out_dir: str, schema: str, key: Sequence[str] = ()) -> None:
         super().__init__(spark, out_dir)
         self.table = StoredTable(spark, f"{out_dir}/table").create(schema, key)
 
+    def current(self) -> DataFrame:
+        return self.table.read()
+
+
+class BatchJob(TableJob):
+    """Keeps a stored table current without any other state, by committing each batch to it exactly once."""
+
+    @abstractmethod
+    def commit(self, batch: DataFrame, batch_id: int, done: Properties) -> None:
+        """Make the batch's one change to the table, together with the properties ``done``."""
+
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        def commit_once(batch: DataFrame, batch_id: int) -> None:
+            if self.table.properties().get(LAST_BATCH) != batch_id:
+                self.commit(batch, batch_id, {LAST_BATCH: batch_id})
+
+        return stream.writeStream.foreachBatch(commit_once)
+
+
+class AggregateJob(TableJob):
+    """Keeps a stored table current from a streaming aggregate, which merges a hot group before the shuffle."""
+
     @abstractmethod
     def aggregate(self, stream: DataFrame) -> DataFrame:
         """The aggregate to keep."""
@@ -65,9 +90,6 @@ class AggregateJob(StreamJob):
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         return self.aggregate(stream).writeStream.outputMode("update").foreachBatch(self.store)
 
-    def current(self) -> DataFrame:
-        return self.table.read()
-
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:

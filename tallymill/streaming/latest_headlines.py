@@ -5,27 +5,30 @@ from pyspark.sql import functions as F
 
 from tallymill.operators.pages import page_blocks, parse_pages
 from tallymill.plans.news.headlines import successful
-from tallymill.streaming.job import AggregateJob
+from tallymill.sources.parquet import write_parquet
+from tallymill.sources.stored_table import Properties
+from tallymill.streaming.job import BatchJob
 
-_SCHEMA = "url string, fetch_id bigint, blocks array<struct<text: string, link: string>>"
+_SCHEMA = "url string, fetched_at timestamp_ntz, fetch_id bigint, blocks array<struct<text: string, link: string>>"
 
 
-class LatestHeadlinesStream(AggregateJob):
+class LatestHeadlinesStream(BatchJob):
     """A url's current fetch is its latest successful one, the highest id on a tie.
 
-    The state picks that fetch before anything is parsed, so the many refetches of a front page cost no
-    parsing. The table has one row per url, which a newer fetch replaces even if it has no headlines.
+    The table has one row per url with that fetch's time, id and headlines, even if there are none. Only a fetch
+    that beats both the rest of its batch and the stored one is parsed, and no HTML outlives the next batch.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str) -> None:
         super().__init__(spark, out_dir, _SCHEMA, key=["url"])
 
-    def aggregate(self, stream: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("fetched_at", "fetch_id", "html")).alias("latest")
-        return successful(stream).groupBy("url").agg(latest).select("url", "latest.fetch_id", "latest.html")
-
-    def store(self, changed: DataFrame, batch_id: int) -> None:
-        self.table.upsert(parse_pages(changed))
+    def commit(self, batch: DataFrame, batch_id: int, done: Properties) -> None:
+        moment = F.struct("fetched_at", "fetch_id")
+        latest = successful(batch).groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "html")).alias("fetch"))
+        stored = self.table.read().select("url", moment.alias("stored"))
+        compared = latest.select("url", "fetch.*").join(stored, "url", "left")
+        newer = compared.where(F.col("stored").isNull() | (moment > F.col("stored"))).drop("stored")
+        self.table.upsert(parse_pages(write_parquet(newer, f"{self.out_dir}/to-parse")), done)
 
     def current(self) -> DataFrame:
         headlines = page_blocks(self.table.read(), "headline")

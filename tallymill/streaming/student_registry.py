@@ -1,17 +1,26 @@
 """The student table, kept current from a stream of requests."""
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallymill.parallel import core_count
 from tallymill.plans.students.registry import StudentRegistry
+from tallymill.plans.students.requests import REQUEST_ORDER
+from tallymill.sources.parquet import write_parquet
 from tallymill.streaming.job import StreamJob
 
+REQUESTS_PER_CORE = 1_000_000
+
 
 class StudentRegistryStream(StreamJob):
-    """Applies each batch as one commit. The registry skips what it has seen, be it a request or a batch.
+    """Applies requests in commits of bounded size. The registry skips what it has seen, so a stop loses one at most.
 
-    If batches follow the order of receipt, the result is that of applying the whole log at once. A request
-    that comes later than its place is applied when it comes, since ids that were given cannot change.
+    Files may hold their requests in any order, so a backlog is best taken up whole. It is then sorted into
+    consecutive slices that are committed one by one, and the result is that of applying the whole log at once. A
+    request that comes later than its place is applied when it comes, since ids that were given cannot change.
     """
 
     def __init__(self, registry: StudentRegistry) -> None:
@@ -19,7 +28,19 @@ class StudentRegistryStream(StreamJob):
         self.registry = registry
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(lambda requests, _batch_id: self.registry.apply(requests))
+        return stream.writeStream.foreachBatch(lambda requests, _batch_id: self._apply_in_slices(requests))
 
     def current(self) -> DataFrame:
         return self.registry.table.read()
+
+    def _apply_in_slices(self, requests: DataFrame) -> None:
+        cores = core_count(requests)
+        slices = math.ceil(requests.count() / (REQUESTS_PER_CORE * cores))
+        if slices <= 1:
+            self.registry.apply(requests)
+            return
+        ranged = requests.distinct().repartitionByRange(slices * cores, *REQUEST_ORDER)
+        numbered = ranged.withColumn("slice", F.floor(F.spark_partition_id() / cores))
+        backlog = write_parquet(numbered, f"{self.out_dir}/backlog", partition_by="slice")
+        for number in range(slices):
+            self.registry.apply(backlog.where(F.col("slice") == number).drop("slice"))

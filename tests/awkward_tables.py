@@ -11,7 +11,7 @@ from tallymill.plans.drones.dashboard import DRONE_REPORTS
 from tallymill.plans.images.classification import BACKBONE_FILTERS, IMAGE_FILES
 from tallymill.plans.logistics.tables import PERSONNEL, UNITS
 from tallymill.plans.news.headlines import NEWS_PAGES
-from tallymill.plans.phones.tables import PHONE_SPECS, SPEC_FILES
+from tallymill.plans.phones.tables import PHONE_SPECS, SPEC_FILES, SPEC_UPLOADS
 from tallymill.plans.students.registry import STUDENTS
 from tallymill.plans.students.requests import STUDENT_REQUESTS
 from tests.builders import noise, png, write_rows
@@ -111,6 +111,13 @@ def spec_file_rows() -> list[tuple]:
     return [(f"specs_{9 - number}.csv", at(number), content) for number, content in enumerate(files)]
 
 
+def upload_rows() -> list[tuple]:
+    """The same files in pieces of seven bytes, stored backwards."""
+    files = [(name, content) for name, _, content in spec_file_rows()]
+    pieces = [(name, content[start : start + 7]) for name, content in files for start in range(0, len(content) + 1, 7)]
+    return [(3 * number, *piece) for number, piece in enumerate(pieces)][::-1]
+
+
 STUDENT_ROWS = [
     (1, "", date(2017, 1, 1)),
     (2, ' "Ада" \\ \n', date(2020, 2, 29)),
@@ -220,6 +227,7 @@ def write_all(folder: Path) -> None:
         PERSONNEL: PERSONNEL_ROWS,
         PHONE_SPECS: phone_rows(),
         SPEC_FILES: spec_file_rows(),
+        SPEC_UPLOADS: upload_rows(),
         STUDENTS: STUDENT_ROWS,
         STUDENT_REQUESTS: REQUEST_ROWS,
         NEWS_PAGES: PAGE_ROWS,

@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -44,6 +44,24 @@ def split_records(text: str) -> Iterator[list[str] | None]:
         place += 2 if text.startswith("\r\n", place) else 1
 
 
+def read_cells(files: Iterable[tuple[str, bytes]], encodings: Sequence[str] = ("utf-8", "latin-1")) -> list[tuple]:
+    """File name, number, encoding, cells and reason of each header and record. A rejected one has no cells."""
+    rows = []
+    for name, content in files:
+        encoding = next(e for e in encodings if content.decode(e, "ignore") == content.decode(e, "replace"))
+        text = content.decode("utf-8-sig" if encoding == "utf-8" else encoding)
+        header, *lines = list(split_records(text)) or [None]
+        if header:
+            rows.append((name, 0, encoding, header, None))
+        for number, cells in enumerate(lines, 1):
+            if cells is None or len(cells) > len(header):
+                rows.append((name, number, encoding, None, "too_many_cells" if cells else "unclosed_quote"))
+            else:
+                values = [None if cell in ("", *MISSING_MARKERS) else cell for cell in cells] + [None] * len(header)
+                rows.append((name, number, encoding, values[: len(header)], None))
+    return rows
+
+
 def read_files(data_dir: str) -> Iterator[tuple[str, list[str], dict[int, dict | None]]]:
     """Each file's name, header and numbered records; a rejected record is ``None``."""
     for name, _, content in read_rows(data_dir, SPEC_FILES):
@@ -75,7 +93,7 @@ def distinct_records(data_dir: str) -> list[tuple]:
     return [(*row, copies) for row, copies in Counter(as_rows(records.mask(records == "Not available"))).items()]
 
 
-def _numbers(cells: pd.Series, remove: str = "(?!)", take: str = "(?s)(.*)") -> pd.Series:
+def numbers(cells: pd.Series, remove: str = "(?!)", take: str = "(?s)(.*)") -> pd.Series:
     text = cells.astype("string").str.replace(re.compile(remove), "", regex=True).str.extract(take)[0]
     return pd.to_numeric(text.astype(object), errors="coerce").astype(float).replace([np.inf, -np.inf], np.nan)
 
@@ -84,11 +102,11 @@ def explore_clean(records: pd.DataFrame) -> pd.DataFrame:
     kept = records.mask(records == "Not available", None).drop_duplicates(list(DATA_COLUMNS))
     measures = pd.DataFrame(
         {
-            "weight": _numbers(kept.mobile_weight, "[^0-9.]", "([0-9]+)"),
-            "ram_gb": _numbers(kept.ram, r"[g,\s]|GB"),
-            "screen_size_inches": _numbers(kept.screen_size, r"['\"\s]|inches"),
-            "battery_mah": _numbers(kept.battery_capacity, r"\s|mAh", "([0-9]+,?)"),
-            **{f"{m}_price": _numbers(kept[f"launched_price_{m}"], "PKR|INR|CNY|USD|AED|[, ]") for m in MARKETS},
+            "weight": numbers(kept.mobile_weight, "[^0-9.]", "([0-9]+)"),
+            "ram_gb": numbers(kept.ram, r"[g,\s]|GB"),
+            "screen_size_inches": numbers(kept.screen_size, r"['\"\s]|inches"),
+            "battery_mah": numbers(kept.battery_capacity, r"\s|mAh", "([0-9]+,?)"),
+            **{f"{m}_price": numbers(kept[f"launched_price_{m}"], "PKR|INR|CNY|USD|AED|[, ]") for m in MARKETS},
         }
     )
     return measures.fillna(measures.mean())
@@ -96,14 +114,14 @@ def explore_clean(records: pd.DataFrame) -> pd.DataFrame:
 
 def parse(records: pd.DataFrame) -> pd.DataFrame:
     return records.assign(
-        mobile_weight=_numbers(records.mobile_weight, "g"),
-        ram=_numbers(records.ram, r"[g,\s]|GB"),
-        front_camera=_numbers(records.front_camera, take="([0-9]+)"),
-        back_camera=_numbers(records.back_camera, take="([0-9]+)"),
-        battery_capacity=_numbers(records.battery_capacity, "mAh|,"),
-        screen_size=_numbers(records.screen_size, " inches"),
+        mobile_weight=numbers(records.mobile_weight, "g"),
+        ram=numbers(records.ram, r"[g,\s]|GB"),
+        front_camera=numbers(records.front_camera, take="([0-9]+)"),
+        back_camera=numbers(records.back_camera, take="([0-9]+)"),
+        battery_capacity=numbers(records.battery_capacity, "mAh|,"),
+        screen_size=numbers(records.screen_size, " inches"),
         launched_year=records.launched_year.astype(float),
-        **{name: _numbers(records[name], "[^0-9.]") for name in PRICE_COLUMNS},
+        **{name: numbers(records[name], "[^0-9.]") for name in PRICE_COLUMNS},
     )
 
 

@@ -5,13 +5,16 @@ import random
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
-from tallymill.sources import csv, raw_csv
+from tallymill.plans.logistics.tables import UNITS, load_csv, open_table
+from tallymill.sources import csv_pieces, raw_csv
 from tallymill.sources.csv import csv_scan, csv_scan_encoded, csv_sink
 from tallymill.sources.reports import export_reports, write_reports
 from tests.brute_force import specs
 from tests.builders import write_files
 from tests.helpers import assert_rows, partition_sizes, read_report, rows_of, settings
 
+FILES = "file_name string, file_bytes binary"
+UNITS_HEADER = "unit_id,unit_name,supplies_available,base_location"
 TEXTS = [" a ", 'say "hi"', '"', "a,b", "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#x", "\0", "é", "e\u0301", "NA"]
 
 
@@ -49,31 +52,48 @@ def test_declared_columns_are_found_by_name_and_must_fit(spark, tmp_path):
     assert rows_of(found) == [(7, "Ada")]
     with pytest.raises(SparkRuntimeException, match="extra must be int, but holds x"):
         csv_scan(spark, folder, "extra int").collect()
-    with pytest.raises(AnalysisException, match="absent"):
+    with pytest.raises(ValueError, match="has the column absent"):
         csv_scan(spark, folder, "absent int")
 
 
-@pytest.mark.parametrize(("cell", "is_split"), [('6.1"', True), ('"a,b"', True), ('"a\nb"', False)])
-def test_a_large_file_is_shared_among_tasks_if_that_cuts_no_record(spark, tmp_path, monkeypatch, cell, is_split):
-    monkeypatch.setattr(csv, "MAX_UNSPLIT_BYTES", 1000)
-    content = "id,text\n" + "".join(f"{n},{cell}\n" for n in range(1000))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        df = csv_scan(spark, write_files(tmp_path, [("a.csv", content.encode())]), "id int")
-        assert (len(partition_sizes(df)) > 1) == is_split
-        assert_rows(df, zip(range(1000)))
+@pytest.mark.parametrize(("split_bytes", "is_split"), [("1000", True), ("1g", False)])
+def test_a_file_with_quoted_line_breaks_is_read_alike_in_one_split_and_in_many(spark, tmp_path, split_bytes, is_split):
+    cells = {'6.1"': '6.1"', '"a,b"': "a,b", '"a\r\n7,""b"""': 'a\r\n7,"b"', '"' + "8,x\n" * 300 + '"': "8,x\n" * 300}
+    records = list(enumerate([*cells.items()] * 20))
+    content = "id,text\n" + "".join(f"{n},{cell}\n" for n, (cell, _) in records)
+    folder = write_files(tmp_path, [("a.csv", content.encode())])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert (len(partition_sizes(csv_pieces.scan_lines(spark, folder))) > 1) == is_split
+        assert_rows(csv_scan(spark, folder, "id int, text string"), [(n, text) for n, (_, text) in records])
+
+
+@pytest.mark.parametrize("ends", [["\n"] * 4, ["\r\n"] * 4, ["\r\n", "\n", "\n", "\r\n"], ["\n", "\r\n\r\n", "\r\n", ""]])
+def test_a_load_keeps_every_record_whatever_ends_the_lines(spark, tmp_path, ends):
+    lines = [UNITS_HEADER, '1,"a\r\nb",5,Київ', "  ", "2,c\rd,,"]
+    content = "".join(line + end for line, end in zip(lines, ends, strict=True))
+    loaded = load_csv(spark, UNITS, write_files(tmp_path / "in", [("a.csv", content.encode())]), str(tmp_path))
+    assert_rows(loaded, [(1, "a\r\nb", 5, "Київ"), (None, None, None, None), (2, "c\rd", None, None)])
+
+
+@pytest.mark.parametrize(("line", "reason"), [("2,b,5,x,surplus", "too_many_cells"), ('2,"b', "unclosed_quote")])
+def test_a_load_that_would_lose_cells_fails_and_keeps_the_table(spark, table, tmp_path, line, reason):
+    open_table(spark, UNITS, str(tmp_path)).replace(table(UNITS.schema, [(9, "old", 1, "x")]))
+    folder = write_files(tmp_path / "in", [("a.csv", f"{UNITS_HEADER}\n1,a,5,x\n{line}\n".encode())])
+    with pytest.raises(SparkRuntimeException, match=f"record 2 of .*a.csv is rejected: {reason}"):
+        load_csv(spark, UNITS, folder, str(tmp_path))
+    assert_rows(open_table(spark, UNITS, str(tmp_path)).read(), [(9, "old", 1, "x")])
 
 
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "latin-1"])
 def test_the_first_encoding_that_fits_is_used(spark, tmp_path, encoding):
     folder = write_files(tmp_path, [("a.csv", "Name\nplain\nMáx\n".encode(encoding))])
-    assert rows_of(csv_scan_encoded(spark, folder).select("Name")) == [("plain",), ("Máx",)]
+    assert_rows(csv_scan_encoded(spark, folder).select("Name"), [("plain",), ("Máx",)])
 
 
 def test_input_that_no_encoding_fits_is_refused(spark, tmp_path):
     euro = write_files(tmp_path / "euro", [("a.csv", b"Price\n\x80 5\n")])
-    with settings(spark, {"spark.sql.legacy.javaCharsets": "true"}):
-        assert rows_of(csv_scan_encoded(spark, euro, ["utf-8", "cp1252"])) == [("€ 5",)]
-    with pytest.raises(ValueError, match="none of the encodings"):
+    assert rows_of(csv_scan_encoded(spark, euro, ["utf-8", "cp1252"])) == [("€ 5",)]
+    with pytest.raises(SparkRuntimeException, match="none of the encodings .* decodes .*bad/a.csv"):
         csv_scan_encoded(spark, write_files(tmp_path / "bad", [("a.csv", b"a\n\x81\n")]), ["utf-8", "cp1252"])
 
 
@@ -98,14 +118,32 @@ def test_random_files_are_split_like_by_a_character_by_character_reader(table):
             values = None if reason else [cell or None for cell in [*cells, "", ""][:3]]
             expected.append((str(number), record_no, reason, values))
 
-    records = raw_csv.read_records(table("file_name string, file_bytes binary", files), ["a", "b", "c"])
+    records = raw_csv.read_records(raw_csv.split_files(table(FILES, files)), ["a", "b", "c"])
     sound_cells = "if(reject_reason IS NULL, array(a, b, c), NULL)"
     assert_rows(records.selectExpr("file_name", "record_no", "reject_reason", sound_cells), expected)
 
 
+@pytest.mark.parametrize("chunk_bytes", [1, 5, 1000])
+def test_where_a_file_is_cut_never_matters(table, like_a_cluster, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(csv_pieces, "CHUNK_BYTES", chunk_bytes)
+    rng, encodings = random.Random(chunk_bytes), ("utf-8", "windows-1252", "latin-1")
+    units = [text.encode() for text in ['"', '"', ",", ",", "\n", "\r\n", "\r", "x", " ", "é", "🌿", "\ufeff"]] * 3
+    files, pieces = [], []
+    for number in range(600):
+        start = rng.choice([b"", b"a,b\n", "\ufeff".encode()])
+        files.append((str(number), start + b"".join(rng.choices([*units, b"\x80", b"\xe9"], k=number % 20))))
+        cuts = sorted(rng.choices(range(len(files[-1][1]) + 1), k=3))
+        pieces += [(str(number), files[-1][1][a:b]) for a, b in zip([0, *cuts], [*cuts, None], strict=True)]
+    stored = table("piece_id long, file_name string, piece_bytes binary", [(n, *p) for n, p in enumerate(pieces)][::-1])
+
+    records = raw_csv.read_cells(raw_csv.split_files(csv_pieces.pieces_in_order(stored), encodings))
+    columns = "file_name", "record_no", "encoding_name", "if(reject_reason IS NULL, cells, NULL)", "reject_reason"
+    assert_rows(records.selectExpr(*columns), specs.read_cells(files, encodings))
+
+
 def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, table):
     files = [("large", "\n".join(["a", *map(str, range(1, 801))]).encode()), ("small", b"b,a\n0,1")]
-    records = raw_csv.read_records(table("file_name string, file_bytes binary", files), ["a"])
+    records = raw_csv.read_records(raw_csv.split_files(table(FILES, files)), ["a"])
     assert max(partition_sizes(records)) < 2 * 800 / spark.sparkContext.defaultParallelism
     expected = [("small", 1, "1"), *(("large", n, str(n)) for n in range(1, 801))]
     assert_rows(records.select("file_name", "record_no", "a"), expected)
@@ -114,7 +152,7 @@ def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, table):
 def test_very_long_cells_and_records_are_read_whole(table):
     long_cell = 'x"\n,' * 100_000
     content = 'a\n"' + long_cell.replace('"', '""') + '"\n' + "," * 100_000 + "\nlast"
-    records = raw_csv.read_records(table("file_name string, file_bytes binary", [("f", content.encode())]), ["a"])
+    records = raw_csv.read_records(raw_csv.split_files(table(FILES, [("f", content.encode())])), ["a"])
     assert_rows(records.select("a", "reject_reason"), [(long_cell, None), (None, "too_many_cells"), ("last", None)])
 
 
