@@ -2,12 +2,13 @@
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymill.operators.backbones import Backbone, OnnxNetwork, PatchFilters
 from tallymill.operators.classifier import SoftmaxHead
+from tallymill.operators.minibatches import BatchSchedule
 from tallymill.operators.training import Schedule
 from tallymill.plans.catalog import named_queries
 from tallymill.plans.drones.dashboard import DRONE_REPORTS, run_dashboard
@@ -17,10 +18,12 @@ from tallymill.plans.logistics.tables import PERSONNEL, UNITS
 from tallymill.plans.news.headlines import NEWS_PAGES, run_extraction
 from tallymill.plans.phones.explore import run_exploration
 from tallymill.plans.phones.price_model import run_price_model
+from tallymill.plans.phones.uploads import DEFAULT_TARGET, explore_uploads, load_uploads, model_uploads
 from tallymill.plans.students.registry import STUDENTS, StudentRegistry, run_registry
 from tallymill.plans.students.requests import STUDENT_REQUESTS
 from tallymill.session import build_session
-from tallymill.sources.folders import stream_files
+from tallymill.sources.encodings import DEFAULT_ENCODINGS
+from tallymill.sources.folders import note_arrivals, stream_files
 from tallymill.sources.parquet import ALL_FILES, write_parquet
 from tallymill.streaming.distinct_specs import DistinctSpecsStream
 from tallymill.streaming.drone_totals import DroneTotalsStream
@@ -33,6 +36,9 @@ from tallymill.streaming.unit_headcount import UnitHeadcountStream
 _FILES = "a folder of files, or a *.parquet table that holds them"
 _OWN_REPORT = "a further report over logistics_units and logistics_personnel; may be repeated"
 _BACKBONE = "the frozen model: an *.onnx file, or a Parquet table of patch filters"
+_ENCODINGS = "each file is read in the first of these that fits it"
+
+_SECONDS_BETWEEN_LISTINGS = 30
 
 
 def _logistics_reports(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -42,12 +48,27 @@ def _logistics_reports(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _explore_phones(spark: SparkSession, args: Namespace) -> DataFrame:
     """Profile, clean and summarise phone specification files."""
-    return run_exploration(spark, args.files, args.out)
+    return run_exploration(spark, args.files, args.out, args.encodings)
 
 
 def _model_prices(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fit and test a linear model of the launch price on phone specification files."""
-    return run_price_model(spark, args.files, args.out)
+    return run_price_model(spark, args.files, args.out, args.encodings)
+
+
+def _load_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load CSV files of any size and with any columns into a table of cells."""
+    return load_uploads(spark, args.files, args.out, args.encodings)
+
+
+def _explore_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Explore specification files with whichever price columns they have."""
+    return explore_uploads(spark, args.files, args.out, args.encodings)
+
+
+def _model_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit and test a linear model of any price column on the files' other columns."""
+    return model_uploads(spark, args.files, args.out, args.encodings, args.target)
 
 
 def _extract_news(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -68,7 +89,8 @@ def _apply_requests(spark: SparkSession, args: Namespace) -> DataFrame:
 def _train_classifier(spark: SparkSession, args: Namespace) -> DataFrame:
     """Train an image classifier on a frozen model and save that of the best epoch."""
     backbone = _load_backbone(spark, args.backbone)
-    return run_classifier_training(spark, args.images, backbone, args.out, Schedule(epochs=args.epochs))
+    schedule = BatchSchedule(args.epochs, args.batch_size) if args.batch_size else Schedule(args.epochs)
+    return run_classifier_training(spark, args.images, backbone, args.out, schedule)
 
 
 def _stream_headcounts(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -79,8 +101,7 @@ def _stream_headcounts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _stream_specs(spark: SparkSession, args: Namespace) -> DataFrame:
     """Keep a table of distinct specification records from arriving files."""
-    files = stream_files(spark, args.files, "file_name", args.files_per_batch)
-    return _follow(DistinctSpecsStream(spark, args.out), files, args)
+    return _follow_files(DistinctSpecsStream(spark, args.out), args.files, "file_name", args)
 
 
 def _stream_headlines(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -107,8 +128,7 @@ def _stream_requests(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream_labels(spark: SparkSession, args: Namespace) -> DataFrame:
     """Label arriving images with a saved classifier."""
     backbone, head = _load_backbone(spark, args.backbone), SoftmaxHead.load(spark, args.model)
-    images = stream_files(spark, args.images, "file_path", args.files_per_batch)
-    return _follow(ImageLabelStream(spark, args.out, backbone, head), images, args)
+    return _follow_files(ImageLabelStream(spark, args.out, backbone, head), args.images, "file_path", args)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -122,11 +142,20 @@ def _load_backbone(spark: SparkSession, path: str) -> Backbone:
     return PatchFilters.from_table(BACKBONE_FILTERS.scan(spark, path))
 
 
-def _follow(job: StreamJob, stream: DataFrame, args: Namespace) -> DataFrame:
-    job.start(stream, args.every).awaitTermination()
+def _follow(job: StreamJob, stream: DataFrame, args: Namespace, meanwhile: Callable = lambda: None) -> DataFrame:
+    query = job.start(stream, args.every)
+    while not query.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+        if args.every:
+            meanwhile()
     return job.current()
 
 
+def _follow_files(job: StreamJob, path: str, name_column: str, args: Namespace) -> DataFrame:
+    log_dir = f"{args.out}/arrivals"
+    files = stream_files(job.spark, path, name_column, args.files_per_batch, log_dir)
+    return _follow(job, files, args, lambda: note_arrivals(job.spark, path, log_dir, args.files_per_batch))
+
+
 def build_parser() -> ArgumentParser:
     """Each subcommand takes its name and help from the function that runs it."""
     parser = ArgumentParser(prog="tallymill", description="Reports, statistics and models on Spark.")
@@ -146,14 +175,21 @@ def build_parser() -> ArgumentParser:
         command.add_argument("--files-per-batch", type=int, metavar="N", help="the most to take up at once")
         return command
 
+    def csv_job(run) -> ArgumentParser:
+        command = job(run, files=_FILES)
+        command.add_argument("--encodings", nargs="+", default=DEFAULT_ENCODINGS, metavar="NAME", help=_ENCODINGS)
+        return command
+
     batch = job(_logistics_reports, units="the units as CSV", personnel="the personnel as CSV")
     batch.add_argument("--report", nargs=2, action="append", default=[], metavar=("NAME", "SQL"), help=_OWN_REPORT)
-    job(_explore_phones, files=_FILES)
-    job(_model_prices, files=_FILES)
+    for run in (_explore_phones, _model_prices, _load_uploads, _explore_uploads):
+        csv_job(run)
+    csv_job(_model_uploads).add_argument("--target", default=DEFAULT_TARGET, metavar="HEADER", help="the price column")
     job(_extract_news, fetches="the fetches as Parquet")
     job(_drone_dashboard, reports="the usage reports as Parquet")
     training = job(_train_classifier, images=_FILES, backbone=_BACKBONE)
     training.add_argument("--epochs", type=int, default=Schedule.epochs)
+    training.add_argument("--batch-size", type=int, metavar="N", help="update after every N images, not once an epoch")
     for kind, run in ((job, _apply_requests), (stream, _stream_requests)):
         registry = kind(run, requests="the requests as Parquet")
         registry.add_argument("--students", metavar="PATH", help="what a new registry starts from, as Parquet")

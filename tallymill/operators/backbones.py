@@ -11,13 +11,12 @@ from functools import cached_property
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tallymill.shipping import check_model_size
+
 Backbone = Callable[[Iterable[np.ndarray]], Iterable[np.ndarray]]
 
 PATCH_SIDE = 16
 
-# Every task holds the whole model. This many filters take 100 MB.
-MAX_FILTERS = 16_384
-
 
 @dataclass(frozen=True, eq=False)
 class PatchFilters:
@@ -30,11 +29,10 @@ class PatchFilters:
     @classmethod
     def from_table(cls, filters: DataFrame) -> "PatchFilters":
         """Load rows of ``filter_id``, ``bias`` and a ``kernel`` listed by channel, then row, then column."""
-        rows = sorted(filters.select("filter_id", "bias", "kernel").take(MAX_FILTERS + 1))
-        if len(rows) > MAX_FILTERS:
-            raise ValueError(f"a model of more than {MAX_FILTERS} filters is too large to send to every task")
-        kernels = np.array([row.kernel for row in rows]).reshape(len(rows), 3 * PATCH_SIDE**2)
-        return cls(tuple(row.filter_id for row in rows), kernels, np.array([row.bias for row in rows]))
+        check_model_size(filters.sparkSession, "the patch filters", filters.count() * 8 * (3 * PATCH_SIDE**2 + 2))
+        ids, biases, kernels = filters.select("filter_id", "bias", "kernel").toArrow().sort_by("filter_id").columns
+        weights = np.array(kernels.combine_chunks().flatten(), float).reshape(len(ids), 3 * PATCH_SIDE**2)
+        return cls(tuple(ids.to_pylist()), weights, np.array(biases, float))
 
     def __call__(self, images: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
         return map(self._features, images)
@@ -58,8 +56,10 @@ class OnnxNetwork:
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "OnnxNetwork":
-        """Load a self-contained model file, which the format limits to 2 GB."""
-        return cls(bytes(spark.read.format("binaryFile").load(path).first().content))
+        """Load a self-contained model file."""
+        file = spark.read.format("binaryFile").load(path)
+        check_model_size(spark, f"the network {path}", file.select("length").first().length)
+        return cls(bytes(file.first().content))
 
     def __call__(self, images: Iterable[np.ndarray]) -> Iterable[np.ndarray]:
         batch = np.array([image.astype(np.float32) for image in images])

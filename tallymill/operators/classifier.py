@@ -1,14 +1,16 @@
 """A linear softmax classifier over feature vectors: scoring with it, evaluating it and storing it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallymill.functions.evaluation import computed_once
 from tallymill.functions.names import quoted
-from tallymill.operators.arrow_stage import compute_columns
+from tallymill.shipping import check_model_size
 from tallymill.sources.local import local_table
 
 _MODEL_SCHEMA = "class_index int, class_name string, bias double, weights array<double>"
@@ -35,24 +37,35 @@ class SoftmaxHead:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SoftmaxHead":
         """The model that :meth:`save` stored at ``path``."""
-        rows = sorted(spark.read.schema(_MODEL_SCHEMA).parquet(path).collect())
+        stored = spark.read.schema(_MODEL_SCHEMA).parquet(path)
+        check_model_size(spark, f"the classifier {path}", 8 * (stored.agg(F.sum(F.size("weights"))).first()[0] or 0))
+        rows = sorted(stored.collect())
         weights, biases = np.array([row.weights for row in rows]), np.array([row.bias for row in rows])
         return cls(tuple(row.class_name for row in rows), weights, biases)
 
     def predict(self, df: DataFrame, features: str = "features") -> DataFrame:
         """Replace ``features`` by all classes' ``scores``, the ``predicted_class`` and its ``confidence``.
 
-        The first class wins a tie. All three are null for null features. Each row is scored on its own, so
-        equal features get equal results however they are batched.
+        The first class wins a tie. All three are null for null features. Equal features get equal results
+        however they are batched.
         """
         weights, biases = self.weights, self.biases
 
-        def score(vectors: list[list[float] | None]) -> list[dict]:
-            return [{} if v is None or not len(biases) else {"scores": weights @ v + biases} for v in vectors]
-
+        def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for start in range(0, len(batch), _ROWS_PER_BATCH):
+                    vectors = batch.slice(start, _ROWS_PER_BATCH)
+                    matrix = vectors.flatten().to_numpy().reshape(len(vectors) - vectors.null_count, weights.shape[1])
+                    # A matrix product would add up in an order that depends on a row's place in the batch.
+                    scores = np.einsum("rf,cf->rc", matrix, weights) + biases
+                    offsets = np.append(0, np.cumsum(vectors.is_valid())) * len(biases)
+                    yield pa.ListArray.from_arrays(offsets, scores.ravel(), mask=vectors.is_null())
+
+        scores = F.arrow_udf(score, "array<double>")(features) if len(biases) else F.lit(None).cast("array<double>")
         best = F.array_position("scores", F.col("_top")).cast("int")
         return (
-            compute_columns(df, [features], score, "scores array<double>", _ROWS_PER_BATCH)
+            df.withColumn("scores", computed_once(scores))
+            .drop(features)
             .withColumn("_top", F.array_max("scores"))
             .withColumn("predicted_class", F.element_at(_name_array(self.class_names), best))
             .withColumn("confidence", 1 / _relative_mass("scores", "_top"))
@@ -68,7 +81,10 @@ def label_of(class_name: Column, class_names: Sequence[str]) -> Column:
 def classification_metrics(
     df: DataFrame, scores: str = "scores", label: str = "label", by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group: ``row_count``, the mean cross-entropy ``loss`` and the ``accuracy`` of the top score."""
+    """Per group: ``row_count``, ``correct_count``, the mean cross-entropy ``loss`` and the ``accuracy``.
+
+    A row is correct if its label has the top score. One without a label is not, and has no loss.
+    """
     own = F.get(scores, label)
     loss = F.col("_top") + F.log(_relative_mass(scores, "_top")) - own
     correct = F.array_position(scores, F.col("_top")) == F.col(label) + 1
@@ -77,8 +93,9 @@ def classification_metrics(
         .groupBy(*map(quoted, by))
         .agg(
             F.count("*").alias("row_count"),
+            F.count_if(correct).alias("correct_count"),
             F.avg(loss).alias("loss"),
-            F.avg(correct.cast("int")).alias("accuracy"),
+            (F.count_if(correct) / F.nullif(F.count("*"), F.lit(0))).alias("accuracy"),
         )
     )
 

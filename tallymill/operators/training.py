@@ -5,17 +5,18 @@ needs. Here an epoch is one Adam update on the gradient over all training rows.
 features, and the same pass measures loss and accuracy, so only sums the size of the model are exchanged.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.operators.arrow_stage import ArraySummer
 from tallymill.operators.classifier import SoftmaxHead, label_of
+from tallymill.shipping import check_model_size
 from tallymill.sources.local import local_table
 
 PHASES = ("train", "val")
@@ -23,10 +24,8 @@ PHASES = ("train", "val")
 # Adam's decay rates for the mean and the square of the gradient, and the term that keeps steps finite.
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
-# Every task holds the whole head. With 2,048 features, this many classes take 160 MB.
-MAX_CLASSES = 10_000
-
-_CURVE_SCHEMA = "epoch int, phase string, row_count bigint, loss double, accuracy double, is_best boolean"
+_CURVE_SCHEMA = """epoch int, phase string, row_count bigint, update_count bigint, loss double, accuracy double,
+    is_best boolean"""
 
 
 @dataclass(frozen=True)
@@ -64,10 +63,48 @@ class Training:
     best: SoftmaxHead
     best_epoch: int
     history: Sequence[Measurement]
+    update_counts: Sequence[int]
+
+    @classmethod
+    def from_epochs(cls, epochs: Iterable[tuple[SoftmaxHead, Measurement, Measurement, int]]) -> Self:
+        """Follow epochs that each give their head, how it did on both phases, and their number of updates."""
+        history, update_counts, best_accuracy = [], [], -1.0
+        for head, on_train, on_val, updates in epochs:
+            history += [on_train, on_val]
+            update_counts += [updates, 0]
+            if (on_val.accuracy or 0.0) > best_accuracy:
+                best, best_epoch, best_accuracy = head, on_val.epoch, on_val.accuracy or 0.0
+        return cls(head, best, best_epoch, history, update_counts)
 
     def curves(self, spark: SparkSession) -> DataFrame:
         """The history as a table, with ``is_best`` on both rows of the best epoch."""
-        return local_table(spark, [(*m, m.epoch == self.best_epoch) for m in self.history], _CURVE_SCHEMA)
+        rows = [
+            (epoch, phase, row_count, updates, loss, accuracy, epoch == self.best_epoch)
+            for (epoch, phase, row_count, loss, accuracy), updates in zip(self.history, self.update_counts, strict=True)
+        ]
+        return local_table(spark, rows, _CURVE_SCHEMA)
+
+
+class Adam(NamedTuple):
+    """A row of weights and a last column of biases for each class, with the optimiser's running moments."""
+
+    steps: float
+    parameters: np.ndarray
+    momentum: np.ndarray
+    energy: np.ndarray
+
+    @classmethod
+    def at_zero(cls, classes: int, width: int) -> Self:
+        """The state before the first update."""
+        return cls(0, *np.zeros((3, classes, width + 1)))
+
+    def step(self, gradient: np.ndarray, rate: float) -> "Adam":
+        """The state after one more update."""
+        steps = self.steps + 1
+        momentum = BETA_1 * self.momentum + (1 - BETA_1) * gradient
+        energy = BETA_2 * self.energy + (1 - BETA_2) * gradient**2
+        direction = momentum / (1 - BETA_1**steps) / (np.sqrt(energy / (1 - BETA_2**steps)) + EPSILON)
+        return Adam(steps, self.parameters - rate * direction, momentum, energy)
 
 
 def fit_classifier(examples: DataFrame, schedule: Schedule = Schedule()) -> Training:
@@ -78,51 +115,75 @@ def fit_classifier(examples: DataFrame, schedule: Schedule = Schedule()) -> Trai
     The classes are those of the training rows, in code point order. Validation rows of any other class are
     left out, and no validation row influences the weights.
     """
-    class_names, width = _classes_and_width(examples)
-    labelled = examples.withColumn("label", label_of(F.col("class_name"), class_names)).dropna(subset="label")
-    columns = [name for name in ("features", "variant_features", "variant_epochs") if name in examples.columns]
-    cached = labelled.select((F.col("data_split") == "train").alias("is_train"), "label", *columns).persist()
+    class_names, width = classes_and_width(examples)
+    cached = labelled_rows(examples, class_names).persist()
     try:
-        return _descend(ArraySummer(cached), class_names, width, schedule)
+        return Training.from_epochs(_descend(ArraySummer(cached), class_names, width, schedule))
     finally:
         cached.unpersist()
 
 
-def _classes_and_width(examples: DataFrame) -> tuple[tuple[str, ...], int]:
+def classes_and_width(examples: DataFrame) -> tuple[tuple[str, ...], int]:
+    """The classes of the training rows in order, and the number of features, if their head is small enough."""
     training = examples.where("data_split = 'train' AND class_name IS NOT NULL")
-    widths = dict(training.groupBy("class_name").agg(F.max(F.size("features"))).take(MAX_CLASSES + 1))
-    if len(widths) > MAX_CLASSES:
-        raise ValueError(f"a head for more than {MAX_CLASSES} classes is too large to send to every task")
+    classes = training.groupBy("class_name").agg(F.max(F.size("features")).alias("width"))
+    size = classes.selectExpr("count(*) * 8 * (max(width) + 1) + sum(octet_length(class_name))").first()[0]
+    check_model_size(examples.sparkSession, "the classifier", size or 0)
+    widths = dict(classes.collect())
     return tuple(sorted(widths)), max(widths.values(), default=0)
 
 
-def _descend(rows: ArraySummer, class_names: tuple[str, ...], width: int, schedule: Schedule) -> Training:
-    centre, scale = _standardization(rows, width) if schedule.standardize else (np.zeros(width), np.ones(width))
-    parameters = np.zeros((len(class_names), width + 1))
-    momentum = energy = np.zeros_like(parameters)
-    gradient, _ = _evaluate(rows, parameters, centre, scale, epoch=0)
-    history, best, best_epoch, best_accuracy = [], None, 0, -1.0
+def labelled_rows(examples: DataFrame, class_names: Sequence[str], *more: Column) -> DataFrame:
+    """The examples of known classes as ``is_train``, ``label``, their features and variants, and ``more``."""
+    labelled = examples.withColumn("label", label_of(F.col("class_name"), class_names)).dropna(subset="label")
+    columns = [name for name in ("features", "variant_features", "variant_epochs") if name in examples.columns]
+    return labelled.select((F.col("data_split") == "train").alias("is_train"), "label", *columns, *more)
 
-    for epoch in range(1, schedule.epochs + 1):
-        momentum = BETA_1 * momentum + (1 - BETA_1) * gradient
-        energy = BETA_2 * energy + (1 - BETA_2) * gradient**2
-        step = momentum / (1 - BETA_1**epoch) / (np.sqrt(energy / (1 - BETA_2**epoch)) + EPSILON)
-        parameters = parameters - schedule.rate * step
 
-        gradient, (on_train, on_val) = _evaluate(rows, parameters, centre, scale, epoch)
-        history += [on_train, on_val]
-        weights = parameters[:, :-1] / scale
-        head = SoftmaxHead(class_names, weights, parameters[:, -1] - weights @ centre)
-        if (on_val.accuracy or 0.0) > best_accuracy:
-            best, best_epoch, best_accuracy = head, epoch, on_val.accuracy or 0.0
-    return Training(head, best, best_epoch, history)
+def assess(features: np.ndarray, labels: np.ndarray, parameters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over some rows: their number, loss and correct predictions, and the gradient of that loss."""
+    inputs, own = np.column_stack([features, np.ones(len(labels))]), (np.arange(len(labels)), labels)
+    scores = inputs @ parameters.T
+    shifted = scores - scores.max(axis=1, keepdims=True)
+    log_chances = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
+    errors = np.exp(log_chances)
+    errors[own] -= 1
+    return np.array([len(labels), -log_chances[own].sum(), np.sum(scores.argmax(axis=1) == labels)]), errors.T @ inputs
+
+
+def measurement(epoch: int, phase: str, figures: np.ndarray) -> Measurement:
+    """The means of the sums that :func:`assess` gives."""
+    count, loss, hits = figures[:3].tolist()
+    return Measurement(epoch, phase, int(count), loss / count if count else None, hits / count if count else None)
+
+
+def epoch_features(batch: pa.RecordBatch, width: int, epoch: int) -> np.ndarray:
+    """A batch's feature matrix, with variants in the rows that use them after ``epoch`` epochs."""
+    features = batch["features"].flatten().to_numpy().reshape(len(batch), width).copy()
+    if "variant_epochs" in batch.schema.names:
+        choices = batch["variant_epochs"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        chosen = choices[:, epoch % choices.shape[1]]
+        variants = batch["variant_features"].filter(chosen)
+        features[chosen] = variants.flatten().to_numpy().reshape(len(variants), width)
+    return features
+
+
+def _descend(rows: ArraySummer, class_names: tuple[str, ...], width: int, schedule: Schedule) -> Iterator[tuple]:
+    centre, scale = _standardization(rows, width) if schedule.standardize else (np.zeros(width), np.ones(width))
+    adam = Adam.at_zero(len(class_names), width)
+    gradient, _ = _evaluate(rows, adam.parameters, centre, scale, epoch=0)
+    for epoch in range(1, schedule.epochs + 1):
+        adam = adam.step(gradient, schedule.rate)
+        gradient, measurements = _evaluate(rows, adam.parameters, centre, scale, epoch)
+        weights = adam.parameters[:, :-1] / scale
+        yield SoftmaxHead(class_names, weights, adam.parameters[:, -1] - weights @ centre), *measurements, 1
 
 
 def _standardization(rows: ArraySummer, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The centre and scale of each feature over the training rows. A constant feature is not blown up."""
 
     def moments(batch: pa.RecordBatch) -> np.ndarray:
-        features = _features(batch, width, epoch=0)[batch["is_train"].to_numpy(zero_copy_only=False)]
+        features = epoch_features(batch, width, epoch=0)[batch["is_train"].to_numpy(zero_copy_only=False)]
         return np.concatenate([[len(features)], features.sum(axis=0), (features**2).sum(axis=0)])
 
     sums = rows.sum(moments, 1 + 2 * width)
@@ -137,32 +198,12 @@ def _evaluate(
     """One pass: the gradient for the next epoch, and how the parameters after ``epoch`` do on each phase."""
 
     def summand(batch: pa.RecordBatch) -> np.ndarray:
-        inputs = np.column_stack([(_features(batch, len(centre), epoch) - centre) / scale, np.ones(len(batch))])
+        features = (epoch_features(batch, len(centre), epoch) - centre) / scale
         labels, is_train = batch["label"].to_numpy(), batch["is_train"].to_numpy(zero_copy_only=False)
-        own = np.arange(len(batch)), labels
-        scores = inputs @ parameters.T
-        shifted = scores - scores.max(axis=1, keepdims=True)
-        log_chances = shifted - np.log(np.exp(shifted).sum(axis=1, keepdims=True))
-        figures = np.column_stack([np.ones(len(batch)), -log_chances[own], scores.argmax(axis=1) == labels])
-        errors = np.exp(log_chances)
-        errors[own] -= 1
-        pull = errors[is_train].T @ inputs[is_train]
-        return np.concatenate([figures[is_train].sum(axis=0), figures[~is_train].sum(axis=0), pull.ravel()])
-
-    totals, pull = np.split(rows.sum(summand, 6 + parameters.size), [6])
-    measurements = [
-        Measurement(epoch, phase, int(count), loss / count if count else None, hits / count if count else None)
-        for phase, (count, loss, hits) in zip(PHASES, totals.reshape(2, 3).tolist(), strict=True)
-    ]
-    return pull.reshape(parameters.shape) / max(measurements[0].row_count, 1), measurements
-
+        on_train, pull = assess(features[is_train], labels[is_train], parameters)
+        on_val, _ = assess(features[~is_train], labels[~is_train], parameters)
+        return np.concatenate([on_train, on_val, pull.ravel()])
 
-def _features(batch: pa.RecordBatch, width: int, epoch: int) -> np.ndarray:
-    """A batch's feature matrix, with variants in the rows that use them after ``epoch`` epochs."""
-    features = batch["features"].flatten().to_numpy().reshape(len(batch), width).copy()
-    if "variant_epochs" in batch.schema.names:
-        choices = batch["variant_epochs"].flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
-        chosen = choices[:, epoch % choices.shape[1]]
-        variants = batch["variant_features"].filter(chosen)
-        features[chosen] = variants.flatten().to_numpy().reshape(len(variants), width)
-    return features
+    *totals, pull = np.split(rows.sum(summand, 6 + parameters.size), [3, 6])
+    measurements = [measurement(epoch, phase, figures) for phase, figures in zip(PHASES, totals, strict=True)]
+    return pull.reshape(parameters.shape) / max(measurements[0].row_count, 1), measurements

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymill.operators.backbones import Backbone
 from tallymill.operators.classifier import SoftmaxHead, classification_metrics, label_of
 from tallymill.operators.images import class_index, embed_images, image_files, labelled_images, mirror_choice
+from tallymill.operators.minibatches import BatchSchedule, fit_in_batches
 from tallymill.operators.training import Schedule, Training, fit_classifier
 from tallymill.sources.folders import scan_files
 from tallymill.sources.parquet import Table, write_parquet
@@ -19,6 +20,9 @@ BACKBONE_FILTERS = Table("backbone_filters", "filter_id bigint, bias float, kern
 INBOX = "inbox/"
 MIRROR_SEED = 42
 
+# One update for each epoch, or one for each small batch.
+AnySchedule = Schedule | BatchSchedule
+
 
 @dataclass(frozen=True)
 class TrainedClassifier:
@@ -30,7 +34,7 @@ class TrainedClassifier:
 
 
 def train_classifier(
-    files: DataFrame, backbone: Backbone, out_dir: str, schedule: Schedule = Schedule()
+    files: DataFrame, backbone: Backbone, out_dir: str, schedule: AnySchedule = Schedule()
 ) -> TrainedClassifier:
     """Train a head on the frozen model's features and save that of the best epoch to ``out_dir/model``.
 
@@ -46,13 +50,14 @@ def train_classifier(
         .withColumnRenamed("mirrored_features", "variant_features")
         .withColumn("variant_epochs", F.transform(epochs, lambda epoch: mirror_choice(MIRROR_SEED, epoch)))
     )
-    training = fit_classifier(examples, schedule)
+    in_batches = isinstance(schedule, BatchSchedule)
+    training = fit_in_batches(examples, "file_path", schedule) if in_batches else fit_classifier(examples, schedule)
     training.best.save(files.sparkSession, f"{out_dir}/model")
     return TrainedClassifier(features, training, f"{out_dir}/model")
 
 
 def run_classifier_training(
-    spark: SparkSession, images_path: str, backbone: Backbone, out_dir: str, schedule: Schedule = Schedule()
+    spark: SparkSession, images_path: str, backbone: Backbone, out_dir: str, schedule: AnySchedule = Schedule()
 ) -> DataFrame:
     """Run :func:`train_classifier` on a folder, or a Parquet table of its files, and return the curves.
 
@@ -72,16 +77,19 @@ def run_classifier_training(
 
 
 def learning_curves(spark: SparkSession, training: Training) -> DataFrame:
-    """Loss and accuracy on the training and validation images after every epoch."""
+    """Updates, loss and accuracy on the training and validation images after every epoch."""
     return training.curves(spark).withColumnRenamed("row_count", "image_count")
 
 
 def validation_by_class(trained: TrainedClassifier) -> DataFrame:
-    """Loss and accuracy of the model, as loaded from storage, on the validation images of each class."""
+    """Loss and accuracy of the model, as loaded from storage, on the validation images of each class.
+
+    A class that the model does not know has no index and no loss, and none of its images is correct.
+    """
     head = SoftmaxHead.load(trained.features.sparkSession, trained.model_path)
-    label = label_of(F.col("class_name"), head.class_names).alias("label")
-    known = trained.features.where("readable AND data_split = 'val'").select("class_name", label, "features")
-    metrics = classification_metrics(head.predict(known.dropna(subset="label")), by=["class_name"])
+    index = label_of(F.col("class_name"), head.class_names).alias("class_index")
+    images = trained.features.where("readable AND data_split = 'val'").select("class_name", index, "features")
+    metrics = classification_metrics(head.predict(images), label="class_index", by=["class_name", "class_index"])
     return metrics.withColumnRenamed("row_count", "image_count")
 
 

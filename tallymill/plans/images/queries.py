@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallymill.operators import images
 from tallymill.operators.backbones import PatchFilters
 from tallymill.operators.classifier import SoftmaxHead
+from tallymill.operators.minibatches import BatchSchedule
 from tallymill.operators.training import Schedule, fit_classifier
 from tallymill.plans.images import classification
 from tallymill.plans.images.classification import BACKBONE_FILTERS, IMAGE_FILES, INBOX
@@ -91,13 +92,27 @@ def classifier_learning_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curves of plain Adam on unmirrored images, which any run repeats. The best head is saved."""
     training = fit_classifier(materialize(_embedded(spark, data_dir, _backbone(spark, data_dir))), PLAIN_ADAM)
     training.best.save(spark, scratch_path(spark, "best-head"))
-    return classification.learning_curves(spark, training)
+    return classification.learning_curves(spark, training).drop("update_count")
 
 
 def image_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the classifier, write its reports and return its learning curves."""
     backbone, out_dir = _backbone(spark, data_dir), scratch_path(spark, "classifier")
-    return classification.run_classifier_training(spark, IMAGE_FILES.path(data_dir), backbone, out_dir)
+    curves = classification.run_classifier_training(spark, IMAGE_FILES.path(data_dir), backbone, out_dir)
+    return curves.drop("update_count")
+
+
+def image_minibatch_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the classifier with an update for every 32 images, and return its learning curves."""
+    backbone, out_dir = _backbone(spark, data_dir), scratch_path(spark, "classifier")
+    return classification.run_classifier_training(spark, IMAGE_FILES.path(data_dir), backbone, out_dir, BatchSchedule())
+
+
+def classifier_validation_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loss and accuracy on each validation class, of a classifier that was saved and loaded again."""
+    files, out_dir = IMAGE_FILES.read(spark, data_dir), scratch_path(spark, "classifier")
+    trained = classification.train_classifier(files, _backbone(spark, data_dir), out_dir)
+    return classification.validation_by_class(trained)
 
 
 def classifier_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from tallymill.operators import arrow_stage, backbones, images
 from tallymill.operators.classifier import SoftmaxHead, classification_metrics
+from tallymill.operators.minibatches import BatchSchedule, fit_in_batches
 from tallymill.operators.training import Schedule, fit_classifier
+from tallymill.shipping import MAX_MODEL_BYTES_SETTING
 from tests.brute_force import images as brute_force
 from tests.builders import channel_mean_network, noise, png
-from tests.helpers import assert_rows
+from tests.helpers import assert_rows, settings
 
 FILES = "file_path string, file_bytes binary"
 EXAMPLES = "data_split string, class_name string, features array<double>"
@@ -71,11 +73,30 @@ def test_an_onnx_network_can_be_the_frozen_model(spark, files, tmp_path):
     assert (good.features, bad.features) == (pytest.approx(expected.mean(axis=(1, 2)), abs=1e-4), None)
 
 
-def test_a_filter_table_is_checked_before_it_is_sent_to_tasks(table, monkeypatch):
-    monkeypatch.setattr(backbones, "MAX_FILTERS", 1)
-    filters = table("filter_id int, bias float, kernel array<float>", [(n, 0.0, [0.0] * 768) for n in (1, 2)])
-    with pytest.raises(ValueError, match="too large"):
-        backbones.PatchFilters.from_table(filters)
+def test_one_setting_bounds_every_model_that_tasks_must_hold(spark, table, tmp_path):
+    filters = table("filter_id int, bias float, kernel array<float>", [(1, 0.0, [0.0] * 768)])
+    (tmp_path / "network.onnx").write_bytes(channel_mean_network())
+    SoftmaxHead(("a",), np.zeros((1, 9)), np.zeros(1)).save(spark, f"{tmp_path}/head")
+    loads = [
+        lambda: backbones.PatchFilters.from_table(filters),
+        lambda: backbones.OnnxNetwork.from_file(spark, f"{tmp_path}/network.onnx"),
+        lambda: SoftmaxHead.load(spark, f"{tmp_path}/head"),
+        lambda: fit_classifier(table(EXAMPLES, separable("train"))),
+    ]
+    for load in loads:
+        with settings(spark, {MAX_MODEL_BYTES_SETTING: "40"}), pytest.raises(ValueError, match="bytes in every task"):
+            load()
+
+
+def test_equal_features_get_equal_scores_wherever_they_stand(table):
+    rng = np.random.default_rng(0)
+    head = SoftmaxHead(tuple("abcde"), rng.normal(size=(5, 131)), rng.normal(size=5))
+    vectors = rng.normal(size=(3, 131))
+    rows = [(n % 4, vectors[n % 4].tolist() if n % 4 < 3 else None) for n in range(1025)]
+    df = table("kind int, features array<double>", rows)
+    scored = head.predict(df.coalesce(1)).union(head.predict(df.repartition(7))).distinct().orderBy("kind").collect()
+    assert [row.kind for row in scored] == [0, 1, 2, 3]
+    np.testing.assert_allclose([row.scores for row in scored[:3]], vectors @ head.weights.T + head.biases)
 
 
 def test_a_saved_head_predicts_as_before(spark, table, tmp_path):
@@ -86,7 +107,7 @@ def test_a_saved_head_predicts_as_before(spark, table, tmp_path):
 
     assert scored.collect() == head.predict(df).collect()
     assert_rows(scored.drop("scores"), [(0, "A", 0.5), (1, "A", 1.0), (None, None, None)])
-    assert_rows(classification_metrics(scored.dropna()), [(2, (math.log(2) + 1999) / 2, 0.5)])
+    assert_rows(classification_metrics(scored.dropna()), [(2, 1, (math.log(2) + 1999) / 2, 0.5)])
 
 
 def separable(split, flipped=False):
@@ -122,3 +143,28 @@ def test_without_training_rows_nothing_is_predicted(table):
     training = fit_classifier(examples, Schedule(epochs=1))
     assert [measurement.row_count for measurement in training.history] == [0, 0]
     assert training.best.predict(examples).where("predicted_class IS NOT NULL").isEmpty()
+
+
+def keyed(table, rows):
+    return table(f"id int, {EXAMPLES}", [(number, *row) for number, row in enumerate(rows)])
+
+
+def test_one_batch_of_all_rows_is_the_update_of_a_whole_epoch(table):
+    examples = keyed(table, separable("train")[1:] + separable("val"))
+    whole = fit_classifier(examples, Schedule(3, rate=0.001, standardize=False))
+    batched = fit_in_batches(examples, "id", BatchSchedule(3, batch_size=19))
+    np.testing.assert_allclose(batched.last.weights, whole.last.weights)
+    assert [m.loss for m in batched.history[1::2]] == pytest.approx([m.loss for m in whole.history[1::2]])
+    assert [m.loss for m in batched.history[::2]] == pytest.approx([math.log(2), *(m.loss for m in whole.history[:3:2])])
+
+
+def test_sequences_use_each_row_once_and_learn_nothing_from_validation_rows(spark, table):
+    rows = [("train", "ab"[n % 2], [n % 2 - 0.5, math.sin(n)]) for n in range(203)]
+    schedule = BatchSchedule(epochs=3, batch_size=10, rate=0.05, min_sequence_rows=100)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        alone = fit_in_batches(keyed(table, rows), "id", schedule)
+        together = fit_in_batches(keyed(table, rows + [("val", "a", [0.5, 0.0])] * 40), "id", schedule)
+    np.testing.assert_allclose(together.last.weights, alone.last.weights)
+    assert [m.row_count for m in together.history] == [203, 40] * 3
+    assert all(21 <= count <= 22 for count in together.update_counts[::2]) and not any(together.update_counts[1::2])
+    assert [m.accuracy for m in together.history[-2:]] == [1, 0]

@@ -28,6 +28,9 @@ def run(spark, awkward_dir, tmp_path, capsys):
     [
         ("explore-phones --files @spec_files", "screen_size_inches"),
         ("model-prices --files @spec_files", "test_mse"),
+        ("load-uploads --files @spec_uploads --encodings utf-8 cp1252", "encoding_name"),
+        ("explore-uploads --files @spec_uploads", "Launched Price (USA)"),
+        ("model-uploads --files @spec_uploads --target absent", "test_r2"),
         ("extract-news --fetches @news_pages", "A & B"),
         ("drone-dashboard --reports @drone_reports", "Q4 2022"),
         ("apply-requests --requests @student_requests", "second on a tie"),
@@ -46,7 +49,7 @@ def test_job_runs_and_shows_its_result(run, line, shown):
 
 def test_a_trained_classifier_labels_a_stream(run, tmp_path):
     inputs = "--images @image_files --backbone @backbone_filters"
-    assert run(f"train-classifier {inputs} --epochs 3")[0] == 0
+    assert run(f"train-classifier {inputs} --epochs 3 --batch-size 2")[0] == 0
     assert "синій" in run(f"stream-labels {inputs} --model {tmp_path}/train-classifier/model")[1]
 
 
