@@ -7,6 +7,7 @@ itself as navigation, advert, comment or the like is left out everywhere.
 """
 
 from collections import Counter
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -23,9 +24,14 @@ _HOST = r"^\s*(?:[^:/?#]+://|//)?(?:[^@/?#]*@)?([^:/?#]*)"
 # Elements that hold running text for the nearest ancestor that is not one of them.
 _TEXT_ELEMENTS = {*HEADINGS, "blockquote", "dd", "dl", "dt", "figcaption", "figure", "li", "ol", "p", "pre", "ul"}
 
-_MIN_PAGES_FOR_WORDING = 5
+# On how many pages constant text must stand before it is cut out of an article: in a box of its own, or otherwise.
+_PAGES_FOR_A_NOTICE, _PAGES_FOR_A_PARAGRAPH = 5, 10
+
 _MENU_LINK_SHARE = 0.9
-_WORDING_WEIGHT = 0.01
+_CONSTANT_TEXT_WEIGHT = 0.01
+
+# Comments follow the article and may outweigh it, so the first container with this share of the most prose wins.
+_ENOUGH_PROSE = 0.25
 
 
 class Entry(NamedTuple):
@@ -107,51 +113,71 @@ def _outline(page: Page) -> tuple:
 
 
 def _article(page: Page, template: dict[int, Entry]) -> list[Block]:
-    written = [block for block in page.blocks if _is_wording(block, page, template)]
-    wording, fixed = {block.position for block in written}, Counter()
-    for key, container in {(page.keys[block.position], _container(block).key) for block in written}:
-        fixed[container] += template[key].prose
-    body = _body(page, template, fixed)
-    region = _enclosing_article(body) or body
-    spans = [(element.first, element.last) for element in page.elements if element.key == region.key]
-    inside = {position for first, last in spans for position in range(first, last)}
-    # Where the wording outweighs the slots, the host's pages are copies of one article rather than of a template.
-    if body.key in template and 2 * fixed[body.key] > template[body.key].prose:
-        wording -= inside
-    blocks = [block for block in page.blocks if block.position not in wording]
+    constant = Counter()
+    for key, container in {(page.keys[block.position], _container(block).key) for block in page.blocks}:
+        if key in template:
+            constant[container] += template[key].prose
+    body = _body(page, template, constant)
+    region = _enclosing(body, "article") or body
+    inside = {position for part in _parts(region, page, template) for position in range(part.first, part.last)}
+
+    # Where constant text outweighs the slots, the host's pages are copies of one article rather than of a template.
+    copies = body.key in template and 2 * constant[body.key] > template[body.key].prose
+    blocks = [block for block in page.blocks if copies or not _is_wording(block, page, template)]
     kept = [block for block in blocks if block.position in inside and not _is_menu(_container(block), body, template)]
-    if not kept or region.tag == "article" or kept[0].element.tag == "h1":
+    if not kept or region.tag == "article" or any(map(_is_headline, kept)):
         return kept
-    return _opening(blocks, region) + kept
+    return sorted(kept + _frame(blocks, region), key=attrgetter("position"))
 
 
-def _is_wording(block: Block, page: Page, template: dict[int, Entry]) -> bool:
-    """Text that the template writes: all there ever is in its element, or found in every page of the host."""
-    text, element = template.get(page.keys[block.position]), template.get(block.element.key)
-    if text is None:
-        return False
-    fills_element = element is not None and element.class_id == text.class_id
-    return fills_element or text.pages == text.host_pages >= _MIN_PAGES_FOR_WORDING
-
-
-def _body(page: Page, template: dict[int, Entry], fixed: Counter) -> Element:
-    """The container with the most prose in its slots: on average if it is part of the template, else in this page."""
-    own = Counter()
+def _body(page: Page, template: dict[int, Entry], constant: Counter) -> Element:
+    """The container of the article's paragraphs, by the prose in its slots: over the host, or else in this page."""
+    own, by_role = Counter(), Counter()
     for block in page.blocks:
         own[_container(block).first] += len(block.text) - block.linked
+        by_role[_container(block).key] += len(block.text) - block.linked
 
     def prose(element: Element) -> float:
         if entry := template.get(element.key):
-            return (entry.prose - (1 - _WORDING_WEIGHT) * fixed.get(element.key, 0)) / entry.occurrences
-        return own.get(element.first, 0)
+            return (entry.prose - (1 - _CONSTANT_TEXT_WEIGHT) * constant.get(element.key, 0)) / entry.pages
+        return by_role.get(element.key, 0)
+
+    richest, headed = max(page.elements, key=prose), None
+    end = max(element.last for element in page.elements if element.key == richest.key)
+    if headlines := [block for block in page.blocks if block.position < end and _is_headline(block)]:
+        headline, headed = headlines[-1], _container(headlines[-1])
+        scope = _enclosing(headline.element, "article", "main") or page.elements[0]
+        following = [e for e in page.elements if e.first >= scope.first and headline.position < e.last <= scope.last]
+        enough = _ENOUGH_PROSE * max(map(prose, following))
+        richest = next(element for element in following if prose(element) >= enough)
+    return max((e for e in page.elements if e.key == richest.key), key=lambda e: (e is headed, own[e.first]))
+
+
+def _enclosing(element: Element | None, *tags: str) -> Element | None:
+    while element and element.tag not in tags:
+        element = element.parent
+    return element
 
-    return max(page.elements, key=prose)
 
+def _parts(region: Element, page: Page, template: dict[int, Entry]) -> list[Element]:
+    """The elements with the region's path that continue it, as sections or paragraphs do.
 
-def _enclosing_article(element: Element | None) -> Element | None:
-    while element and element.tag != "article":
-        element = element.parent
-    return element
+    They have roles of their own instead if the region holds a whole article, or if the template always writes the
+    same number of them without a class, like the cells of a layout.
+    """
+    alike, entry = [element for element in page.elements if element.key == region.key], template.get(region.key)
+    is_layout = entry and entry.pages >= _PAGES_FOR_A_NOTICE and entry.occurrences == len(alike) * entry.pages
+    is_whole = any(region.first < block.position < region.last for block in filter(_is_headline, page.blocks))
+    return [region] if region.tag != "section" and (is_whole or (is_layout and not region.labelled)) else alike
+
+
+def _is_wording(block: Block, page: Page, template: dict[int, Entry]) -> bool:
+    """Text that the template writes: all there ever is in its box, or found in every page of the host."""
+    text, box = template.get(page.keys[block.position]), template.get(_container(block).key)
+    if text is None:
+        return False
+    fills_box = box is not None and box.class_id == text.class_id and box.prose == text.prose
+    return (fills_box and text.pages >= _PAGES_FOR_A_NOTICE) or text.pages == text.host_pages >= _PAGES_FOR_A_PARAGRAPH
 
 
 def _is_menu(container: Element, body: Element, template: dict[int, Entry]) -> bool:
@@ -161,15 +187,17 @@ def _is_menu(container: Element, body: Element, template: dict[int, Entry]) -> b
     return entry.links > _MENU_LINK_SHARE * (entry.links + entry.prose)
 
 
-def _opening(blocks: list[Block], region: Element) -> list[Block]:
-    """The last headline before the region, with the paragraphs that follow it inside the region's parent."""
-    before = [block for block in blocks if block.position < region.first]
-    headlines = [block for block in before if block.element.tag == "h1" and not _is_masthead(block.element.parent)]
-    if not headlines:
-        return []
-    start = max(headlines[-1].position, region.parent.first)
-    return [headlines[-1], *(block for block in before if block.position > start and block.element.tag == "p")]
+def _is_headline(block: Block) -> bool:
+    """A first-level heading, unless it is the site's name in the header of the whole page."""
+    around = block.element.parent
+    return block.element.tag == "h1" and not (around.tag == "header" and around.parent.parent is None)
 
 
-def _is_masthead(element: Element) -> bool:
-    return element.tag == "header" and element.parent.parent is None
+def _frame(blocks: list[Block], region: Element) -> list[Block]:
+    """The last headline before the region, and the running text that the region's parent has after it."""
+    headlines = [block for block in blocks if block.position < region.first and _is_headline(block)]
+    if not headlines or region.parent.parent is None:
+        return headlines[-1:]
+    later = (block for block in blocks if block.position > headlines[-1].position)
+    running = (block for block in later if block.linked < _MENU_LINK_SHARE * len(block.text))
+    return [headlines[-1], *(block for block in running if _container(block) is region.parent)]

@@ -35,9 +35,10 @@ _ENDED_BY = {
 
 # Words in a class, id or role that commonly mark what surrounds an article.
 _FURNITURE_WORDS = set(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header masthead menu nav navbar navigation newsletter notice pagination popup
-    promo related replies share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads adv advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright foot footer gdpr header masthead menu modal nav
+    navbar navigation newsletter notice pager pagination popup promo recommended related replies reply share
+    sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar""".split()
 )
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
@@ -66,6 +67,7 @@ class Element:
     key: int
     parent: "Element | None"
     furniture: bool
+    labelled: bool
     first: int
     last: int = 0
 
@@ -104,7 +106,7 @@ def tokenize(source: str) -> Page:
 
 class _Reader:
     def __init__(self) -> None:
-        self._open = Element("", START, None, False, 0)
+        self._open = Element("", START, None, False, False, 0)
         self._page = Page([START], [self._open])
         self._depths = dict.fromkeys([*_BLOCKS, ""], 0)
         self._texts: list[str] = []
@@ -148,7 +150,7 @@ class _Reader:
             role = " ".join([tag, *labels])
             furniture = furniture or not _FURNITURE_WORDS.isdisjoint(labels) or bool(_HIDDEN.search(attributes))
         key = xxh3_64_intdigest(role.encode(), self._open.key) & _KEY_BITS
-        self._open = Element(tag, key, self._open, furniture, len(self._page.keys))
+        self._open = Element(tag, key, self._open, furniture, role != tag, len(self._page.keys))
         self._page.elements.append(self._open)
         self._page.keys.append(key)
         self._depths[tag] += 1

@@ -1,5 +1,7 @@
 """Tokens, equivalence classes and templates, on sites whose markup does not say what is what."""
 
+from itertools import product
+
 import pytest
 
 from tallymill.llm.extraction import extract_main_text
@@ -80,3 +82,22 @@ def test_classes_must_be_ordered_and_nested():
     assert class_orders([1, 7, 0, 8, 7, 8, 2, 3], classes) == {1: (1, 2, 3), 2: (7, 8)}
     assert class_orders([1, 7, 2, 8, 3], classes) == {1: (1, 2, 3), 2: None}
     assert class_orders([1, 7, 8, 8, 7, 2, 3], classes) == {1: (1, 2, 3), 2: None}
+
+
+LAYOUTS = {
+    "cells": "<table><tr><td>{menu}</td><td><h1>{title}</h1><p>{first}<p>{second}</td><td>{other}</td></tr></table>",
+    "plain": "<div>{menu}</div><div><h1>{title}</h1><p>{first}</p><p>{second}</p></div><div><p>{other}</p></div>",
+    "boxes": '<div class="x">{menu}</div><div class="y"><h1>{title}</h1><div>{first}</div><div>{second}</div></div>',
+    "breaks": '<h1>{title}</h1><div class="y">{first}<br><br>{second}</div><div class="z"><p>{other}</p></div>',
+    "halves": '<main><h1>{title}</h1><div class="u"><p>{first}</div><div class="ad">{other}</div><div class="u">'
+    "<p>{second}</div></main>",
+}
+
+
+def test_articles_are_found_in_other_layouts(table):
+    rows = []
+    for (host, layout), number in product(LAYOUTS.items(), range(1, 7)):
+        title, first, second, other = (prose(100 * number + size, size) for size in (4, 9, 20, 60))
+        page = layout.format(menu=f"<a>{prose(number, 3)}</a>", title=title, first=first, second=second, other=other)
+        rows.append((f"http://{host}.test/{number}", page, f"{title}\n{first}\n{second}"))
+    assert_rows(extract_main_text(table(PAGES, [row[:2] for row in rows])).drop("n_chars"), rows)
