@@ -65,7 +65,8 @@ def remove_repeated_passages(
     route = Route(_RECORD, max(core_count(docs), math.ceil(total_bytes / bucket_bytes)), fan_out)
 
     intervals = materialize(_repeated_intervals(texts, window, route)).toDF(key, found)
-    joined = keyed.join(intervals, key, "left")
+    # The intervals grow with the corpus, and their size on disk says little about their size in memory.
+    joined = keyed.join(intervals.hint("merge"), key, "left")
     cut = annotate(joined, [text_bytes(text), F.col(found)], _cut, "n_words long, n_removed long, kept_text string")
     return cut.withColumn("removed", F.coalesce(found, F.array().cast(_INTERVALS))).drop(key, found)
 
