@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     so even a long chain takes few passes. Each pass is stored, so a lost executor costs at most one.
     """
     while True:
-        links = materialize(links.mapInArrow(_contract, LINKS).distinct())
+        # The stars depend on the order of the links, so they are stored before a repeated task could change them.
+        links = materialize(links.distinct().mapInArrow(_contract, LINKS))
         nodes = materialize(_smallest_neighbours(links))
         if nodes.where("parents > 0 AND degree > 1").count() == 0:
             return links
@@ -31,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             lookup = nodes.select(F.col("id").alias(end), F.col("smallest").alias(f"above_{end}"), "degree")
             links = join_lookup(links, lookup, end, "degree", F.col(other)).drop("degree")
         moved = F.when(F.col("parent") == F.col("above_node"), F.col("node")).otherwise(F.col("above_node"))
-        links = links.select(moved.alias("node"), F.col("above_parent").alias("parent")).hint("rebalance")
+        links = links.select(moved.alias("node"), F.col("above_parent").alias("parent"))
 
 
 def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

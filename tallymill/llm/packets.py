@@ -46,7 +46,8 @@ class Route:
 
     def _per_slot(self, packets: DataFrame, finish: Callable[[np.ndarray], pa.Table], schema: str) -> DataFrame:
         def run(slot: pa.Table) -> pa.Table:
-            return finish(self._unpack(slot["packet"].to_pylist()))
+            # Packets arrive in any order, but a repeated task has to send on the same ones as before.
+            return finish(self._unpack(sorted(slot["packet"].to_pylist())))
 
         return packets.groupBy("slot").applyInArrow(run, schema)
 

@@ -101,7 +101,9 @@ def _repeated_intervals(texts: DataFrame, window: int, route: Route) -> DataFram
         intervals = pa.StructArray.from_arrays(bounds, ["first_word", "end_word"])
         return pa.table({"doc": docs, "intervals": pa.ListArray.from_arrays(np.append(firsts, len(merged)), intervals)})
 
-    repeats = route.receive(texts.mapInArrow(hash_windows, PACKETS), count_windows, PACKETS)
+    # Sorted, the documents form the same chunks when a task is repeated after an executor was lost.
+    hashed = texts.sortWithinPartitions("doc").mapInArrow(hash_windows, PACKETS)
+    repeats = route.receive(hashed, count_windows, PACKETS)
     return route.receive(repeats, list_by_document, f"doc long, intervals {_INTERVALS}")
 
 

@@ -9,11 +9,12 @@ from tallymill.llm.bk_trees import Forest
 from tallymill.llm.components import LINKS, connected_components
 from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.repetition import RepetitionRules, apply_repetition_rules
-from tallymill.llm.simhash import drop_near_duplicates, key_masks, link_fingerprints
+from tallymill.llm.simhash import drop_near_duplicates, group_near_duplicates, key_masks, link_fingerprints
 from tallymill.llm.substrings import remove_repeated_passages
 from tests.helpers import assert_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ARTICLE, ITEMS, TEXTS, prose
+from tests.test_lost_executors import lose_executors
 
 DOCS = "doc_id long, text string"
 
@@ -69,7 +70,7 @@ def test_components_of_long_chains_and_a_hub(table, like_a_cluster):
 
 
 def test_one_row_of_each_group_stays(table):
-    rows = [(None, ARTICLE), (7, ARTICLE), (5, ARTICLE + " x"), (5, ARTICLE + " x"), (None, "alone"), (2, ""), (1, None)]
+    rows = [(None, ARTICLE), (7, ARTICLE), *[(5, ARTICLE + " x")] * 2, (None, "alone"), (2, ""), (1, None)]
     assert_rows(drop_near_duplicates(table(DOCS, rows)), [(5, ARTICLE + " x"), (None, "alone"), (1, None)])
 
 
@@ -86,10 +87,18 @@ def test_many_buckets_reached_in_several_shuffles_give_the_same_passages(table,
     draw = random.Random(5)
     rows = [(doc_id * 10**12, " ".join(draw.choices("abcde", k=draw.randint(0, 60)))) for doc_id in range(-60, 60)]
     cut = remove_repeated_passages(table(DOCS, rows).repartition(5), 6, bucket_bytes=200, fan_out=4)
-    found = [(row.doc_id, row.n_words, row.n_removed, brute_force.sha256(row.kept_text.strip())) for row in cut.collect()]
+    found = [(r.doc_id, r.n_words, r.n_removed, brute_force.sha256(r.kept_text.strip())) for r in cut.collect()]
     assert sorted(found) == brute_force.repeated_passages(rows, 6)
 
 
+@pytest.mark.parametrize("operator", [group_near_duplicates, remove_repeated_passages])
+def test_a_result_outlives_the_loss_of_all_executors(spark, table, like_a_cluster, operator):
+    result = operator(table(DOCS, TEXTS).repartition(3))
+    before = rows_of(result)
+    lose_executors(spark)
+    assert_rows(result, before)
+
+
 def test_hits_are_mapped_to_the_original_text(table):
     text = "«Über» WHAT is,\n the—x answer? It is... 42! Not 420."
     benchmark = table("item_id string, question string, answer string", [("q", "What is the—x", "it is 42")])
