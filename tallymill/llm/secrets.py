@@ -56,9 +56,10 @@ _DETECTORS = BASE_DETECTORS + FURTHER_DETECTORS
 _PLACEHOLDER_WORDS = r"(?i)example|sample|placeholder|changeme|dummy|redacted|your[_-]|xxxx"
 _MIN_BITS_PER_CHARACTER = 2.5
 
-_CANDIDATES = "array<struct<start: long, rank: int, end: long, kind: string, value_hash: binary, plausible: boolean>>"
-_FIELDS = ("kind", "start", "end", "verdict", "n_owners", "n_repositories")
-_SECRETS = "array<struct<kind: string, start: long, end: long, verdict: string, n_owners: long, n_repositories: long>>"
+_SPAN = "kind: string, start: long, end: long, value_start: long, value_end: long"
+_CANDIDATES = f"array<struct<{_SPAN}, rank: int, value_hash: binary, plausible: boolean>>"
+_SECRETS = f"array<struct<{_SPAN}, verdict: string, n_owners: long, n_repositories: long>>"
+_FIELDS = ("kind", "start", "end", "value_start", "value_end", "verdict", "n_owners", "n_repositories")
 
 
 def scan_secrets(
@@ -71,12 +72,13 @@ def scan_secrets(
     redact: Sequence[str] = (LIVE, EXAMPLE, PLACEHOLDER),
     marker: str = "<SECRET>",
 ) -> DataFrame:
-    """Add ``secrets`` and ``redacted_text``, in which ``marker`` replaces the secrets with a verdict in ``redact``.
+    """Add ``secrets`` and ``redacted_text``, in which ``marker`` replaces the values with a verdict in ``redact``.
 
-    A secret has a ``kind``, the code point offsets ``start`` and ``end`` of the whole match, the numbers
-    ``n_owners`` and ``n_repositories`` that hold its value anywhere in ``docs``, and a ``verdict``: an example
-    if both numbers reach their thresholds, else live if it looks random, else a placeholder. Each kind is matched
-    leftmost and without overlap, and the list is ordered by start and then by the order of the detectors.
+    A secret has a ``kind``, the code point offsets ``start`` and ``end`` of the whole match, ``value_start`` and
+    ``value_end``, the numbers ``n_owners`` and ``n_repositories`` that hold its value anywhere in ``docs``, and a
+    ``verdict``: an example if both numbers reach their thresholds, else live if it looks random, else a
+    placeholder. Each kind is matched leftmost and without overlap, and the list is ordered by start and then by the
+    order of the detectors.
 
     Null and empty texts have no secrets and stay as they are; long ones are scanned whole. All null owners count
     as one owner, and an owner's null repositories as one repository. Repeated rows each get their result but add
@@ -126,7 +128,7 @@ def _candidates(content: bytes) -> tuple:
             value = match[value_group]
             if len(value) >= min_length:
                 value_hash = hashlib.sha256("".join(value.split()).encode()).digest()
-                found.append((match.start(), rank, match.end(), kind, value_hash, _looks_random(value)))
+                found.append((kind, *match.span(), *match.span(value_group), rank, value_hash, _looks_random(value)))
     return (found,)
 
 
@@ -147,5 +149,6 @@ def _ownership(occurrences: DataFrame) -> DataFrame:
 
 def _replace(content: bytes, secrets: list[dict], marker: str) -> str:
     text = content.decode(errors="replace")
-    starts, ends = merge_intervals(*(np.array([secret[edge] for secret in secrets], int) for edge in ("start", "end")))
+    edges = (np.array([secret[edge] for secret in secrets], int) for edge in ("value_start", "value_end"))
+    starts, ends = merge_intervals(*edges)
     return marker.join(text[start:end] for start, end in zip([0, *ends], [*starts, len(text)], strict=True))
