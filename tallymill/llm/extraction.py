@@ -8,14 +8,13 @@ itself as navigation, advert, comment or the like is left out everywhere.
 
 from collections import Counter
 from operator import attrgetter
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymill.llm.markup import HEADINGS, Block, Element, Page, tokenize
 from tallymill.llm.rows import annotate, text_bytes, unused_name
-from tallymill.llm.templates import PAGES_PER_TASK, TemplateRules, deduce_templates
+from tallymill.llm.templates import PAGES_PER_TASK, Entry, TemplateRules, deduce_templates, token_table_reader
 from tallymill.operators.skew import join_lookup
 from tallymill.scratch import materialize
 
@@ -34,18 +33,6 @@ _CONSTANT_TEXT_WEIGHT = 0.01
 _ENOUGH_PROSE = 0.25
 
 
-class Entry(NamedTuple):
-    """A token of a template, with its totals over the host."""
-
-    key: int
-    class_id: int
-    pages: int
-    host_pages: int
-    occurrences: int
-    prose: int
-    links: int
-
-
 def extract_main_text(
     pages: DataFrame, rules: TemplateRules | None = None, url: str = "url", html: str = "html"
 ) -> DataFrame:
@@ -67,13 +54,10 @@ def extract_main_text(
         "keys array<long>, tokens array<struct<key: long, occurrences: int, prose: int, links: int>>",
     )
     deduced = deduce_templates(materialize(outlines.drop("source")), rules or TemplateRules())
-    numbers = F.flatten(F.transform("template", lambda entry: F.array(*(entry[name] for name in Entry._fields))))
-    templates = materialize(deduced.select("host", "rows", numbers).toDF(host, rows, template))
+    templates, read_template = materialize(deduced.toDF(host, rows, template)), token_table_reader(Entry._make)
 
-    def extract(source: bytes, flat: list[int] | None) -> tuple:
-        width = len(Entry._fields)
-        entries = {flat[at]: Entry(*flat[at : at + width]) for at in range(0, len(flat or ()), width)}
-        text = "\n".join(block.text for block in _article(_read(source), entries))
+    def extract(source: bytes, table: str | None) -> tuple:
+        text = "\n".join(block.text for block in _article(_read(source), read_template(table)))
         return text, len(text)
 
     joined = join_lookup(hosted, templates, host, rows, F.xxhash64(text_bytes(url), text_bytes(html)), PAGES_PER_TASK)
@@ -82,12 +66,17 @@ def extract_main_text(
 
 
 def _read(source: bytes) -> Page:
-    """A page without the blocks inside declared furniture. What wraps the headline or the main part is none."""
+    """A page without the blocks inside declared furniture.
+
+    What wraps a headline or the main part is no furniture, unless it is a small top-level box like a site's masthead.
+    """
     page = tokenize(source.decode(errors="replace"))
     wrappers = set()
     for element in reversed(page.elements[1:]):
         if element.tag in ("h1", "main") or element.first in wrappers:
-            element.furniture = element.tag in ("aside", "footer", "nav")
+            is_small = 2 * (element.last - element.first) < len(page.keys)
+            is_masthead = is_small and element.parent.parent is None and element.tag in ("div", "header")
+            element.furniture &= is_masthead or element.tag in ("aside", "footer", "nav")
             wrappers.add(element.parent.first)
     for element in page.elements[1:]:
         element.furniture |= element.parent.furniture
@@ -162,13 +151,18 @@ def _enclosing(element: Element | None, *tags: str) -> Element | None:
 def _parts(region: Element, page: Page, template: dict[int, Entry]) -> list[Element]:
     """The elements with the region's path that continue it, as sections or paragraphs do.
 
-    They have roles of their own instead if the region holds a whole article, or if the template always writes the
-    same number of them without a class, like the cells of a layout.
+    They have roles of their own instead if the region holds a whole article, or if they are the cells of a layout:
+    without a class, always equally many, and not under a common headline.
     """
     alike, entry = [element for element in page.elements if element.key == region.key], template.get(region.key)
-    is_layout = entry and entry.pages >= _PAGES_FOR_A_NOTICE and entry.occurrences == len(alike) * entry.pages
-    is_whole = any(region.first < block.position < region.last for block in filter(_is_headline, page.blocks))
-    return [region] if region.tag != "section" and (is_whole or (is_layout and not region.labelled)) else alike
+    if len(alike) == 1 or region.tag == "section":
+        return alike
+    headlines = [block for block in page.blocks if _is_headline(block)]
+    if any(region.first < headline.position < region.last for headline in headlines):
+        return [region]
+    is_fixed = entry and entry.pages >= _PAGES_FOR_A_NOTICE and entry.occurrences == len(alike) * entry.pages
+    is_headed = region.parent.parent and any(_container(headline) is region.parent for headline in headlines)
+    return [region] if is_fixed and not region.labelled and not is_headed else alike
 
 
 def _is_wording(block: Block, page: Page, template: dict[int, Entry]) -> bool:
@@ -188,9 +182,7 @@ def _is_menu(container: Element, body: Element, template: dict[int, Entry]) -> b
 
 
 def _is_headline(block: Block) -> bool:
-    """A first-level heading, unless it is the site's name in the header of the whole page."""
-    around = block.element.parent
-    return block.element.tag == "h1" and not (around.tag == "header" and around.parent.parent is None)
+    return block.element.tag == "h1"
 
 
 def _frame(blocks: list[Block], region: Element) -> list[Block]:

@@ -8,10 +8,11 @@ A class of tokens with one vector is part of the template if it is large, freque
 order, and each of its occurrences lies within a single slot of every stronger class, so that the classes nest.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymill.llm.rows import annotate
@@ -20,6 +21,8 @@ from tallymill.scratch import materialize
 
 PAGES_PER_TASK = 2_000
 
+_RECENT_HOSTS = 128
+
 # Two projections with factors below 2**24 leave room for 2**39 occurrences of a token in a 64-bit sum.
 _PROJECTIONS, _FACTOR_LIMIT = ("projection_1", "projection_2"), 1 << 24
 
@@ -34,13 +37,25 @@ class TemplateRules:
     max_invalid_share: float = 0.1
 
 
+class Entry(NamedTuple):
+    """A token of a template, with the number of ``pages`` that have it and its totals over the host."""
+
+    class_id: int
+    pages: int
+    host_pages: int
+    occurrences: int
+    prose: int
+    links: int
+
+
 def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
     """One row per host that has a template: ``host``, its number of ``rows`` in ``outlines``, and the ``template``.
 
     ``outlines`` is a stored table with a row per page: its ``host``, the ``keys`` of its tokens in order, and
     ``tokens``, which lists each distinct ``key`` with its ``occurrences`` and the characters of ``prose`` and
-    ``links`` that belong to it. A template lists the tokens of the valid classes with the ``class_id``, the
-    numbers of ``pages`` with the token and of ``host_pages``, and the totals of the other three over the host.
+    ``links`` that belong to it. For :func:`token_table_reader`, a template lists each token of a valid class
+    with its :class:`Entry`.
+
     Pages with the same tokens count once, so that copies of a page do not turn its content into template.
     """
     copies = outlines.withColumn("page", F.xxhash64("keys")).groupBy("host", "page", "keys", "tokens").count()
@@ -48,8 +63,22 @@ def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), F.sum("count").alias("rows"))
     members = materialize(_frequent_classes(pages, hosts, rules))
     valid = members.join(_invalid_classes(pages, members, rules), ["host", "class_id"], "anti")
-    entry = F.struct("key", "class_id", "pages", "host_pages", "occurrences", "prose", "links")
-    return valid.groupBy("host", "rows").agg(F.collect_list(entry).alias("template"))
+    return valid.groupBy("host", "rows").agg(_token_table(Entry._fields).alias("template"))
+
+
+def token_table_reader(make: Callable[[Iterable[int]], tuple]) -> Callable[[str | None], dict[int, tuple]]:
+    """A function from a host's table of tokens to their numbers by key. Recent tables are not read again."""
+    recent = {}
+
+    def read(table: str | None) -> dict[int, tuple]:
+        if table not in recent:
+            if len(recent) >= _RECENT_HOSTS:
+                recent.clear()
+            lines = map(str.split, (table or "").splitlines())
+            recent[table] = {int(key): make(map(int, numbers)) for key, *numbers in lines}
+        return recent[table]
+
+    return read
 
 
 def class_orders(keys: Iterable[int], classes: dict[int, tuple[int, int]]) -> dict[int, tuple[int, ...] | None]:
@@ -78,6 +107,11 @@ def class_orders(keys: Iterable[int], classes: dict[int, tuple[int, int]]) -> di
     return orders
 
 
+def _token_table(numbers: Sequence[str]) -> Column:
+    """Aggregate: one text with a line of numbers for each token, which is cheap to hand to every page."""
+    return F.listagg(F.concat_ws(" ", "key", *numbers), "\n")
+
+
 def _frequent_classes(pages: DataFrame, hosts: DataFrame, rules: TemplateRules) -> DataFrame:
     """The tokens of the large and frequent classes. A host has at most its mean page's tokens over ``min_share``."""
     factors = {name: F.pmod(F.xxhash64("page", F.lit(name)), F.lit(_FACTOR_LIMIT)) for name in _PROJECTIONS}
@@ -99,18 +133,13 @@ def _frequent_classes(pages: DataFrame, hosts: DataFrame, rules: TemplateRules)
 
 def _invalid_classes(pages: DataFrame, members: DataFrame, rules: TemplateRules) -> DataFrame:
     """The classes that have no single order in which they nest on nearly all of their pages."""
-
-    def check(keys: list[int], candidates: list[int]) -> tuple:
-        classes = dict(zip(candidates[0::3], zip(candidates[1::3], candidates[2::3], strict=True), strict=True))
-        return (list(class_orders(keys, classes).items()),)
-
-    triples = F.flatten(F.collect_list(F.array("key", "class_id", "size")))
-    candidates = materialize(members.groupBy("host", "host_pages").agg(triples.alias("candidates")))
-    joined = join_lookup(pages, candidates, "host", "host_pages", F.col("page"), PAGES_PER_TASK)
+    read_classes = token_table_reader(tuple)
+    candidates = members.groupBy("host", "host_pages").agg(_token_table(["class_id", "size"]).alias("candidates"))
+    joined = join_lookup(pages, materialize(candidates), "host", "host_pages", F.col("page"), PAGES_PER_TASK)
     checked = annotate(
         joined.where(F.col("candidates").isNotNull()),
         [F.col("keys"), F.col("candidates")],
-        check,
+        lambda keys, table: (list(class_orders(keys, read_classes(table)).items()),),
         "orders array<struct<class_id: int, order: array<long>>>",
     )
     votes = checked.select("host", F.inline("orders")).groupBy("host", "class_id", "order").count()

@@ -15,7 +15,8 @@ PAGES = "url string, html string"
 
 def unlabelled_page(number: int) -> tuple[str, str]:
     """A page and its article. Only its siblings reveal the template, and its comments may outweigh the article."""
-    title, paragraphs = prose(number, 5), [prose(100 * number + n, 3 if number == 4 else 40) for n in range(1 + number % 3)]
+    title = prose(number, 5)
+    paragraphs = [prose(100 * number + n, 3 if number == 4 else 40) for n in range(1 + number % 3)]
     if number % 2:
         paragraphs.append("A line that many authors like to quote.")
     comments = "".join(
@@ -54,7 +55,7 @@ def test_pages_without_siblings_rely_on_their_markup(table):
         long reader comment that goes on</p></article></section></article></main><footer>End</footer>""": (
             "Title\nLead\nPart\nA much longer linked text"
         ),
-        '<form><div class="has-sidebar"><h1>Wrapped</h1><p>Body</p><div class="sidebar">Side</div></div>': "Wrapped\nBody",
+        '<form><div class="has-sidebar"><h1>Wrapped</h1><p>Body</p><div class="sidebar">Side': "Wrapped\nBody",
         "<nav>Only</nav><footer>furniture</footer>": "",
         "<div>" * 5_000 + "Deep": "Deep",
     }
