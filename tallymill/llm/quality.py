@@ -26,7 +26,7 @@ from tallymill.llm.labelled import (
 from tallymill.llm.words import SECOND_BASE, RollingHash, hash_terms, word_bounds
 from tallymill.shipping import check_model_size, ship
 
-SAMPLE_BOUNDS = SampleBounds(rows=10_000, terms=1 << 14)
+SAMPLE_BOUNDS = SampleBounds(rows=10_000, terms=1 << 12)
 
 _MAX_EPOCHS = 40
 _TOLERANCE = 0.05
