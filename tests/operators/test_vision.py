@@ -155,7 +155,8 @@ def test_one_batch_of_all_rows_is_the_update_of_a_whole_epoch(table):
     batched = fit_in_batches(examples, "id", BatchSchedule(3, batch_size=19))
     np.testing.assert_allclose(batched.last.weights, whole.last.weights)
     assert [m.loss for m in batched.history[1::2]] == pytest.approx([m.loss for m in whole.history[1::2]])
-    assert [m.loss for m in batched.history[::2]] == pytest.approx([math.log(2), *(m.loss for m in whole.history[:3:2])])
+    before_each_update = [math.log(2), *(m.loss for m in whole.history[:3:2])]
+    assert [m.loss for m in batched.history[::2]] == pytest.approx(before_each_update)
 
 
 def test_sequences_use_each_row_once_and_learn_nothing_from_validation_rows(spark, table):

@@ -67,7 +67,9 @@ def test_a_file_with_quoted_line_breaks_is_read_alike_in_one_split_and_in_many(s
         assert_rows(csv_scan(spark, folder, "id int, text string"), [(n, text) for n, (_, text) in records])
 
 
-@pytest.mark.parametrize("ends", [["\n"] * 4, ["\r\n"] * 4, ["\r\n", "\n", "\n", "\r\n"], ["\n", "\r\n\r\n", "\r\n", ""]])
+@pytest.mark.parametrize(
+    "ends", [["\n"] * 4, ["\r\n"] * 4, ["\r\n", "\n", "\n", "\r\n"], ["\n", "\r\n\r\n", "\r\n", ""]]
+)
 def test_a_load_keeps_every_record_whatever_ends_the_lines(spark, tmp_path, ends):
     lines = [UNITS_HEADER, '1,"a\r\nb",5,Київ', "  ", "2,c\rd,,"]
     content = "".join(line + end for line, end in zip(lines, ends, strict=True))
