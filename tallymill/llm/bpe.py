@@ -7,6 +7,7 @@ little-endian unsigned 32-bit integers, which a training loader can map straight
 import base64
 import struct
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +38,11 @@ def encode_texts(
     pairs first. A null or empty text has no tokens, and a long text or piece is encoded whole, in linear time.
     Repeated rows each get their ids, an empty table stays empty, and columns with these names are replaced.
     """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must not have capturing groups")
-    encoder = ship(docs.sparkSession, read_ranks(docs.sparkSession, ranks_path), _PieceEncoder)
+    _check_pattern(pattern)
+    encoder = ship(docs.sparkSession, read_ranks(docs.sparkSession, ranks_path), partial(TextEncoder, pattern))
 
     def encode(content: bytes) -> tuple:
-        pieces = splitter.findall(content.decode(errors="replace"), concurrent=False)
-        ids = b"".join(map(encoder().__getitem__, pieces))
+        ids = encoder().encode(content)
         return ids if packed else np.frombuffer(ids, "<i4"), len(ids) // 4
 
     fields = f"token_ids {'binary' if packed else 'array<int>'}, n_tokens long"
@@ -62,15 +60,26 @@ def decode_tokens(tokens: DataFrame, ranks_path: str, token_ids: str = "token_id
     packed = isinstance(tokens.select(column(token_ids)).schema[0].dataType, BinaryType)
 
     def decode(value: bytes | list | None) -> tuple:
-        if not value:
-            return ("",)
-        ids = np.frombuffer(value, "<u4", len(value) // 4) if packed else [-1 if i is None else i for i in value]
-        chunks = (ids[start : start + _TOKENS_PER_CHUNK] for start in range(0, len(ids), _TOKENS_PER_CHUNK))
-        return ("".join(decoder().stream(chunks)),)
+        ids = _unpack(value or b"") if packed else [-1 if number is None else number for number in value or ()]
+        return (decoder().decode(ids),)
 
     return annotate(tokens, [column(token_ids)], decode, "decoded_text string")
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
+    """Add what :func:`encode_texts` adds, packed, and then :func:`decode_tokens`, within one Python step."""
+    _check_pattern(pattern)
+    ranks = read_ranks(docs.sparkSession, ranks_path)
+    both = ship(docs.sparkSession, ranks, lambda ranks: (TextEncoder(pattern, ranks), TokenDecoder(ranks)))
+
+    def there_and_back(content: bytes) -> tuple:
+        encoder, decoder = both()
+        ids = encoder.encode(content)
+        return ids, len(ids) // 4, decoder.decode(_unpack(ids))
+
+    return annotate(docs, [text_bytes(text)], there_and_back, "token_ids binary, n_tokens long, decoded_text string")
+
+
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
     """The rank of each token, which is also its id. Every single byte must be a token."""
     lines = (line.split() for line in read_tokenizer(spark, path).splitlines() if line.strip())
@@ -96,14 +105,24 @@ class TokenDecoder:
             yield characters.feed(self._tokens.take(ids).buffers()[2].to_pybytes())
         yield characters.finish()
 
+    def decode(self, ids: Sequence[int]) -> str:
+        """The whole text of some ids."""
+        starts = range(0, len(ids), _TOKENS_PER_CHUNK)
+        return "".join(self.stream(ids[start : start + _TOKENS_PER_CHUNK] for start in starts))
+
 
-class _PieceEncoder(dict):
+class TextEncoder(dict):
     """Maps a piece to its packed ids, and remembers what the transducer gave for recent short pieces."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
+    def __init__(self, pattern: str, ranks: Mapping[bytes, int]) -> None:
+        self._splitter = regex.compile(pattern)
         self._ranks = ranks
         self._transducer = MergeTransducer(ranks)
 
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of all pieces of a UTF-8 text."""
+        return b"".join(map(self.__getitem__, self._splitter.findall(text.decode(errors="replace"), concurrent=False)))
+
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
         rank = self._ranks.get(data)
@@ -113,3 +132,12 @@ class _PieceEncoder(dict):
         if len(data) <= _LONGEST_REMEMBERED_PIECE:
             self[piece] = ids
         return ids
+
+
+def _check_pattern(pattern: str) -> None:
+    if regex.compile(pattern).groups:
+        raise ValueError("the split pattern must not have capturing groups")
+
+
+def _unpack(ids: bytes) -> np.ndarray:
+    return np.frombuffer(ids, "<u4", len(ids) // 4)

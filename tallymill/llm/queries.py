@@ -7,7 +7,7 @@ can be compared; the operators themselves return the texts, spans and token ids.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymill.llm.bpe import decode_tokens, encode_texts
+from tallymill.llm.bpe import encode_and_decode
 from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.extraction import extract_main_text
 from tallymill.llm.quality import fit_quality, score_quality
@@ -102,8 +102,7 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of byte-level tokens in each document, with digests of their ids and of their decoded text."""
-    ranks = tokenizer_path(BYTE_RANKS)
-    decoded = decode_tokens(encode_texts(_documents(spark, data_dir), ranks, packed=True), ranks)
+    decoded = encode_and_decode(_documents(spark, data_dir), tokenizer_path(BYTE_RANKS))
     digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")]
     return decoded.select("doc_id", "n_tokens", *digests)
 

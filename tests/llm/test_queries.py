@@ -109,7 +109,7 @@ def test_classifiers_score_every_special_row(spark, special_dir, query, threshol
 
 @pytest.mark.parametrize(
     ("query", "python_steps"),
-    [(queries.benchmark_contamination, 1), (queries.repetition_verdicts, 1), (queries.token_round_trip, 2)],
+    [(queries.benchmark_contamination, 1), (queries.repetition_verdicts, 1), (queries.token_round_trip, 1)],
 )
 def test_row_by_row_queries_read_two_columns_and_join_nothing(spark, sample_dir, query, python_steps):
     plan = physical_plan(query(spark, sample_dir))
