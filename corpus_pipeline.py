@@ -8,11 +8,13 @@ In every stage a null text counts as empty, texts of any length are processed wh
 have any name, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymill.llm import queries
-from tallymill.llm.bpe import decode_tokens, encode_texts
+from tallymill.llm.bpe import encode_and_decode
 from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.secrets import scan_secrets
 from tallymill.llm.simhash import drop_near_duplicates
@@ -20,6 +22,7 @@ from tallymill.llm.tokenizer_files import tokenizer_path
 from tallymill.llm.toxicity import score_toxicity
 from tallymill.parallel import spread
 from tallymill.scratch import materialize
+from tallymill.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +55,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, the packed ``token_ids`` and whether they decode to the text again."""
-    ranks = tokenizer_path(queries.BYTE_RANKS)
-    decoded = decode_tokens(encode_texts(spread(docs.select("doc_id", "text")), ranks, packed=True), ranks)
+    decoded = encode_and_decode(spread(docs.select("doc_id", "text")), tokenizer_path(queries.BYTE_RANKS))
     round_trip = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     return decoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
@@ -78,3 +80,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _boxed(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole row as ``document``, where no result column can replace part of it."""
     return spread(docs).select(F.struct("*").alias("document"), "text", *inputs)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, redact and tokenize a corpus.")
+    parser.add_argument("--tables", required=True, metavar="PATH", help="holds documents, labels and benchmark")
+    parser.add_argument("--out", required=True, metavar="PATH", help="a new folder for the token ids, as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.out)
