@@ -20,8 +20,11 @@ def join_lookup(
     """Left-join ``rows`` to ``lookup``, dealing the rows of hot keys out over several tasks.
 
     ``lookup`` has one row per key, whose column ``weight`` says how many of ``rows`` have that key. It is
-    read twice, so it should be stored. ``spread_by`` is any value that differs among the rows of a key.
+    read twice, so it should be stored. ``spread_by`` is any value that differs among the rows of a key. A lookup
+    that is small enough for Spark to broadcast needs no salt, since the rows are then not shuffled at all.
     """
+    if _is_below_broadcast_threshold(lookup):
+        return rows.join(lookup, key, "left")
     salts, salt = (f"{name}_{uuid.uuid4().hex[:8]}" for name in ("salts", "salt"))
     needs = lookup.select(column(key), F.ceil(column(weight) / rows_per_salt).alias(salts))
     hottest = needs.where(F.col(salts) > 1).orderBy(F.desc(salts)).limit(MAX_SALTED_KEYS).collect()
@@ -32,3 +35,8 @@ def join_lookup(
     dealt = rows.join(hot, key, "left").withColumn(salt, F.pmod(F.xxhash64(spread_by), ways))
     copied = lookup.join(hot, key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), ways - 1)))
     return dealt.drop(salts).join(copied.drop(salts), [key, salt], "left").drop(salt)
+
+
+def _is_below_broadcast_threshold(df: DataFrame) -> bool:
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
