@@ -1,6 +1,5 @@
 """The merge transducer, streaming decoding and the cache of token counts."""
 
-import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
