@@ -15,8 +15,6 @@ from tallymill.shipping import check_model_size
 
 FOLDS = 3
 
-_TERMS = "terms array<long>, values array<float>"
-
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -68,20 +66,18 @@ def draw_sample(
     present = usable.join(texts.select("id").distinct(), "id", "left_semi")
     chosen = materialize(present.orderBy(F.xxhash64("id"), "id").limit(bounds.rows))
 
-    picked = texts.join(F.broadcast(chosen), "id").withColumn("draw", F.xxhash64("text"))
-    by_text = picked.repartition(2 * core_count(docs), "draw").groupBy("draw", "text")
+    by_text = texts.join(F.broadcast(chosen), "id").groupBy("text")
     distinct = by_text.agg(F.max("label").alias("label"), F.min(F.xxhash64("id")).alias("order"))
-    featurized = annotate(distinct.withColumn("fold", F.pmod("draw", F.lit(FOLDS))), [F.col("text")], featurize, _TERMS)
-    rows = materialize(featurized.drop("draw", "text"))
-
-    vocabulary, counts = _count_terms(rows, bounds.terms)
-    known = annotate(
-        rows,
-        [F.col("terms"), F.col("values")],
-        lambda terms, values: known_terms(vocabulary, np.array(terms, np.int64), np.array(values, np.float32)),
-        "columns array<int>, values array<float>",
-    )
-    table = _within(materialize(known.drop("terms")), bounds.entries).toArrow()
+    folded = distinct.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
+    rows = materialize(folded.repartition(2 * core_count(docs), "order"))
+
+    def encode(content: bytes) -> tuple:
+        return known_terms(vocabulary, *featurize(content))
+
+    terms = annotate(rows, [F.col("text")], lambda content: featurize(content)[:1], "terms array<long>")
+    vocabulary, counts = _count_terms(terms, *rows.selectExpr("count(*)", "count_if(label = 1)").first(), bounds.terms)
+    encoded = annotate(rows, [F.col("text")], encode, "columns array<int>, values array<float>")
+    table = _within(materialize(encoded.drop("text")), bounds.entries).toArrow()
     order = np.argsort(table["order"].to_numpy(), kind="stable").tolist()
     columns, values = ([table[name][row].values.to_numpy() for row in order] for name in ("columns", "values"))
     return Sample(vocabulary, counts, columns, values, *(table[name].to_numpy()[order] for name in ("label", "fold")))
@@ -139,9 +135,8 @@ def add_scores(docs: DataFrame, score: Callable[[bytes], float], threshold: floa
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def _count_terms(rows: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_terms(rows: DataFrame, n_rows: int, n_positive: int, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """Of the terms in two documents or more, those most associated with the label, and their counts."""
-    n_rows, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     cells = [F.count_if(2 * F.col("fold") + F.col("label") == cell).alias(f"n_{cell}") for cell in range(2 * FOLDS)]
     by_term = rows.select("fold", "label", F.explode("terms").alias("term")).groupBy("term")
     counted = by_term.agg(*cells).withColumns(
