@@ -103,16 +103,10 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, shard_size: int =
     by_part = dealt.withColumn("part", F.pmod(F.xxhash64("fingerprint"), F.col("parts"))).groupBy("shard", "part")
     forests = materialize(by_part.applyInArrow(_build_forest, "shard long, part long, parts long, forest binary"))
 
-    def sent_to(others: str, role: str, first: str, last: str) -> DataFrame:
-        partners = F.explode(F.sequence(F.expr(first), F.expr(last))).alias(f"{others}_part")
-        return forests.select("shard", F.col("part").alias(f"{role}_part"), partners, F.col("forest").alias(role))
-
-    searches = forests.agg(F.sum(F.col("part") + 1)).first()[0] or 0
-    tasks, meeting = max(core_count(distinct), searches // _SEARCHES_PER_TASK), ["shard", "tree_part", "query_part"]
-    trees = sent_to("query", "tree", "part", "parts - 1").repartition(tasks, *meeting)
-    queries = sent_to("tree", "query", "0", "part").repartition(tasks, *meeting)
-    met = trees.hint("merge").join(queries, meeting).select("tree", "query")
-    return met.mapInArrow(lambda batches: _search(batches, max_distance), LINKS)
+    searches = forests.selectExpr("forest AS tree", "forest AS query")
+    if meetings := forests.agg(F.sum("part")).first()[0]:
+        searches = searches.union(_meet_other_parts(forests, max(core_count(forests), meetings // _SEARCHES_PER_TASK)))
+    return searches.mapInArrow(lambda batches: _search(batches, max_distance), LINKS)
 
 
 def key_masks(size: int, max_distance: int) -> list[int]:
@@ -139,7 +133,7 @@ def _fingerprints(docs: DataFrame, shingle: int, doc_id: str, text: str) -> Data
 def _groups(prints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Each distinct fingerprint with its number of ``copies``, its group's smallest one as ``root``, and its id."""
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
-    links = link_fingerprints(distinct, max_distance, shard_size).hint("rebalance")
+    links = link_fingerprints(distinct, max_distance, shard_size)
     parents = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(parents, "fingerprint", "left").withColumn("root", F.coalesce("parent", "fingerprint"))
     members = materialize(rooted.drop("parent"))
@@ -153,6 +147,19 @@ def _build_forest(entries: pa.Table) -> pa.Table:
     return entries.select(["shard", "part", "parts"]).slice(0, 1).append_column("forest", [[forest.to_bytes()]])
 
 
+def _meet_other_parts(forests: DataFrame, tasks: int) -> DataFrame:
+    """Each part's ``tree`` beside each later part of its shard as the ``query``, spread evenly over tasks."""
+    meeting = ["shard", "earlier", "later"]
+    trees = forests.where("part < parts - 1").selectExpr(
+        "shard", "part AS earlier", "explode(sequence(part + 1, parts - 1)) AS later", "forest AS tree"
+    )
+    queries = forests.where("part > 0").selectExpr(
+        "shard", "explode(sequence(0, part - 1)) AS earlier", "part AS later", "forest AS query"
+    )
+    met = trees.repartition(tasks, *meeting).hint("merge").join(queries.repartition(tasks, *meeting), meeting)
+    return met.select("tree", "query")
+
+
 def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pair in zip(batch["tree"], batch["query"], strict=True):
