@@ -15,6 +15,9 @@ from tallymill.shipping import check_model_size
 
 FOLDS = 3
 
+# The best terms of each task meet in one, so their number must not grow with the session's partitions.
+_RANKING_TASKS = 8
+
 
 @dataclass(frozen=True)
 class SampleBounds:
@@ -145,7 +148,8 @@ def _count_terms(rows: DataFrame, n_rows: int, n_positive: int, max_terms: int)
             "positive": sum(F.col(f"n_{cell}") for cell in range(1, 2 * FOLDS, 2)),
         }
     )
-    strongest = counted.where("having >= 2").orderBy(_association(n_rows, n_positive).desc(), F.desc("having"), "term")
+    recurring = counted.where("having >= 2").coalesce(_RANKING_TASKS)
+    strongest = recurring.orderBy(_association(n_rows, n_positive).desc(), F.desc("having"), "term")
     terms, *counts = strongest.limit(max_terms).drop("having", "positive").toArrow().sort_by("term").columns
     return terms.to_numpy(), np.array([count.to_numpy() for count in counts]).reshape(FOLDS, 2, len(terms))
 
