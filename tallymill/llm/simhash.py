@@ -3,8 +3,9 @@
 One tree of all fingerprints would have to be visited in large part by every query. So the bits are cut into
 blocks: two fingerprints within the radius agree in all blocks but that many, and each choice of agreeing blocks
 gives a key under which they meet in one small tree. Trees are built on the executors, in shards of bounded size.
-A crowded key is dealt over several parts, and each part's tree is sent to the tasks of all other parts, so no
-link is lost and no task holds a whole group. Tasks return spanning links, never all pairs.
+A crowded shard is dealt over several parts, whose trees are broadcast to the tasks that search for the other
+parts, or shuffled to them beyond a checked size. So no link is lost and no task works on a whole group. Tasks
+return spanning links, never all pairs.
 """
 
 import math
@@ -27,6 +28,7 @@ from tallymill.scratch import materialize
 
 SEED = 42
 SHARD_SIZE = 1 << 14
+MAX_BROADCAST_BYTES = 32 << 20
 
 _TREE_SIZE = 2048
 _MAX_KEYS = 100
@@ -104,8 +106,10 @@ def link_fingerprints(distinct: DataFrame, max_distance: int, shard_size: int =
     forests = materialize(by_part.applyInArrow(_build_forest, "shard long, part long, parts long, forest binary"))
 
     searches = forests.selectExpr("forest AS tree", "forest AS query")
-    if meetings := forests.agg(F.sum("part")).first()[0]:
-        searches = searches.union(_meet_other_parts(forests, max(core_count(forests), meetings // _SEARCHES_PER_TASK)))
+    crowded = forests.where("parts > 1")
+    meetings, n_bytes = crowded.agg(F.sum("part"), F.sum(F.length("forest"))).first()
+    if meetings:
+        searches = searches.union(_meet_other_parts(crowded, meetings, n_bytes))
     return searches.mapInArrow(lambda batches: _search(batches, max_distance), LINKS)
 
 
@@ -147,17 +151,19 @@ def _build_forest(entries: pa.Table) -> pa.Table:
     return entries.select(["shard", "part", "parts"]).slice(0, 1).append_column("forest", [[forest.to_bytes()]])
 
 
-def _meet_other_parts(forests: DataFrame, tasks: int) -> DataFrame:
+def _meet_other_parts(crowded: DataFrame, meetings: int, n_bytes: int) -> DataFrame:
     """Each part's ``tree`` beside each later part of its shard as the ``query``, spread evenly over tasks."""
-    meeting = ["shard", "earlier", "later"]
-    trees = forests.where("part < parts - 1").selectExpr(
-        "shard", "part AS earlier", "explode(sequence(part + 1, parts - 1)) AS later", "forest AS tree"
+    tasks, meeting = max(core_count(crowded), meetings // _SEARCHES_PER_TASK), ["shard", "earlier", "later"]
+    trees = crowded.where("part < parts - 1").selectExpr("shard", "part AS earlier", "parts", "forest AS tree")
+    queries = (
+        crowded.where("part > 0")
+        .selectExpr("shard", "explode(sequence(0, part - 1)) AS earlier", "part AS later", "forest AS query")
+        .repartition(tasks, *meeting)
     )
-    queries = forests.where("part > 0").selectExpr(
-        "shard", "explode(sequence(0, part - 1)) AS earlier", "part AS later", "forest AS query"
-    )
-    met = trees.repartition(tasks, *meeting).hint("merge").join(queries.repartition(tasks, *meeting), meeting)
-    return met.select("tree", "query")
+    if n_bytes <= MAX_BROADCAST_BYTES:
+        return queries.join(F.broadcast(trees), ["shard", "earlier"]).select("tree", "query")
+    copies = trees.selectExpr("*", "explode(sequence(earlier + 1, parts - 1)) AS later").repartition(tasks, *meeting)
+    return queries.join(copies.hint("merge"), meeting).select("tree", "query")
 
 
 def _search(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,9 @@ def test_close_fingerprints_share_a_key_at_every_corpus_size(size, n_masks):
         assert any(mask & flipped == 0 for mask in masks)
 
 
-def test_crowded_keys_are_split_without_losing_a_link(table, like_a_cluster):
+@pytest.mark.parametrize("max_broadcast", [0, 1 << 20], ids=["trees shuffled", "trees broadcast"])
+def test_crowded_keys_are_split_without_losing_a_link(table, like_a_cluster, monkeypatch, max_broadcast):
+    monkeypatch.setattr("tallymill.llm.simhash.MAX_BROADCAST_BYTES", max_broadcast)
     values = clustered_fingerprints(600)
     links = rows_of(link_fingerprints(table("fingerprint long", zip(values)), 4, shard_size=48))
     assert brute_force.components(values, links) == brute_force.close_components(values, 4)
