@@ -11,19 +11,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType
 
 from tallymill.functions.names import column
+from tallymill.llm.pieces import SPLIT_PATTERN, Splitter
 from tallymill.llm.rows import annotate, text_bytes
 from tallymill.llm.tokenizer_files import read_tokenizer
 from tallymill.llm.transducer import MergeTransducer, Utf8Stream
 from tallymill.shipping import ship
 
-# The pieces that are encoded separately: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED_PIECE = 64
 _TOKENS_PER_CHUNK = 4096
@@ -38,8 +35,8 @@ def encode_texts(
     pairs first. A null or empty text has no tokens, and a long text or piece is encoded whole, in linear time.
     Repeated rows each get their ids, an empty table stays empty, and columns with these names are replaced.
     """
-    _check_pattern(pattern)
-    encoder = ship(docs.sparkSession, read_ranks(docs.sparkSession, ranks_path), partial(TextEncoder, pattern))
+    splitter = Splitter(pattern)
+    encoder = ship(docs.sparkSession, read_ranks(docs.sparkSession, ranks_path), partial(TextEncoder, splitter))
 
     def encode(content: bytes) -> tuple:
         ids = encoder().encode(content)
@@ -68,9 +65,9 @@ def decode_tokens(tokens: DataFrame, ranks_path: str, token_ids: str = "token_id
 
 def encode_and_decode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, text: str = "text") -> DataFrame:
     """Add what :func:`encode_texts` adds, packed, and then :func:`decode_tokens`, within one Python step."""
-    _check_pattern(pattern)
+    splitter = Splitter(pattern)
     ranks = read_ranks(docs.sparkSession, ranks_path)
-    both = ship(docs.sparkSession, ranks, lambda ranks: (TextEncoder(pattern, ranks), TokenDecoder(ranks)))
+    both = ship(docs.sparkSession, ranks, lambda ranks: (TextEncoder(splitter, ranks), TokenDecoder(ranks)))
 
     def there_and_back(content: bytes) -> tuple:
         encoder, decoder = both()
@@ -114,14 +111,14 @@ class TokenDecoder:
 class TextEncoder(dict):
     """Maps a piece to its packed ids, and remembers what the transducer gave for recent short pieces."""
 
-    def __init__(self, pattern: str, ranks: Mapping[bytes, int]) -> None:
-        self._splitter = regex.compile(pattern)
+    def __init__(self, splitter: Splitter, ranks: Mapping[bytes, int]) -> None:
+        self._splitter = splitter
         self._ranks = ranks
         self._transducer = MergeTransducer(ranks)
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of all pieces of a UTF-8 text."""
-        return b"".join(map(self.__getitem__, self._splitter.findall(text.decode(errors="replace"), concurrent=False)))
+        return b"".join(map(self.__getitem__, self._splitter.split(text.decode(errors="replace"))))
 
     def __missing__(self, piece: str) -> bytes:
         data = piece.encode()
@@ -134,10 +131,5 @@ class TextEncoder(dict):
         return ids
 
 
-def _check_pattern(pattern: str) -> None:
-    if regex.compile(pattern).groups:
-        raise ValueError("the split pattern must not have capturing groups")
-
-
 def _unpack(ids: bytes) -> np.ndarray:
     return np.frombuffer(ids, "<u4", len(ids) // 4)

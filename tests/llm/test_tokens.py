@@ -1,5 +1,9 @@
 """The merge transducer, streaming decoding and the cache of token counts."""
 
+import sys
+from itertools import batched
+
+import pytest
 import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,6 +63,20 @@ def test_arrays_of_ids_round_trip_with_another_vocabulary(table):
     )
 
 
+def test_every_character_is_split_as_tiktoken_splits_it(table):
+    """Behind a letter or a digit, the contraction is a piece of its own; behind a sign it loses its apostrophe."""
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000)
+    texts = ["'s".join(run) for run in batched(characters, 20_000)]
+    encoded = encode_texts(table(DOCS, enumerate(texts)), tokenizer_path("byte_bpe_multi_50k.tiktoken"), packed=True)
+    encode = byte_encoding(byte_ranks()).encode_ordinary
+    assert [row.doc_id for row in encoded.collect() if ids_of(row.token_ids) != encode(row.text)] == []
+
+
+def test_a_pattern_with_capturing_groups_is_refused(table):
+    with pytest.raises(ValueError, match="capturing"):
+        encode_texts(table(DOCS, []), tokenizer_path("byte_bpe_50k.tiktoken"), pattern="(a)|b")
+
+
 def test_bad_ids_decode_to_replacement_characters(table):
     letter, lead = byte_ranks()[b"a"], byte_ranks()[b"\xc3"]
     tokens = table("token_ids array<int>", [([letter, -1, None, 10**6, lead],), (None,)])
