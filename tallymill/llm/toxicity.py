@@ -2,7 +2,7 @@
 
 Each term has a weight and a short vector of factors, and the dot product of two such vectors is the weight of
 the pair. So the model can learn that an insult is toxic beside the mention of a group although neither is
-alone. The terms are a text's words and their first few bytes, which let inflected forms share a stem.
+alone. The terms are a text's words and what is left of them without a short ending, so inflected forms share a stem.
 """
 
 from dataclasses import dataclass, replace
@@ -27,6 +27,7 @@ from tallymill.shipping import check_model_size, ship
 SAMPLE_BOUNDS = SampleBounds(rows=20_000, terms=1 << 13)
 
 _STEM_BYTES = (4, 5, 6, 7, 8)
+_MAX_ENDING_BYTES = 4
 _SHORT_TEXT_WORDS = 100
 
 _BATCH_ROWS = 128
@@ -89,12 +90,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
 def _terms(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Term hashes and their values: damped counts in a short text, and damped frequencies in a long one."""
     words = text.translate(LOWER_CASE_WORDS).split()
-    heads = np.array(words, "S8").view("<u8")
-    stems = [(heads[heads >> 8 * (size - 1) > 0] & 2 ** (8 * size) - 1) * np.uint64(BASE) for size in _STEM_BYTES]
-    terms, counts = np.unique(np.concatenate([hash_terms(words), *stems]).view(np.int64), return_counts=True)
+    terms, counts = np.unique(np.append(hash_terms(words), _stems(words)).view(np.int64), return_counts=True)
     return terms, np.log1p(2 * counts / (1 + len(words) / _SHORT_TEXT_WORDS)).astype(np.float32)
 
 
+def _stems(words: list[bytes]) -> np.ndarray:
+    """A hash for each way to cut an ending off a word. A much longer word that merely starts alike is no inflection."""
+    heads, lengths = np.array(words, "S8").view("<u8"), np.fromiter(map(len, words), np.int64, len(words))
+    stems = [
+        heads[(lengths > size) & (lengths <= size + _MAX_ENDING_BYTES)] & (2 ** (8 * size) - 1) for size in _STEM_BYTES
+    ]
+    return np.concatenate(stems) * np.uint64(BASE)
+
+
 def _fit_sample(sample: Sample, rank: int) -> ToxicityModel:
     slope, offset = calibrate(sample, lambda folds: _descend(sample, folds, rank), ToxicityModel.margin)
     model = _descend(sample, np.ones(FOLDS, bool), rank)
