@@ -12,7 +12,7 @@ from tallymill.llm.decontamination import find_contamination
 from tallymill.llm.extraction import extract_main_text
 from tallymill.llm.quality import fit_quality, score_quality
 from tallymill.llm.repetition import apply_repetition_rules
-from tallymill.llm.secrets import BASE_DETECTORS, scan_secrets
+from tallymill.llm.secrets import BASE_DETECTORS, VERDICTS, scan_secrets
 from tallymill.llm.simhash import group_near_duplicates
 from tallymill.llm.substrings import remove_repeated_passages
 from tallymill.llm.token_counts import count_tokens
@@ -108,12 +108,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The secrets in each document. A source counts as an owner, and each of its documents as a repository."""
+    """The secrets in each document, counted by kind and by whether they are live, examples or placeholders.
+
+    A source counts as an owner, and each of its documents as a repository.
+    """
     kinds = [detector.kind for detector in BASE_DETECTORS]
 
     def of_kind(*wanted: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*wanted))
 
+    def judged(verdict: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["verdict"] == verdict)
+
     def listed(secrets: Column) -> Column:
         spans = F.transform(secrets, lambda secret: F.concat_ws(":", secret["kind"], secret["start"], secret["end"]))
         return F.array_join(spans, ",")
@@ -123,6 +129,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        *(F.size(judged(verdict)).cast("long").alias(f"n_{verdict}") for verdict in VERDICTS),
     )
 
 

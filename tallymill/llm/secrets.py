@@ -50,7 +50,7 @@ FURTHER_DETECTORS = (
     Detector("bearer", r"\bBearer +([\w.~+/=-]{20,})", 1),
 )
 
-LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
+VERDICTS = LIVE, EXAMPLE, PLACEHOLDER = "live", "example", "placeholder"
 
 _DETECTORS = BASE_DETECTORS + FURTHER_DETECTORS
 _PLACEHOLDER_WORDS = r"(?i)example|sample|placeholder|changeme|dummy|redacted|your[_-]|xxxx"
@@ -69,7 +69,7 @@ def scan_secrets(
     text: str = "text",
     example_owners: int = 3,
     example_repositories: int = 5,
-    redact: Sequence[str] = (LIVE, EXAMPLE, PLACEHOLDER),
+    redact: Sequence[str] = VERDICTS,
     marker: str = "<SECRET>",
 ) -> DataFrame:
     """Add ``secrets`` and ``redacted_text``, in which ``marker`` replaces the values with a verdict in ``redact``.

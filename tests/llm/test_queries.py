@@ -68,7 +68,8 @@ def test_query_equals_its_sql(spark, corpus_dir, query):
 
 
 def test_base_secrets_equal_brute_force(spark, corpus_dir):
-    assert_rows(queries.secret_spans(spark, corpus_dir).drop("spans"), brute_force.base_secrets(texts(corpus_dir)))
+    base = queries.secret_spans(spark, corpus_dir).drop("spans", "n_live", "n_example", "n_placeholder")
+    assert_rows(base, brute_force.base_secrets(texts(corpus_dir)))
 
 
 def test_main_text_of_the_sample_pages_is_their_article(spark, sample_dir):
