@@ -21,8 +21,9 @@ from tallymill.llm.simhash import drop_near_duplicates
 from tallymill.llm.tokenizer_files import tokenizer_path
 from tallymill.llm.toxicity import score_toxicity
 from tallymill.parallel import spread
-from tallymill.scratch import materialize
+from tallymill.scratch import scratch_path
 from tallymill.session import build_session
+from tallymill.sources import filesystem
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,10 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` and return the stored result of the last."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the table ``documents`` and return the stored result of the last.
+
+    The scratch table that this call wrote for a stage goes once the next is complete, so at most two exist at a time.
+    """
+    docs, previous = queries.read_table(spark, sf_dir, "documents"), None
+    for name, stage in STAGES:
+        result, path = stage(spark, docs, sf_dir), scratch_path(spark, name)
+        result.write.parquet(path)
+        if previous:
+            filesystem.delete(spark, previous)
+        docs, previous = spark.read.schema(result.schema).parquet(path), path
     return docs
 
 
