@@ -102,7 +102,7 @@ def model_records(
 
 
 def _delivered_target(runs: DataFrame, records: DataFrame) -> str:
-    headers = runs.where("first_no = 0").select(F.explode_outer("header").alias("cell"))
+    headers = runs.where("at_start").select(F.explode_outer("header").alias("cell"))
     for name in dict.fromkeys([TARGET, *PRICE_COLUMNS]):
         if not records.dropna(subset=name).isEmpty() or not headers.where(snake_case(F.col("cell")) == name).isEmpty():
             return name

@@ -57,7 +57,7 @@ def load_uploads(
     """
     runs = split_files(scan_deliveries(spark, files_path), encodings)
     # Reading every header is what finds a file that cannot be decoded.
-    runs.where("first_no = 0").agg(F.count("header")).collect()
+    runs.where("at_start").agg(F.count("header")).collect()
     return store_records(read_cells(runs), f"{out_dir}/records")
 
 

@@ -1,6 +1,7 @@
 """CSV data sets and raw CSV files. The malformed files are made up for the tests."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import AnalysisException, SparkRuntimeException
@@ -11,7 +12,7 @@ from tallymill.sources.csv import csv_scan, csv_scan_encoded, csv_sink
 from tallymill.sources.reports import export_reports, write_reports
 from tests.brute_force import specs
 from tests.builders import write_files
-from tests.helpers import assert_rows, partition_sizes, read_report, rows_of, settings
+from tests.helpers import assert_rows, partition_sizes, physical_plan, read_report, rows_of, settings
 
 FILES = "file_name string, file_bytes binary"
 UNITS_HEADER = "unit_id,unit_name,supplies_available,base_location"
@@ -125,9 +126,10 @@ def test_random_files_are_split_like_by_a_character_by_character_reader(table):
     assert_rows(records.selectExpr("file_name", "record_no", "reject_reason", sound_cells), expected)
 
 
-@pytest.mark.parametrize("chunk_bytes", [1, 5, 1000])
-def test_where_a_file_is_cut_never_matters(table, like_a_cluster, monkeypatch, chunk_bytes):
+@pytest.mark.parametrize(("chunk_bytes", "rim_bytes"), [(1, 100), (5, 100), (1000, 100), (12, 3)])
+def test_where_a_file_is_cut_never_matters(table, like_a_cluster, monkeypatch, chunk_bytes, rim_bytes):
     monkeypatch.setattr(csv_pieces, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(csv_pieces, "RIM_BYTES", rim_bytes)
     rng, encodings = random.Random(chunk_bytes), ("utf-8", "windows-1252", "latin-1")
     units = [text.encode() for text in ['"', '"', ",", ",", "\n", "\r\n", "\r", "x", " ", "é", "🌿", "\ufeff"]] * 3
     files, pieces = [], []
@@ -143,6 +145,16 @@ def test_where_a_file_is_cut_never_matters(table, like_a_cluster, monkeypatch, c
     assert_rows(records.selectExpr(*columns), specs.read_cells(files, encodings))
 
 
+def test_headers_are_found_without_reading_the_chunks(spark, table):
+    pieces = table("piece_id long, file_name string, piece_bytes binary", [(1, "f", b"a,b\n" + b"1,2\n" * 5_000)])
+    runs = raw_csv.split_files(csv_pieces.pieces_in_order(pieces))
+    scan_of_chunks = re.compile("ReadSchema: struct<[^>]*chunk_no:bigint,data:binary")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert scan_of_chunks.search(physical_plan(runs))
+        assert not scan_of_chunks.search(physical_plan(runs.where("at_start")))
+    assert raw_csv.header_names(runs) == ["a", "b"]
+
+
 def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, table):
     files = [("large", "\n".join(["a", *map(str, range(1, 801))]).encode()), ("small", b"b,a\n0,1")]
     records = raw_csv.read_records(raw_csv.split_files(table(FILES, files)), ["a"])
