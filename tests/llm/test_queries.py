@@ -27,7 +27,10 @@ COLUMNS = {
         "base_failed:boolean,kept:boolean"
     ),
     queries.token_round_trip: "doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string",
-    queries.secret_spans: "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string",
+    queries.secret_spans: (
+        "doc_id:bigint,n_assign:bigint,n_access:bigint,n_hex:bigint,base_sha256:string,spans:string,"
+        "n_live:bigint,n_example:bigint,n_placeholder:bigint"
+    ),
 }
 
 
