@@ -7,6 +7,7 @@ itself as navigation, advert, comment or the like is left out everywhere.
 """
 
 from collections import Counter
+from math import inf
 from operator import attrgetter
 
 from pyspark.sql import DataFrame
@@ -45,24 +46,27 @@ def extract_main_text(
     elements with equal claims the first wins. Repeated pages count once for the template and each get their
     text. An empty table stays empty, and columns with the names of the results are replaced.
     """
-    host, rows, template = map(unused_name, ("host", "rows", "template"))
+    host, digest, rows, common, rare = map(unused_name, ("host", "digest", "rows", "common", "rare"))
     hosted = pages.withColumn(host, F.lower(F.regexp_extract(text_bytes(url).cast("string"), _HOST, 1)))
+    hosted = hosted.withColumn(digest, F.unhex(F.sha2(F.concat(text_bytes(host), F.lit(b"/"), text_bytes(html)), 256)))
     outlines = annotate(
-        hosted.select(F.col(host).alias("host"), text_bytes(html).alias("source")),
+        hosted.select(F.col(host).alias("host"), F.col(digest).alias("digest"), text_bytes(html).alias("source")),
         [F.col("source")],
         lambda source: _outline(_read(source)),
-        "keys array<long>, tokens array<struct<key: long, occurrences: int, prose: int, links: int>>",
+        "keys array<long>, tokens array<struct<key: long, box: long, occurrences: int, prose: int, links: int>>",
     )
-    deduced = deduce_templates(materialize(outlines.drop("source")), rules or TemplateRules())
-    templates, read_template = materialize(deduced.toDF(host, rows, template)), token_table_reader(Entry._make)
+    by_host, by_digest = deduce_templates(materialize(outlines.drop("source")), rules or TemplateRules())
+    read_template = token_table_reader(Entry)
 
-    def extract(source: bytes, table: str | None) -> tuple:
-        text = "\n".join(block.text for block in _article(_read(source), read_template(table)))
+    def extract(source: bytes, *tables: str | None) -> tuple:
+        text = "\n".join(block.text for block in _article(_read(source), read_template(*tables)))
         return text, len(text)
 
-    joined = join_lookup(hosted, templates, host, rows, F.xxhash64(text_bytes(url), text_bytes(html)), PAGES_PER_TASK)
-    extracted = annotate(joined, [text_bytes(html), F.col(template)], extract, "text string, n_chars long")
-    return extracted.drop(host, rows, template)
+    joined, spread_by = hosted, F.xxhash64(text_bytes(url), digest)
+    for lookup, key, tokens in ((by_digest, digest, rare), (by_host, host, common)):
+        joined = join_lookup(joined, lookup.toDF(key, rows, tokens), key, rows, spread_by, PAGES_PER_TASK).drop(rows)
+    extracted = annotate(joined, [text_bytes(html), F.col(common), F.col(rare)], extract, "text string, n_chars long")
+    return extracted.drop(host, digest, common, rare)
 
 
 def _read(source: bytes) -> Page:
@@ -93,12 +97,15 @@ def _container(block: Block) -> Element:
 
 def _outline(page: Page) -> tuple:
     """A block's characters are booked on its own token and on the start of its container."""
-    prose, links = Counter(), Counter()
+    prose, links, boxes = Counter(), Counter(), {}
     for block in page.blocks:
-        for key in (page.keys[block.position], _container(block).key):
+        text, box = page.keys[block.position], _container(block).key
+        boxes[text] = box
+        for key in (text, box):
             prose[key] += len(block.text) - block.linked
             links[key] += block.linked
-    return page.keys, [(key, count, prose.get(key, 0), links.get(key, 0)) for key, count in Counter(page.keys).items()]
+    counts = Counter(page.keys).items()
+    return page.keys, [(key, boxes.get(key), count, prose.get(key, 0), links.get(key, 0)) for key, count in counts]
 
 
 def _article(page: Page, template: dict[int, Entry]) -> list[Block]:
@@ -125,9 +132,10 @@ def _body(page: Page, template: dict[int, Entry], constant: Counter) -> Element:
     for block in page.blocks:
         own[_container(block).first] += len(block.text) - block.linked
         by_role[_container(block).key] += len(block.text) - block.linked
+    shells = _shells(page, template, by_role)
 
     def prose(element: Element) -> float:
-        if entry := template.get(element.key):
+        if (entry := template.get(element.key)) and element.key not in shells:
             return (entry.prose - (1 - _CONSTANT_TEXT_WEIGHT) * constant.get(element.key, 0)) / entry.pages
         return by_role.get(element.key, 0)
 
@@ -142,6 +150,23 @@ def _body(page: Page, template: dict[int, Entry], constant: Counter) -> Element:
     return max((e for e in page.elements if e.key == richest.key), key=lambda e: (e is headed, own[e.first]))
 
 
+def _shells(page: Page, template: dict[int, Entry], by_role: Counter) -> set[int]:
+    """The keys of the elements that only wrap this page's layout, whatever prose other layouts put into them.
+
+    They have no prose here, and are empty on at least as many pages as have some container of prose within them.
+    """
+    shells, fewest_pages = set(), {}
+    for element in reversed(page.elements):
+        entry, within = template.get(element.key), fewest_pages.get(element.first, inf)
+        if entry and by_role.get(element.key):
+            within = min(within, entry.pages)
+        elif entry and within <= entry.pages - entry.box_pages:
+            shells.add(element.key)
+        if element.parent and within < fewest_pages.get(element.parent.first, inf):
+            fewest_pages[element.parent.first] = within
+    return shells
+
+
 def _enclosing(element: Element | None, *tags: str) -> Element | None:
     while element and element.tag not in tags:
         element = element.parent
@@ -166,12 +191,12 @@ def _parts(region: Element, page: Page, template: dict[int, Entry]) -> list[Elem
 
 
 def _is_wording(block: Block, page: Page, template: dict[int, Entry]) -> bool:
-    """Text that the template writes: all there ever is in its box, or found in every page of the host."""
+    """Text that the template writes: all there ever is in its box, or found in every page that fills its box."""
     text, box = template.get(page.keys[block.position]), template.get(_container(block).key)
     if text is None:
         return False
     fills_box = box is not None and box.class_id == text.class_id and box.prose == text.prose
-    return (fills_box and text.pages >= _PAGES_FOR_A_NOTICE) or text.pages == text.host_pages >= _PAGES_FOR_A_PARAGRAPH
+    return (fills_box and text.pages >= _PAGES_FOR_A_NOTICE) or text.pages == text.box_pages >= _PAGES_FOR_A_PARAGRAPH
 
 
 def _is_menu(container: Element, body: Element, template: dict[int, Entry]) -> bool:

@@ -6,6 +6,7 @@ each page, which is a plain sum, so a host with a third of all pages is added up
 
 A class of tokens with one vector is part of the template if it is large, frequent and valid: its tokens keep one
 order, and each of its occurrences lies within a single slot of every stronger class, so that the classes nest.
+Frequency is never measured against the whole host, so a layout has its template however many other pages there are.
 """
 
 from collections.abc import Callable, Iterable, Sequence
@@ -15,6 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallymill.llm.markup import KIND_BITS, TEXT
 from tallymill.llm.rows import annotate
 from tallymill.operators.skew import join_lookup
 from tallymill.scratch import materialize
@@ -23,13 +25,24 @@ PAGES_PER_TASK = 2_000
 
 _RECENT_HOSTS = 128
 
+# Tokens on this share of a host's pages are handed to all of its pages, and the others to the pages that have them.
+# That bounds what one page is handed, and has no effect on the result.
+_COMMON_SHARE = 0.1
+
 # Two projections with factors below 2**24 leave room for 2**39 occurrences of a token in a 64-bit sum.
 _PROJECTIONS, _FACTOR_LIMIT = ("projection_1", "projection_2"), 1 << 24
 
+# Identifies a class, and sorts the stronger ones first.
+Rank = int | tuple[int, ...]
+
 
 @dataclass(frozen=True)
 class TemplateRules:
-    """When a class of tokens is large, frequent and valid enough. Shares are of a host's distinct pages."""
+    """When a class of tokens is large, frequent and valid enough. Only distinct pages count.
+
+    A class with a tag is frequent from ``min_pages`` on. One of texts alone could as well be a reprinted article, so
+    one of them must also be on ``min_share`` of the pages that have text in its box.
+    """
 
     min_tokens: int = 2
     min_pages: int = 3
@@ -38,50 +51,61 @@ class TemplateRules:
 
 
 class Entry(NamedTuple):
-    """A token of a template, with the number of ``pages`` that have it and its totals over the host."""
+    """A token of a template, with the number of ``pages`` that have it and its totals over the host.
+
+    ``box_pages`` have any text in its box. That is the container of a text, and for a start tag its own element.
+    """
 
     class_id: int
     pages: int
-    host_pages: int
+    box_pages: int
     occurrences: int
     prose: int
     links: int
 
 
-def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """One row per host that has a template: ``host``, its number of ``rows`` in ``outlines``, and the ``template``.
+def deduce_templates(outlines: DataFrame, rules: TemplateRules) -> tuple[DataFrame, DataFrame]:
+    """The templates' tokens in two stored tables: ``host, rows, common`` and ``digest, rows, rare``.
+
+    ``outlines`` is a stored table with a row per page: its ``host``, a ``digest`` of host and source, the ``keys``
+    of its tokens in order, and ``tokens``, which lists each distinct ``key`` with the key of its ``box`` if it is
+    visible text, its ``occurrences`` and the characters of ``prose`` and ``links`` that belong to it.
 
-    ``outlines`` is a stored table with a row per page: its ``host``, the ``keys`` of its tokens in order, and
-    ``tokens``, which lists each distinct ``key`` with its ``occurrences`` and the characters of ``prose`` and
-    ``links`` that belong to it. For :func:`token_table_reader`, a template lists each token of a valid class
-    with its :class:`Entry`.
+    ``rows`` counts the rows of ``outlines`` with that host or digest. For :func:`token_table_reader`, a page's
+    ``common`` and ``rare`` tables together list each of its template's tokens with its :class:`Entry`.
 
     Pages with the same tokens count once, so that copies of a page do not turn its content into template.
     """
-    copies = outlines.withColumn("page", F.xxhash64("keys")).groupBy("host", "page", "keys", "tokens").count()
-    pages = materialize(copies)
+    numbered = outlines.withColumn("page", F.xxhash64("keys"))
+    pages = materialize(numbered.groupBy("host", "page", "keys", "tokens").count())
     hosts = pages.groupBy("host").agg(F.count("*").alias("host_pages"), F.sum("count").alias("rows"))
     members = materialize(_frequent_classes(pages, hosts, rules))
-    valid = members.join(_invalid_classes(pages, members, rules), ["host", "class_id"], "anti")
-    return valid.groupBy("host", "rows").agg(_token_table(Entry._fields).alias("template"))
+    judged = members.join(_invalid_classes(pages, members, rules), ["host", "class_id"], "left")
+    valid = materialize(judged.where(F.col("invalid_share").isNull() | _stands_alone()))
 
+    sources = numbered.groupBy("host", "page", "digest").agg(F.count("*").alias("rows"))
+    rare = sources.join(_rare_tables(pages, valid, Entry._fields), ["host", "page"]).select("digest", "rows", "rare")
+    return materialize(_common_tables(valid, "rows", Entry._fields)), materialize(rare)
 
-def token_table_reader(make: Callable[[Iterable[int]], tuple]) -> Callable[[str | None], dict[int, tuple]]:
-    """A function from a host's table of tokens to their numbers by key. Recent tables are not read again."""
+
+def token_table_reader(make: Callable[..., tuple]) -> Callable[[str | None, str | None], dict[int, tuple]]:
+    """A function from a page's two tables of tokens to their numbers by key. Recent hosts' are not read again."""
     recent = {}
 
-    def read(table: str | None) -> dict[int, tuple]:
-        if table not in recent:
+    def parse(table: str | None) -> dict[int, tuple]:
+        return {int(key): make(*map(int, numbers)) for key, *numbers in map(str.split, (table or "").splitlines())}
+
+    def read(common: str | None, rare: str | None) -> dict[int, tuple]:
+        if common not in recent:
             if len(recent) >= _RECENT_HOSTS:
                 recent.clear()
-            lines = map(str.split, (table or "").splitlines())
-            recent[table] = {int(key): make(map(int, numbers)) for key, *numbers in lines}
-        return recent[table]
+            recent[common] = parse(common)
+        return recent[common] | parse(rare) if rare else recent[common]
 
     return read
 
 
-def class_orders(keys: Iterable[int], classes: dict[int, tuple[int, int]]) -> dict[int, tuple[int, ...] | None]:
+def class_orders(keys: Iterable[int], classes: dict[int, tuple[Rank, int]]) -> dict[Rank, tuple[int, ...] | None]:
     """For each class in a page, the order of its tokens, or None if it is out of order or does not nest there.
 
     ``classes`` gives a token's class id and that class's size. A smaller id is a stronger class, and of two
@@ -112,35 +136,81 @@ def _token_table(numbers: Sequence[str]) -> Column:
     return F.listagg(F.concat_ws(" ", "key", *numbers), "\n")
 
 
+def _is_tag() -> Column:
+    return F.col("key").bitwiseAND(KIND_BITS) != TEXT
+
+
+def _is_common() -> Column:
+    return F.col("pages") >= _COMMON_SHARE * F.col("host_pages")
+
+
+def _stands_alone() -> Column:
+    """Whether a token needs no valid class: a tag that no page repeats, or a text that its box always has.
+
+    The class of a layout does not nest if it lies on both sides of a tag that other layouts have too.
+    """
+    is_constant = (F.col("box_pages") > 0) & (F.col("pages") == F.col("box_pages"))
+    return F.when(_is_tag(), F.col("occurrences") == F.col("pages")).otherwise(is_constant)
+
+
+def _common_tables(tokens: DataFrame, weight: str, numbers: Sequence[str]) -> DataFrame:
+    """The ``common`` tokens of each host, which are at most its mean page's tokens over ``_COMMON_SHARE``."""
+    return tokens.where(_is_common()).groupBy("host", weight).agg(_token_table(numbers).alias("common"))
+
+
+def _rare_tables(pages: DataFrame, tokens: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """All other tokens, as the ``rare`` ones of each distinct page that has any."""
+    held = pages.select("host", "page", F.explode("tokens.key").alias("key"))
+    matched = held.join(tokens.where(~_is_common()), ["host", "key"])
+    return matched.groupBy("host", "page").agg(_token_table(numbers).alias("rare"))
+
+
 def _frequent_classes(pages: DataFrame, hosts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The tokens of the large and frequent classes. A host has at most its mean page's tokens over ``min_share``."""
+    """The tokens of the large and frequent classes."""
     factors = {name: F.pmod(F.xxhash64("page", F.lit(name)), F.lit(_FACTOR_LIMIT)) for name in _PROJECTIONS}
     by_token = pages.withColumns(factors).select("host", *factors, F.inline("tokens")).groupBy("host", "key")
     vectors = by_token.agg(
         F.count("*").alias("pages"),
+        F.count_if(F.col("prose") + F.col("links") > 0).alias("filled_pages"),
+        F.max("box").alias("box"),
         *(F.sum(name).alias(name) for name in ("occurrences", "prose", "links")),
         *(F.sum(F.col(name) * F.col("occurrences")).alias(name) for name in factors),
     )
-    recurring = materialize(vectors.where(F.col("pages") >= rules.min_pages))
-    sized = join_lookup(recurring, materialize(hosts), "host", "host_pages", F.col("key"))
-    frequent = sized.where(F.col("pages") >= rules.min_share * F.col("host_pages"))
+    recurring = _with_box_pages(materialize(vectors.where(F.col("pages") >= rules.min_pages)))
+
+    is_frequent = _is_tag() | ((F.col("box_pages") > 0) & (F.col("pages") >= rules.min_share * F.col("box_pages")))
+    its_class = Window.partitionBy("host", "class_id")
+    classed = recurring.withColumn("class_id", F.xxhash64("pages", "occurrences", *factors)).withColumns(
+        {"size": F.count("*").over(its_class), "frequent": F.bool_or(is_frequent).over(its_class)}
+    )
+    members = classed.where(F.col("frequent") & (F.col("size") >= rules.min_tokens))
+    return join_lookup(members, materialize(hosts), "host", "host_pages", F.col("key"))
 
-    vector = ["pages", "occurrences", *factors]
-    classed = frequent.repartition("host").withColumn("size", F.count("*").over(Window.partitionBy("host", *vector)))
-    strongest_first = Window.partitionBy("host").orderBy(F.desc("pages"), F.desc("size"), *vector[1:])
-    return classed.where(F.col("size") >= rules.min_tokens).withColumn("class_id", F.dense_rank().over(strongest_first))
+
+def _with_box_pages(tokens: DataFrame) -> DataFrame:
+    """Add ``box_pages`` to a stored table of tokens. It is 0 for those without a box that ever has text."""
+    placed = tokens.withColumn("place", F.concat_ws(" ", F.coalesce("box", "key"), "host"))
+    boxes = placed.where(_is_tag() & (F.col("filled_pages") > 0))
+    lookup = materialize(boxes.select("place", F.col("filled_pages").alias("box_pages")))
+    return join_lookup(placed, lookup, "place", "box_pages", F.col("key")).drop("place").fillna({"box_pages": 0})
 
 
 def _invalid_classes(pages: DataFrame, members: DataFrame, rules: TemplateRules) -> DataFrame:
     """The classes that have no single order in which they nest on nearly all of their pages."""
-    read_classes = token_table_reader(tuple)
-    candidates = members.groupBy("host", "host_pages").agg(_token_table(["class_id", "size"]).alias("candidates"))
-    joined = join_lookup(pages, materialize(candidates), "host", "host_pages", F.col("page"), PAGES_PER_TASK)
+    numbers = ["pages", "size", "occurrences", "class_id"]
+    read_classes = token_table_reader(lambda support, size, *ties: ((-support, -size, *ties), size))
+
+    def orders(keys: list[int], common: str | None, rare: str | None) -> tuple:
+        return ([(rank[-1], order) for rank, order in class_orders(keys, read_classes(common, rare)).items()],)
+
+    with_rare = pages.join(materialize(_rare_tables(pages, members, numbers)), ["host", "page"], "left")
+    by_host = materialize(_common_tables(members, "host_pages", numbers))
+    joined = join_lookup(with_rare, by_host, "host", "host_pages", F.col("page"), PAGES_PER_TASK)
     checked = annotate(
-        joined.where(F.col("candidates").isNotNull()),
-        [F.col("keys"), F.col("candidates")],
-        lambda keys, table: (list(class_orders(keys, read_classes(table)).items()),),
-        "orders array<struct<class_id: int, order: array<long>>>",
+        joined.where(F.coalesce("common", "rare").isNotNull()),
+        [F.col("keys"), F.col("common"), F.col("rare")],
+        orders,
+        "orders array<struct<class_id: long, order: array<long>>>",
     )
     votes = checked.select("host", F.inline("orders")).groupBy("host", "class_id", "order").count()
     agreeing = F.max(F.when(F.col("order").isNotNull(), F.col("count")).otherwise(0))

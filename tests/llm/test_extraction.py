@@ -47,6 +47,21 @@ def test_the_template_of_each_host_leaves_its_articles(table, like_a_cluster):
     assert_rows(extracted.select("url", "text"), [(url, text) for url, (_, text) in cases.items()])
 
 
+def test_a_rare_layout_of_a_large_host_has_its_template(table, like_a_cluster):
+    usual_layouts = {
+        "apart": '<div class="q"><h1>{}</h1><p>{}</p></div>',
+        "bare": "<h1>{}</h1><p>{}</p>",
+        "overlapping": '<div class="m"><h1>{}</h1><div class="q"><p>{}</p></div></div>',
+    }
+    rows = []
+    for host, layout in usual_layouts.items():
+        rows += [(f"http://{host}.test/{number}", *unlabelled_page(number)) for number in [1, *range(1, 13)]]
+        for number in range(100, 209):
+            title, body = prose(number, 5), prose(1_000 * number, 60)
+            rows.append((f"http://{host}.test/{number}", layout.format(title, body), f"{title}\n{body}"))
+    assert_rows(extract_main_text(table(PAGES, [row[:2] for row in rows])).drop("n_chars"), rows)
+
+
 def test_pages_without_siblings_rely_on_their_markup(table):
     cases = {
         """<header><h1>Site</h1></header><div id="cookieNotice">Cookies</div><main><article><header><h1>Title</h1>
