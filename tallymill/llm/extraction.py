@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from tallymill.llm.markup import HEADINGS, Block, Element, Page, tokenize
 from tallymill.llm.rows import annotate, text_bytes, unused_name
-from tallymill.llm.templates import PAGES_PER_TASK, Entry, TemplateRules, deduce_templates, token_table_reader
+from tallymill.llm.templates import (
+    CONSTANT_SHARE,
+    PAGES_PER_TASK,
+    Entry,
+    TemplateRules,
+    deduce_templates,
+    token_table_reader,
+)
 from tallymill.operators.skew import join_lookup
 from tallymill.scratch import materialize
 
@@ -191,12 +198,13 @@ def _parts(region: Element, page: Page, template: dict[int, Entry]) -> list[Elem
 
 
 def _is_wording(block: Block, page: Page, template: dict[int, Entry]) -> bool:
-    """Text that the template writes: all there ever is in its box, or found in every page that fills its box."""
+    """Text that the template writes: all there ever is in its box, or found in nearly every page that fills it."""
     text, box = template.get(page.keys[block.position]), template.get(_container(block).key)
     if text is None:
         return False
     fills_box = box is not None and box.class_id == text.class_id and box.prose == text.prose
-    return (fills_box and text.pages >= _PAGES_FOR_A_NOTICE) or text.pages == text.box_pages >= _PAGES_FOR_A_PARAGRAPH
+    is_constant = text.pages >= max(CONSTANT_SHARE * text.box_pages, _PAGES_FOR_A_PARAGRAPH)
+    return (fills_box and text.pages >= _PAGES_FOR_A_NOTICE) or is_constant
 
 
 def _is_menu(container: Element, body: Element, template: dict[int, Entry]) -> bool:

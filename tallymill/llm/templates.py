@@ -23,6 +23,9 @@ from tallymill.scratch import materialize
 
 PAGES_PER_TASK = 2_000
 
+# A text is constant if this share of the pages that fill its box have it. The rest may be error pages or the like.
+CONSTANT_SHARE = 0.9
+
 _RECENT_HOSTS = 128
 
 # Tokens on this share of a host's pages are handed to all of its pages, and the others to the pages that have them.
@@ -145,11 +148,11 @@ def _is_common() -> Column:
 
 
 def _stands_alone() -> Column:
-    """Whether a token needs no valid class: a tag that no page repeats, or a text that its box always has.
+    """Whether a token needs no valid class: a tag that no page repeats, or a text that is constant in its box.
 
     The class of a layout does not nest if it lies on both sides of a tag that other layouts have too.
     """
-    is_constant = (F.col("box_pages") > 0) & (F.col("pages") == F.col("box_pages"))
+    is_constant = (F.col("box_pages") > 0) & (F.col("pages") >= CONSTANT_SHARE * F.col("box_pages"))
     return F.when(_is_tag(), F.col("occurrences") == F.col("pages")).otherwise(is_constant)
 
 
@@ -166,7 +169,7 @@ def _rare_tables(pages: DataFrame, tokens: DataFrame, numbers: Sequence[str]) ->
 
 
 def _frequent_classes(pages: DataFrame, hosts: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The tokens of the large and frequent classes."""
+    """The tokens of the large and frequent classes, and those that need no class."""
     factors = {name: F.pmod(F.xxhash64("page", F.lit(name)), F.lit(_FACTOR_LIMIT)) for name in _PROJECTIONS}
     by_token = pages.withColumns(factors).select("host", *factors, F.inline("tokens")).groupBy("host", "key")
     vectors = by_token.agg(
@@ -183,7 +186,7 @@ def _frequent_classes(pages: DataFrame, hosts: DataFrame, rules: TemplateRules)
     classed = recurring.withColumn("class_id", F.xxhash64("pages", "occurrences", *factors)).withColumns(
         {"size": F.count("*").over(its_class), "frequent": F.bool_or(is_frequent).over(its_class)}
     )
-    members = classed.where(F.col("frequent") & (F.col("size") >= rules.min_tokens))
+    members = classed.where((F.col("frequent") & (F.col("size") >= rules.min_tokens)) | _stands_alone())
     return join_lookup(members, materialize(hosts), "host", "host_pages", F.col("key"))
 
 

@@ -62,6 +62,19 @@ def test_a_rare_layout_of_a_large_host_has_its_template(table, like_a_cluster):
     assert_rows(extract_main_text(table(PAGES, [row[:2] for row in rows])).drop("n_chars"), rows)
 
 
+def test_null_and_error_pages_do_not_leave_the_wording_in_articles(table):
+    error = '<div class="m"><h1>Not found</h1><div class="b"><p>No such page.</p></div></div>'
+    odd_pages = [(None, ""), ("", ""), ("<h1>Bad gateway</h1>", "Bad gateway"), (error, "Not found\nNo such page.")]
+    rows = [(f"http://{host}.test/odd", *case) for host, case in product(("mill", "plain"), odd_pages)]
+    for number in range(1, 13):
+        title, body = prose(number, 5), prose(100 * number, 40)
+        plain = f'<div class="m"><h1>{title}</h1><div class="b"><p>{body}<p>Sign up today!</div></div>'
+        rows.append((f"http://plain.test/{number}", plain, f"{title}\n{body}"))
+        rows.append((f"http://mill.test/{number}", *unlabelled_page(number)))
+    extracted = extract_main_text(table(PAGES, [row[:2] for row in rows]))
+    assert_rows(extracted, [(*row, len(row[2])) for row in rows])
+
+
 def test_pages_without_siblings_rely_on_their_markup(table):
     cases = {
         """<header><h1>Site</h1></header><div id="cookieNotice">Cookies</div><main><article><header><h1>Title</h1>
