@@ -26,12 +26,17 @@ from tallymill.scratch import materialize
 
 
 class Detector(NamedTuple):
-    """A match of ``pattern`` is a candidate if its value, the group ``value_group``, is long enough."""
+    """A match of ``pattern`` is a candidate if its value, the group ``value_group``, is long enough.
+
+    Where ``pattern`` fails, a match of ``skip`` is passed over, so that a long run is not read again from each of
+    the starts within it.
+    """
 
     kind: str
     pattern: str
     value_group: int = 0
     min_length: int = 0
+    skip: str = ""
 
 
 # The matches of these are always reported.
@@ -44,9 +49,9 @@ BASE_DETECTORS = (
 # Published credential formats, and looser shapes. Their matches are reported only when they are judged live.
 FURTHER_DETECTORS = (
     Detector("provider", r"\b(?:gh[opsur]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|sk-|AIza|hf_|npm_)[\w-]{20,}"),
-    Detector("web_token", r"\beyJ[\w-]{8,512}\.eyJ[\w-]{8,}\.[\w-]{16,}"),
+    Detector("web_token", r"\beyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{16,}", skip=r"\beyJ[\w-]*"),
     Detector("private_key", r"-{5}BEGIN [A-Z ]*PRIVATE KEY-{5}([A-Za-z0-9+/=\r\n]+)(?:-{5}END [A-Z ]*-{5})?", 1, 64),
-    Detector("url_password", r"://[\w.%-]{1,64}:([\w.%!$&*+=~-]{6,})@", 1),
+    Detector("url_password", r"://[\w.%-]+:([\w.%!$&*+=~-]{6,})@", 1),
     Detector("bearer", r"\bBearer +([\w.~+/=-]{20,})", 1),
 )
 
@@ -123,10 +128,10 @@ def _may_hold_secret(content: Column) -> Column:
 
 def _candidates(content: bytes) -> tuple:
     text, found = content.decode(errors="replace"), []
-    for rank, (kind, pattern, value_group, min_length) in enumerate(_DETECTORS):
-        for match in re.finditer(pattern, text, re.ASCII):
+    for rank, (kind, pattern, value_group, min_length, skip) in enumerate(_DETECTORS):
+        for match in re.finditer(f"{pattern}|(?P<skip>{skip})" if skip else pattern, text, re.ASCII):
             value = match[value_group]
-            if len(value) >= min_length:
+            if match.lastgroup != "skip" and len(value) >= min_length:
                 value_hash = hashlib.sha256("".join(value.split()).encode()).digest()
                 found.append((kind, *match.span(), *match.span(value_group), rank, value_hash, _looks_random(value)))
     return (found,)
