@@ -25,22 +25,25 @@ from tallymill.operators.training import (
     labelled_rows,
     measurement,
 )
-from tallymill.parallel import core_count
 
 
 @dataclass(frozen=True)
 class BatchSchedule:
-    """How to train. A sequence gets at least ``min_sequence_rows``, since few updates average to little progress."""
+    """How to train. A sequence gets at least ``min_sequence_rows``, since few updates average to little progress.
+
+    All rows are dealt into up to ``max_sequences``, so the weights do not depend on the size of the cluster.
+    """
 
     epochs: int = 25
     batch_size: int = 32
     rate: float = 0.001
     seed: int = 42
     min_sequence_rows: int = 4096
+    max_sequences: int = 256
 
     def __post_init__(self) -> None:
-        if min(self.epochs, self.batch_size, self.min_sequence_rows) < 1:
-            raise ValueError("training needs at least one epoch, and batches and sequences of at least one row")
+        if min(self.epochs, self.batch_size, self.min_sequence_rows, self.max_sequences) < 1:
+            raise ValueError("training needs at least one epoch and sequence, and a row in each batch and sequence")
 
 
 def fit_in_batches(examples: DataFrame, key: str, schedule: BatchSchedule = BatchSchedule()) -> Training:
@@ -50,7 +53,7 @@ def fit_in_batches(examples: DataFrame, key: str, schedule: BatchSchedule = Batc
     """
     class_names, width = classes_and_width(examples)
     rows = labelled_rows(examples, class_names, draw(schedule.seed, F.col(key)).alias("ticket"))
-    sequences = max(1, min(core_count(rows), rows.where("is_train").count() // schedule.min_sequence_rows))
+    sequences = max(1, min(schedule.max_sequences, rows.where("is_train").count() // schedule.min_sequence_rows))
     dealt = rows.repartition(sequences, "ticket").persist()
     try:
         return _descend(dealt, sequences, class_names, width, schedule)

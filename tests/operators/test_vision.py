@@ -159,6 +159,14 @@ def test_one_batch_of_all_rows_is_the_update_of_a_whole_epoch(table):
     assert [m.loss for m in batched.history[::2]] == pytest.approx(before_each_update)
 
 
+def test_the_number_of_sequences_does_not_follow_the_number_of_cores(spark, table):
+    sequences = spark.sparkContext.defaultParallelism + 2
+    examples = keyed(table, [("train", "ab"[n % 2], [n % 2 - 0.5, math.sin(n)]) for n in range(20 * sequences)])
+    one_update_each = {"epochs": 1, "batch_size": 20 * sequences, "min_sequence_rows": 20}
+    assert fit_in_batches(examples, "id", BatchSchedule(**one_update_each)).update_counts[0] == sequences
+    assert fit_in_batches(examples, "id", BatchSchedule(**one_update_each, max_sequences=2)).update_counts[0] == 2
+
+
 def test_sequences_use_each_row_once_and_learn_nothing_from_validation_rows(spark, table):
     rows = [("train", "ab"[n % 2], [n % 2 - 0.5, math.sin(n)]) for n in range(203)]
     schedule = BatchSchedule(epochs=3, batch_size=10, rate=0.05, min_sequence_rows=100)
