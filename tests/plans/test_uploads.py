@@ -11,9 +11,10 @@ from tallymill.plans.phones import queries
 from tallymill.plans.phones.explore import run_exploration
 from tallymill.plans.phones.tables import SPEC_FILES, SPEC_UPLOADS
 from tallymill.plans.phones.uploads import column_names, explore_uploads, load_uploads, model_uploads
+from tallymill.sources import csv_pieces
 from tests.brute_force import specs
-from tests.builders import read_rows, write_files
-from tests.helpers import assert_rows, read_report, rows_of
+from tests.builders import read_rows, write_files, write_rows
+from tests.helpers import assert_rows, read_report, rows_of, settings
 
 KEY = ["file_name", "record_no"]
 
@@ -37,6 +38,27 @@ def sheet(data_dir: str) -> pd.DataFrame:
     return pd.DataFrame(records.values(), pd.MultiIndex.from_tuples(records, names=KEY), titles, dtype="string")
 
 
+def sheet_with_long_notes() -> bytes:
+    """Ten records of 30 KB each. The notes are made up for the test."""
+    notes = "🌿,\n" * 5_000
+    return "\n".join(["Price,size,notes", *(f'{7 * n},{n},"{notes}"' for n in range(10))]).encode()
+
+
+@pytest.fixture
+def only_small_batches(spark, monkeypatch):
+    """Let batches have 50 rows, and fail a task whose Python worker is handed more than 1 KB for each of them."""
+    chunks = csv_pieces._chunks
+
+    def checked(batch):
+        if batch.nbytes > 50 << 10:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    monkeypatch.setattr(csv_pieces, "_chunks", lambda batches: chunks(map(checked, batches)))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        yield
+
+
 def test_load_keeps_every_header_and_sound_record(spark, data_dir):
     assert_rows(queries.upload_csv_load(spark, data_dir), [row[:-1] for row in uploaded(data_dir) if row[-1] is None])
 
@@ -122,6 +144,14 @@ def test_absent_columns_change_the_target_and_skip_their_charts(spark, tmp_path)
     assert not list(tmp_path.glob("explore/reports/weight*"))
 
 
+def test_long_pieces_are_modelled_whole_from_small_batches(spark, tmp_path, only_small_batches):
+    content, path = sheet_with_long_notes(), SPEC_UPLOADS.path(str(tmp_path))
+    pieces = [content[:102_400], b"", content[102_400:102_401], content[102_401:]]
+    write_rows(path, SPEC_UPLOADS, [(n, "a.csv", piece) for n, piece in enumerate(pieces)])
+    result = model_uploads(spark, path, f"{tmp_path}/model")
+    assert_rows(result.select("record_no", "actual", "predicted"), [(n + 1, 7.0 * n, 7.0 * n) for n in range(10)])
+
+
 def test_records_without_any_price_cannot_be_modelled(spark, tmp_path):
     folder = write_files(tmp_path / "in", [("a.csv", b"price\n8\n")])
     assert explore_uploads(spark, folder, f"{tmp_path}/explore").isEmpty()
