@@ -152,6 +152,14 @@ def test_long_pieces_are_modelled_whole_from_small_batches(spark, tmp_path, only
     assert_rows(result.select("record_no", "actual", "predicted"), [(n + 1, 7.0 * n, 7.0 * n) for n in range(10)])
 
 
+def test_a_long_file_in_a_folder_is_explored_whole_from_small_batches(spark, tmp_path, only_small_batches):
+    folder = write_files(tmp_path / "in", [("a.csv", sheet_with_long_notes())])
+    summary = explore_uploads(spark, folder, f"{tmp_path}/explore")
+    assert_rows(summary.select("header_name", "parsed_count", "q2"), [("Price", 10, 31.5)])
+    stored = spark.read.parquet(f"{tmp_path}/explore/records")
+    assert_rows(stored.select("record_no", "notes"), [(n + 1, "🌿,\n" * 5_000) for n in range(10)])
+
+
 def test_records_without_any_price_cannot_be_modelled(spark, tmp_path):
     folder = write_files(tmp_path / "in", [("a.csv", b"price\n8\n")])
     assert explore_uploads(spark, folder, f"{tmp_path}/explore").isEmpty()
