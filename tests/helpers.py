@@ -75,6 +75,22 @@ def executed_plan(df: DataFrame) -> str:
     return physical_plan(df)
 
 
+def shuffled_bytes(df: DataFrame) -> int:
+    """Run ``df`` and add up the uncompressed size of the shuffles in its plan."""
+
+    def below(node) -> int:
+        kind, children = node.nodeName(), node.children()
+        if kind == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if kind == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -155,6 +155,15 @@ def test_headers_are_found_without_reading_the_chunks(spark, table):
     assert raw_csv.header_names(runs) == ["a", "b"]
 
 
+def test_chunks_are_not_shuffled_to_meet_a_small_plan(spark, tmp_path):
+    rows = spark.range(0, 40_000, numPartitions=4).selectExpr("id", "md5(string(id)) AS name")
+    csv_sink(rows, str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "200k", "spark.sql.files.maxPartitionBytes": "32k"}):
+        loaded = csv_scan(spark, str(tmp_path), "id bigint, name string")
+        assert "hashpartitioning" not in physical_plan(loaded)
+        assert_rows(loaded, rows_of(rows))
+
+
 def test_the_records_of_a_large_file_are_parsed_by_many_tasks(spark, table):
     files = [("large", "\n".join(["a", *map(str, range(1, 801))]).encode()), ("small", b"b,a\n0,1")]
     records = raw_csv.read_records(raw_csv.split_files(table(FILES, files)), ["a"])
